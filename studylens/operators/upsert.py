@@ -138,9 +138,10 @@ def attributes_differ(left_prefix: str = "", right_prefix: str = "prev_") -> Col
     return out
 
 
-# DuckDB SQL computing T from study_loads, used as an independent check.
-STUDY_TABLE_SQL = """
-WITH cleaned AS (
+# DuckDB SQL, used as an independent check: the landed rows with '' as NULL, and
+# the runs whose batch is accepted.
+CLEANED_AND_ACCEPTED_SQL = """
+cleaned AS (
   SELECT run_id, row_no, loaded_at,
          NULLIF(nct_id, '') AS nct_id, NULLIF(condition, '') AS condition,
          NULLIF(brief_title, '') AS brief_title, NULLIF(overall_status, '') AS overall_status,
@@ -148,9 +149,15 @@ WITH cleaned AS (
          NULLIF(location_country, '') AS location_country,
          NULLIF(last_update_post_date, '') AS last_update_post_date
   FROM study_loads {where}),
-accepted AS (
-  SELECT run_id FROM cleaned GROUP BY run_id
-  HAVING count(*) FILTER (WHERE nct_id IS NULL) = 0 AND count(*) = count(DISTINCT nct_id)),
+verdicts AS (
+  SELECT run_id, count(*) AS n_rows,
+         count(*) FILTER (WHERE nct_id IS NULL) = 0 AND count(*) = count(DISTINCT nct_id) AS accepted
+  FROM cleaned GROUP BY run_id),
+accepted AS (SELECT run_id FROM verdicts WHERE accepted)
+"""
+
+# DuckDB SQL computing T from study_loads.
+STUDY_TABLE_SQL = "WITH " + CLEANED_AND_ACCEPTED_SQL + """,
 ranked AS (
   SELECT c.*, row_number() OVER (PARTITION BY nct_id ORDER BY loaded_at DESC, run_id DESC) AS rn
   FROM cleaned c WHERE run_id IN (SELECT run_id FROM accepted))

@@ -13,8 +13,12 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .operators import filters, marts, panels, saved_views, upsert
+from .config import new_work_dir
+from .operators import (conditions, countries, filters, history, marts, panels, quality,
+                        saved_views, upsert)
+from .plans import load
 from .sources import tables
 
 UTC = _dt.timezone.utc
@@ -163,3 +167,86 @@ def saved_view_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_view_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_views.saved_view_listing(_t(spark, data_dir), tables.saved_filters(spark, data_dir))
+
+
+# --- keyed load, snapshots and history ------------------------------------------
+
+def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold every flat batch into T, record rejected batches, publish T as a new snapshot."""
+    return load.fold_flat_batches(tables.study_loads(spark, data_dir), new_work_dir(spark, "upsert"))
+
+
+def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the newest landed row of every key as the deduplicated snapshot."""
+    return load.dedup_snapshot(tables.study_loads(spark, data_dir), new_work_dir(spark, "dedup"))
+
+
+def snapshot_as_of(spark: SparkSession, data_dir: str,
+                   as_of: _dt.datetime = _dt.datetime(2023, 9, 30, 23, 59, 59, 999999, tzinfo=UTC)) -> DataFrame:
+    return _t(spark, data_dir, as_of)
+
+
+def run_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.run_load_summary(tables.study_loads(spark, data_dir))
+
+
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.status_transitions(tables.study_loads(spark, data_dir))
+
+
+def study_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.study_load_history(tables.study_loads(spark, data_dir))
+
+
+def changed_studies(spark: SparkSession, data_dir: str,
+                    since: _dt.datetime = _dt.datetime(2023, 6, 30, 23, 59, 59, 999999, tzinfo=UTC),
+                    until: _dt.datetime = _dt.datetime(2023, 12, 31, 23, 59, 59, 999999, tzinfo=UTC)) -> DataFrame:
+    return history.changed_studies(tables.study_loads(spark, data_dir), since, until)
+
+
+def late_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.late_landings(tables.study_loads(spark, data_dir))
+
+
+# --- data quality ---------------------------------------------------------------
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    loads = tables.study_loads(spark, data_dir)
+    parts = [quality.duplicate_values(loads, "nct_id").select(F.lit("loads").alias("source"), "nct_id", "n_records"),
+             quality.duplicate_values(upsert.study_table(loads), "nct_id").select(
+                 F.lit("table").alias("source"), "nct_id", "n_records")]
+    return quality.union_all(parts)
+
+
+def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.column_profile(tables.study_loads(spark, data_dir))
+
+
+def date_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.date_format_profile(_t(spark, data_dir))
+
+
+# --- conditions and countries -----------------------------------------------------
+
+def condition_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conditions.condition_term_counts(_t(spark, data_dir))
+
+
+def condition_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conditions.condition_cooccurrence(_t(spark, data_dir))
+
+
+def keyword_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conditions.keyword_monthly_trends(marts.staging_model(_t(spark, data_dir)))
+
+
+def country_status_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return countries.country_status_matrix(_t(spark, data_dir))
+
+
+def country_month_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return countries.country_month_starts(_t(spark, data_dir))
+
+
+def country_collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return countries.country_collaboration_components(_t(spark, data_dir))
