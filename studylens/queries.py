@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from .config import new_work_dir
 from .operators import (conditions, countries, filters, history, marts, panels, quality,
                         saved_views, upsert)
-from .plans import load
+from .plans import ingest, load
+from .sources import pages as pg
 from .sources import tables
 
 UTC = _dt.timezone.utc
@@ -250,3 +251,54 @@ def country_month_starts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return countries.country_collaboration_components(_t(spark, data_dir))
+
+
+# --- landed JSON pages ------------------------------------------------------------
+
+def scan_study_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pg.scan_study_pages(tables.study_pages(spark, data_dir))
+
+
+def bad_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed pages whose body is not valid JSON."""
+    return pg.bad_pages(tables.study_pages(spark, data_dir))
+
+
+def scan_page_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pg.kept_page_numbers(tables.study_pages(spark, data_dir), tables.ingest_runs(spark, data_dir))
+
+
+def flatten_studies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pg.flatten_studies(tables.study_pages(spark, data_dir))
+
+
+def extract_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pg.extract_conditions(tables.study_pages(spark, data_dir))
+
+
+def extract_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pg.extract_countries(tables.study_pages(spark, data_dir))
+
+
+def extract_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pg.extract_dates(tables.study_pages(spark, data_dir))
+
+
+def page_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.page_run_summary(tables.study_pages(spark, data_dir), tables.ingest_runs(spark, data_dir))
+
+
+def check_batch_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL and repeated keys per run, for flat loads (as stored) and JSON runs (flattened, uncapped)."""
+    loads = quality.key_violations(tables.study_loads(spark, data_dir))
+    pages = quality.key_violations(pg.flatten_studies(tables.study_pages(spark, data_dir)))
+    return (loads.select(F.lit("loads").alias("source"), "run_id", "nct_id", "n")
+            .unionByName(pages.select(F.lit("pages").alias("source"), "run_id", "nct_id", "n")))
+
+
+def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every landed JSON run onto T; publish the table, its snapshot and the quarantine."""
+    t = _t(spark, data_dir)
+    res = ingest.ingest_pages(t, tables.study_pages(spark, data_dir), tables.ingest_runs(spark, data_dir),
+                              new_work_dir(spark, "ingest"))
+    return res.table
