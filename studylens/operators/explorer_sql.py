@@ -159,3 +159,10 @@ SELECT filter_id, nct_id, CAST(position AS INTEGER) AS position FROM (
          ORDER BY coalesce(start_date, last_update_post_date) DESC NULLS LAST, nct_id) AS position
   FROM ({_VIEW_MATCH})) WHERE position <= 500
 """
+
+EXPORT_LISTING_CSV_SQL = f"""
+SELECT NULLIF(nct_id, '') AS nct_id, NULLIF(brief_title, '') AS brief_title,
+       NULLIF(overall_status, '') AS overall_status, NULLIF(study_type, '') AS study_type,
+       NULLIF(start_date, '') AS start_date, NULLIF(location_country, '') AS location_country
+FROM ({EXPLORE_RECENT_LISTING_SQL})
+"""

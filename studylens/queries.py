@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from .config import new_work_dir
 from .operators import (conditions, countries, filters, history, marts, panels, quality,
                         saved_views, upsert)
-from .plans import ingest, load
+from .plans import explorer, ingest, load, models
 from .sources import pages as pg
-from .sources import tables
+from .sources import csv_files, jdbc, tables, warehouse
 
 UTC = _dt.timezone.utc
 
@@ -302,3 +302,69 @@ def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     res = ingest.ingest_pages(t, tables.study_pages(spark, data_dir), tables.ingest_runs(spark, data_dir),
                               new_work_dir(spark, "ingest"))
     return res.table
+
+
+# --- explorer view, models and sinks ------------------------------------------------
+
+def explore_default_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every panel for the default selection from one cached pass; returns the status panel."""
+    view = explorer.default_view(_t(spark, data_dir), _report_filter())
+    return view.panels["status"]
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.not_null_report(_t(spark, data_dir))
+
+
+def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the staging model and the four marts as named tables; rows per model."""
+    names = models.build_models(_t(spark, data_dir), new_work_dir(spark, "models"))
+    return models.model_row_counts(spark, names)
+
+
+def test_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the models, run the declared checks over the published tables, fail on failures."""
+    names = models.build_models(_t(spark, data_dir), new_work_dir(spark, "models"))
+    frames = {m: spark.table(full) for m, full in names.items()}
+    report = models.check_report(frames)
+    models.assert_checks_pass(report)
+    return report
+
+
+def export_listing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the recent-studies listing as one CSV file with a header and read it back."""
+    listing = panels.recent_listing(_windowed(spark, data_dir))
+    path = new_work_dir(spark, "export") + "/listing.csv"
+    if not csv_files.export_single_file(listing, path):
+        return spark.createDataFrame([], listing.schema)
+    return csv_files.read_csv(spark, path, listing.schema, header=True)
+
+
+def load_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every run's flat batch through headerless CSV into per-run staging; read it back."""
+    return csv_files.load_staging(tables.study_loads(spark, data_dir),
+                                  new_work_dir(spark, "staging") + "/raw_load")
+
+
+def jdbc_roundtrip(spark: SparkSession, data_dir: str, url: str | None = None,
+                   props: dict | None = None) -> DataFrame:
+    """Write T to a relational table keyed by nct_id and read it back in parallel ranges.
+
+    Without a ``url`` an in-memory embedded database is used, which only the
+    Spark driver's own JVM can see (local mode); pass a warehouse URL on a cluster.
+    """
+    if url is None:
+        name = new_work_dir(spark, "jdbc").rsplit("/", 1)[-1].replace("-", "_")
+        url = f"jdbc:derby:memory:{name};create=true"
+        props = {"driver": jdbc.EMBEDDED_DRIVER}
+    return jdbc.roundtrip(_t(spark, data_dir), url, props=props)
+
+
+def ensure_table(spark: SparkSession, data_dir: str, name: str = "studylens_study_table",
+                 snapshot: str = "studylens_study_snapshot") -> DataFrame:
+    """Create the study table and its snapshot table when absent; list the table's columns."""
+    from .schemas import STUDY_TABLE
+    root = new_work_dir(spark, "tables")
+    warehouse.ensure_table(spark, name, STUDY_TABLE, f"{root}/{name}")
+    warehouse.ensure_clone(spark, snapshot, name, f"{root}/{snapshot}")
+    return warehouse.table_columns(spark, name)
