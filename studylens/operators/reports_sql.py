@@ -164,3 +164,30 @@ SELECT CAST(date_trunc('month', d) AS DATE) AS month, country, count(DISTINCT nc
 FROM (SELECT nct_id, d, unnest(tokens) AS country FROM ({_TOKENS}) WHERE d IS NOT NULL)
 WHERE lower(country) <> 'none' GROUP BY 1, 2
 """
+
+# Exact answers for the approximate jobs; the estimates must fall within their
+# stated error of these.
+APPROX_DISTINCT_STUDIES_BY_COUNTRY_SQL = f"""
+SELECT country, CAST(count(DISTINCT nct_id) AS DOUBLE) AS n_studies_est FROM (
+  SELECT nct_id, unnest(list_filter(list_transform(
+           regexp_split_to_array(coalesce(location_country, ''), '\\s*[|,]\\s*|;\\s*'),
+           lambda x: trim(x, ' ')), lambda x: x <> '')) AS country
+  FROM study_loads WHERE nct_id IS NOT NULL)
+WHERE lower(country) <> 'none' GROUP BY country
+"""
+
+APPROX_TOP_CONDITIONS_SQL = f"""
+SELECT term, CAST(count(*) AS DOUBLE) AS n_est FROM (
+  SELECT unnest(list_filter(list_transform(string_split(condition, '; '), lambda x: lower(trim(x, '{_WS}'))),
+                            lambda x: x <> '')) AS term
+  FROM study_loads WHERE condition IS NOT NULL)
+GROUP BY term ORDER BY n_est DESC, term LIMIT 20
+"""
+
+START_LAG_EXACT_SQL = f"""
+SELECT lower(coalesce(overall_status, 'unknown')) AS overall_status,
+       list_sort(list({full_date_sql('last_update_post_date')} - {full_date_sql('start_date')})) AS lags
+FROM ({_T})
+WHERE {full_date_sql('start_date')} IS NOT NULL AND {full_date_sql('last_update_post_date')} IS NOT NULL
+GROUP BY 1
+"""

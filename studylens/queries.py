@@ -11,18 +11,20 @@ shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .config import new_work_dir
-from .operators import (conditions, countries, filters, history, marts, panels, quality,
-                        saved_views, upsert)
+from .operators import (approx, conditions, countries, filters, history, impute, marts, panels,
+                        quality, saved_views, upsert)
 from .plans import explorer, ingest, load, models
 from .sources import pages as pg
 from .sources import csv_files, jdbc, tables, warehouse
 
 UTC = _dt.timezone.utc
+_log = logging.getLogger("studylens")
 
 # Standard reporting window of the panel jobs: January 2021 to January 2024, the
 # end bound being day 1 of its month.
@@ -368,3 +370,25 @@ def ensure_table(spark: SparkSession, data_dir: str, name: str = "studylens_stud
     warehouse.ensure_table(spark, name, STUDY_TABLE, f"{root}/{name}")
     warehouse.ensure_clone(spark, snapshot, name, f"{root}/{snapshot}")
     return warehouse.table_columns(spark, name)
+
+
+# --- approximate aggregates and imputation ---------------------------------------------
+
+def approx_distinct_studies_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_studies_by_country(tables.study_loads(spark, data_dir))
+
+
+def approx_top_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.top_condition_terms(tables.study_loads(spark, data_dir))
+
+
+def approx_start_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.start_lag_quantiles(_t(spark, data_dir))
+
+
+def impute_study_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted types for studies without one; held-out accuracy is logged beside them."""
+    res = impute.impute_study_type(_t(spark, data_dir))
+    _log.info("study type model: held-out accuracy %.4f vs majority %.4f over %d studies",
+              res.holdout_accuracy, res.majority_accuracy, res.holdout_size)
+    return res.predictions

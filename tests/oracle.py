@@ -35,6 +35,10 @@ def _norm(v):
     return v
 
 
+def _norm_row(r) -> tuple:
+    return tuple(_norm(x) for x in r)
+
+
 def rows_of_duck(con, sql: str) -> list[tuple]:
     return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
 
