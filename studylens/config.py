@@ -16,6 +16,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Recording the Python call site of every Column costs milliseconds per
+    # expression while plans are built; jobs here build large expressions.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -42,11 +42,11 @@ def field_tokens(column: str, prefix: str):
     return F.transform(words, lambda w: F.concat(tag, w))
 
 
-def pipeline(num_features: int = 1 << 16, reg: float = 0.3) -> Pipeline:
+def pipeline(num_features: int = 1 << 14, reg: float = 0.3) -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="study_type", outputCol="label", stringOrderType="frequencyDesc"),
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50,
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=15,
                            family="multinomial"),
     ])
 

@@ -12,16 +12,18 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+               max_rows: int = BROADCAST_ROW_LIMIT, rows: int | None = None) -> DataFrame:
     """Join ``big`` with a side that is expected to be small, checking that it is.
 
     The small side is materialised once and counted.  Under ``max_rows`` it is
     broadcast, so the big side is never shuffled on a key that may be hot (a
     backfill run, a common status).  Above it the join is left to the planner,
-    where AQE's skew-join splitting handles hot keys.
+    where AQE's skew-join splitting handles hot keys.  ``rows``, when the caller
+    has already counted the (persisted) small side, skips the count.
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    n = small.count()
+    if rows is None:
+        small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    n = small.count() if rows is None else rows
     if n <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

@@ -13,6 +13,7 @@ where a row is a few short strings, so the large bodies are never shuffled.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -129,34 +130,44 @@ def page_caps(runs: DataFrame) -> DataFrame:
     return runs.select("run_id", cap.alias("cap")).where(F.col("cap").isNotNull())
 
 
-def kept_page_numbers(pages: DataFrame, runs: DataFrame) -> DataFrame:
-    """(run_id, page_no) of distinct landed pages under each run's cap.
+def checked_caps(runs: DataFrame) -> tuple[DataFrame, int, int | None]:
+    """The page caps, materialised once, with their row count and the largest cap."""
+    caps = page_caps(runs).persist(StorageLevel.MEMORY_AND_DISK)
+    stats = caps.agg(F.count(F.lit(1)), F.max("cap")).first()
+    return caps, stats[0], stats[1]
+
+
+def _capped_pages(distinct_pages: DataFrame, caps: DataFrame, n_caps: int, max_cap: int) -> DataFrame:
+    """(run_id, page_no) kept under the cap, for capped runs only.
 
-    Uncapped runs keep all pages without any ranking.  For capped runs the rank
-    filter carries the largest cap as a literal, so Spark limits every run's group
-    on the map side before the shuffle, even for a run with a great many pages.
+    The rank filter carries the largest cap as a literal, so Spark limits every
+    run's group on the map side before the shuffle, even for a run with a great
+    many pages.
     """
+    w = Window.partitionBy("run_id").orderBy("page_no")
+    return (join_small(distinct_pages, caps, "run_id", "inner", rows=n_caps)
+            .withColumn("_r", F.row_number().over(w))
+            .where((F.col("_r") <= F.lit(int(max_cap))) & (F.col("_r") <= F.col("cap")))
+            .select(*PAGE_KEY))
+
+
+def kept_page_numbers(pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """(run_id, page_no) of distinct landed pages under each run's cap; uncapped runs keep all."""
     distinct_pages = pages.select(*PAGE_KEY).distinct()
-    caps = page_caps(runs)
-    with_cap = join_small(distinct_pages, caps, "run_id", "left")
-    uncapped = with_cap.where(F.col("cap").isNull()).select(*PAGE_KEY)
-    max_cap = caps.agg(F.max("cap")).first()[0]
+    caps, n_caps, max_cap = checked_caps(runs)
+    uncapped = join_small(distinct_pages, caps.select("run_id"), "run_id", "left_anti", rows=n_caps)
     if max_cap is None:
         return uncapped
-    w = Window.partitionBy("run_id").orderBy("page_no")
-    capped = (with_cap.where(F.col("cap").isNotNull())
-              .withColumn("_r", F.row_number().over(w))
-              .where((F.col("_r") <= F.lit(int(max_cap))) & (F.col("_r") <= F.col("cap")))
-              .select(*PAGE_KEY))
-    return uncapped.unionByName(capped)
+    return uncapped.unionByName(_capped_pages(distinct_pages, caps, n_caps, max_cap))
 
 
-def page_limits(pages: DataFrame, runs: DataFrame) -> DataFrame:
-    """(run_id, last_page): the highest page number kept, for capped runs only (one row per run)."""
-    caps = page_caps(runs)
-    kept = kept_page_numbers(pages, runs)
-    return join_small(kept, caps.select("run_id"), "run_id", "left_semi").groupBy("run_id").agg(
-        F.max("page_no").alias("last_page"))
+def page_limits(pages: DataFrame, runs: DataFrame) -> tuple[DataFrame, int]:
+    """(run_id, last_page): the highest page number kept, for capped runs only, with the row bound."""
+    caps, n_caps, max_cap = checked_caps(runs)
+    if max_cap is None:
+        return caps.select("run_id", F.lit(None).cast("bigint").alias("last_page")).where("false"), 0
+    kept = _capped_pages(pages.select(*PAGE_KEY).distinct(), caps, n_caps, max_cap)
+    return kept.groupBy("run_id").agg(F.max("page_no").alias("last_page")), n_caps
 
 
 def apply_page_cap(pages: DataFrame, runs: DataFrame) -> DataFrame:
@@ -165,7 +176,8 @@ def apply_page_cap(pages: DataFrame, runs: DataFrame) -> DataFrame:
     The cap becomes a per-run page-number bound joined from a one-row-per-run
     table, so the page bodies are filtered in place and never shuffled.
     """
-    limits = page_limits(pages, runs)
-    return (join_small(pages, limits, "run_id", "left")
+    limits, n = page_limits(pages, runs)
+    # at most one row per capped run, so the bound is the number of caps
+    return (join_small(pages, limits, "run_id", "left", rows=n)
             .where(F.col("last_page").isNull() | (F.col("page_no") <= F.col("last_page")))
             .drop("last_page"))
