@@ -97,7 +97,8 @@ def country_set(doc: Column | str, path: str = LOCATIONS) -> Column:
     NULL when ``locations`` is not an array.
     """
     items = F.try_variant_get(at(doc, path), "$", "array<variant>")
-    objects = F.filter(items, lambda x: F.schema_of_variant(x).startswith("OBJECT"))
-    names = F.transform(objects, lambda x: strip_unicode(string_only(at(x, "$.country"))))
+    # '$.country' finds nothing in an item that is not an object, so the path
+    # lookup itself skips numbers, strings and nested arrays.
+    names = F.transform(items, lambda x: strip_unicode(string_only(at(x, "$.country"))))
     kept = F.filter(names, lambda n: n.isNotNull() & (n != F.lit("")))
-    return F.array_sort(F.array_distinct(kept))
+    return F.sort_array(F.array_distinct(kept))

@@ -54,7 +54,7 @@ def run_batches(pages: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame
                                           F.count_if(~F.col("valid")).alias("n_bad_pages")))
     docs = parsed.select("run_id", "page_no",
                          F.posexplode(doc.page_studies("page")).alias("position", "study"))
-    studies = pg.flatten_documents(docs).distinct()
+    studies = pg.dedup_copies(pg.flatten_documents(docs))
     keys = upsert.batch_verdicts(studies).drop("accepted")
     verdicts = (run_landing_times(pages).join(page_status, "run_id", "left").join(keys, "run_id", "left")
                 .select("run_id", "run_landed_at",
@@ -70,10 +70,13 @@ def run_batches(pages: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame
     return studies, verdicts
 
 
-def apply_runs(table: DataFrame, studies: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The table after applying every accepted run's studies in landing order."""
+def apply_runs(table: DataFrame, studies: DataFrame, verdicts: DataFrame, n_runs: int | None = None) -> DataFrame:
+    """The table after applying every accepted run's studies in landing order.
+
+    ``verdicts`` has one row per run; pass ``n_runs`` when it is already counted.
+    """
     ok = verdicts.where("accepted").select("run_id", "run_landed_at")
-    batch = join_small(studies, ok, "run_id", "inner")
+    batch = join_small(studies, ok, "run_id", "inner", rows=n_runs)
     incoming = batch.select(*STUDY_COLUMNS, F.col("run_landed_at").alias(LOADED_AT),
                             F.lit(1).alias("_phase"), F.col("run_landed_at").alias("_at"),
                             F.col("run_id").alias("_run"))
@@ -86,14 +89,20 @@ def apply_runs(table: DataFrame, studies: DataFrame, verdicts: DataFrame) -> Dat
 def ingest_pages(table: DataFrame, pages: DataFrame, runs: DataFrame, root: str) -> IngestResult:
     """Cap, flatten, validate and apply every landed JSON run; publish table, snapshot and quarantine."""
     studies, verdicts = run_batches(pages, runs)
+    # The flattened batch feeds both the run checks and the apply step; keep it
+    # rather than parsing every page body twice.
+    studies = studies.persist(StorageLevel.MEMORY_AND_DISK)
     verdicts = verdicts.persist(StorageLevel.MEMORY_AND_DISK)
+    n_runs = verdicts.count()
     quarantine = publish_snapshot(verdicts.where(~F.col("accepted")), root, "quarantined_runs", partitions=1)
-    new_table = apply_runs(table, studies, verdicts)
-    version = f"{root.rstrip('/')}/versions"
-    written = publish_snapshot(new_table, version, "study_table")
-    snap = publish_snapshot(written, version, "study_snapshot")
+    new_table = apply_runs(table, studies, verdicts, n_runs)
+    written = publish_snapshot(new_table, f"{root.rstrip('/')}/versions", "study_table")
+    # The table is keyed, so its deduplicated snapshot is the same committed
+    # folder; both names switch to it together, after the write succeeded.
+    written.createOrReplaceTempView("study_snapshot")
     verdicts.unpersist()
-    return IngestResult(written, snap, quarantine)
+    studies.unpersist()
+    return IngestResult(written, written, quarantine)
 
 
 def page_run_summary(pages: DataFrame, runs: DataFrame) -> DataFrame:

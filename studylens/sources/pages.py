@@ -50,7 +50,7 @@ def study_documents(pages: DataFrame) -> DataFrame:
 def scan_study_pages(pages: DataFrame) -> DataFrame:
     """(run_id, page_no, position, nct_id) per study document, landed copies counted once."""
     s = study_documents(pages)
-    return s.select(*STUDY_KEY, doc.string_only(doc.at("study", doc.NCT_ID)).alias("nct_id")).distinct()
+    return dedup_copies(s.select(*STUDY_KEY, doc.string_only(doc.at("study", doc.NCT_ID)).alias("nct_id")))
 
 
 def flat_fields(study: str = "study") -> list[Column]:
@@ -75,9 +75,15 @@ def flatten_documents(docs: DataFrame) -> DataFrame:
     return flat.select(*STUDY_KEY, *[blank_to_null(c).alias(c) for c in STUDY_COLUMNS])
 
 
+def dedup_copies(rows: DataFrame) -> DataFrame:
+    """One row per (run_id, page_no, position): copies of a landed page are identical,
+    so any one of a key's rows is the row."""
+    return rows.dropDuplicates(STUDY_KEY)
+
+
 def flatten_studies(pages: DataFrame) -> DataFrame:
     """Every landed study as a flat row, landed copies of a page counted once."""
-    return flatten_documents(study_documents(pages)).distinct()
+    return dedup_copies(flatten_documents(study_documents(pages)))
 
 
 def extract_conditions(pages: DataFrame) -> DataFrame:
@@ -87,7 +93,7 @@ def extract_conditions(pages: DataFrame) -> DataFrame:
     return s.select(
         *STUDY_KEY, doc.string_only(doc.at("study", doc.NCT_ID)).alias("nct_id"),
         blank_to_null(doc.cut_conditions(full)).alias("condition"),
-        F.coalesce(F.length(full) > doc.MAX_CONDITION_CHARS, F.lit(False)).alias("was_cut")).distinct()
+        F.coalesce(F.length(full) > doc.MAX_CONDITION_CHARS, F.lit(False)).alias("was_cut")).transform(dedup_copies)
 
 
 def extract_countries(pages: DataFrame) -> DataFrame:
@@ -98,7 +104,7 @@ def extract_countries(pages: DataFrame) -> DataFrame:
     return s.select(
         *STUDY_KEY, doc.string_only(doc.at("study", doc.NCT_ID)).alias("nct_id"),
         blank_to_null(joined).alias("location_country"),
-        F.coalesce(F.size(c), F.lit(0)).cast("int").alias("n_countries")).distinct()
+        F.coalesce(F.size(c), F.lit(0)).cast("int").alias("n_countries")).transform(dedup_copies)
 
 
 def extract_dates(pages: DataFrame) -> DataFrame:
@@ -109,7 +115,7 @@ def extract_dates(pages: DataFrame) -> DataFrame:
         *STUDY_KEY, doc.string_only(doc.at("study", doc.NCT_ID)).alias("nct_id"),
         blank_to_null(doc.string_only(start)).alias("start_date"),
         blank_to_null(doc.string_only(doc.at("study", doc.LAST_UPDATE))).alias("last_update_post_date"),
-        F.coalesce(doc.json_type(start), F.lit("missing")).alias("start_date_kind")).distinct()
+        F.coalesce(doc.json_type(start), F.lit("missing")).alias("start_date_kind")).transform(dedup_copies)
 
 
 # --- page cap --------------------------------------------------------------------
