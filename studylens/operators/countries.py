@@ -71,3 +71,21 @@ def country_collaboration_components(t: DataFrame, max_rounds: int = MAX_ROUNDS)
         if changed == 0:
             break
     return labels
+
+
+def country_name_variants(t: DataFrame) -> DataFrame:
+    """Country tokens written more than one way (case or surrounding whitespace).
+
+    One row per written form whose normalised form (Unicode whitespace stripped,
+    lower-cased) has at least two written forms: normalised, country (as
+    written) and n (tokens written that way).  A cleanup list for mapping tokens
+    to canonical names; 'none' is left out.
+    """
+    from ..functions.text import strip_unicode
+    tokens = t.select(F.explode(country_tokens("location_country")).alias("country")).where(
+        ~is_placeholder("country"))
+    counts = tokens.groupBy("country").agg(F.count(F.lit(1)).alias("n"))
+    keyed = counts.withColumn("normalised", F.lower(strip_unicode("country")))
+    forms = keyed.groupBy("normalised").agg(F.count(F.lit(1)).alias("_forms"))
+    return (keyed.join(forms.where("_forms > 1"), "normalised", "left_semi")
+            .select("normalised", "country", "n"))

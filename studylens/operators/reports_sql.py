@@ -191,3 +191,22 @@ FROM ({_T})
 WHERE {full_date_sql('start_date')} IS NOT NULL AND {full_date_sql('last_update_post_date')} IS NOT NULL
 GROUP BY 1
 """
+
+REJECTED_BATCHES_SQL = f"""
+WITH {_CA},
+k AS (SELECT run_id, nct_id, count(*) AS n FROM cleaned GROUP BY run_id, nct_id),
+r AS (SELECT run_id, sum(n) AS n_rows, coalesce(sum(n) FILTER (WHERE nct_id IS NULL), 0) AS n_null_key,
+             count(*) FILTER (WHERE nct_id IS NOT NULL AND n > 1) AS n_dup_keys FROM k GROUP BY run_id)
+SELECT run_id, CAST(n_rows AS BIGINT) AS n_rows, CAST(n_null_key AS BIGINT) AS n_null_key,
+       CAST(n_dup_keys AS BIGINT) AS n_dup_keys,
+       CASE WHEN n_null_key > 0 THEN 'null key' ELSE 'repeated key' END AS reason
+FROM r WHERE n_null_key > 0 OR n_dup_keys > 0
+"""
+
+COUNTRY_NAME_VARIANTS_SQL = f"""
+WITH c AS (SELECT country, count(*) AS n FROM (SELECT unnest(tokens) AS country FROM ({_TOKENS}))
+           WHERE lower(country) <> 'none' GROUP BY country),
+k AS (SELECT lower(trim(country, '{_WS}')) AS normalised, country, n FROM c)
+SELECT normalised, country, n FROM k
+WHERE normalised IN (SELECT normalised FROM k GROUP BY normalised HAVING count(*) > 1)
+"""

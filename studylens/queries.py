@@ -392,3 +392,17 @@ def impute_study_type(spark: SparkSession, data_dir: str) -> DataFrame:
     _log.info("study type model: held-out accuracy %.4f vs majority %.4f over %d studies",
               res.holdout_accuracy, res.majority_accuracy, res.holdout_size)
     return res.predictions
+
+
+# --- further reports ------------------------------------------------------------------
+
+def rejected_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat runs refused by the key check: rows, NULL keys, repeated keys and the reason."""
+    v = upsert.batch_verdicts(upsert.clean_loads(tables.study_loads(spark, data_dir)))
+    return v.where(~F.col("accepted")).select(
+        "run_id", F.col("n_rows").cast("bigint"), F.col("n_null_key").cast("bigint"),
+        F.col("n_dup_keys").cast("bigint"), load.rejection_reason().alias("reason"))
+
+
+def country_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return countries.country_name_variants(_t(spark, data_dir))
