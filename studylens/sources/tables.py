@@ -32,3 +32,18 @@ def ingest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "saved_filters")
+
+
+def register_tables(spark: SparkSession, data_dir: str) -> None:
+    """Expose the landed tables as temporary views under their own names."""
+    for name in TABLES:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+
+
+def query(spark: SparkSession, sql: str, **params) -> DataFrame:
+    """Run a parameterised SQL query over registered tables.
+
+    Values are bound as named parameters (``:name`` in the text), never pasted
+    into the SQL, so selections and search terms cannot change the query.
+    """
+    return spark.sql(sql, args=params or None)

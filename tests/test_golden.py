@@ -227,3 +227,16 @@ def test_json_type_names(spark):
     df = spark.createDataFrame([(v,) for v in vals], "j string")
     got = [r[0] for r in df.select(doc.json_type(F.parse_json("j"))).collect()]
     assert got == ["string", "number", "number", "boolean", "object", "array", "null"]
+
+
+def test_parameterised_query(spark):
+    import os
+    from studylens.sources import tables
+    tables.register_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    n = tables.query(spark, "SELECT count(*) FROM study_loads WHERE overall_status = :s", s="RECRUITING").first()[0]
+    m = tables.study_loads(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).where(
+        "overall_status = 'RECRUITING'").count()
+    assert n == m and n > 0
+    # a value that looks like SQL stays a value
+    assert tables.query(spark, "SELECT count(*) FROM study_loads WHERE nct_id = :k",
+                        k="x' OR '1'='1").first()[0] == 0
