@@ -23,9 +23,12 @@ from ..operators.joins import join_small
 class ExplorerView:
     filtered: DataFrame
     panels: dict[str, DataFrame] = field(default_factory=dict)
+    table: DataFrame | None = None
 
     def release(self) -> None:
         self.filtered.unpersist()
+        if self.table is not None:
+            self.table.unpersist()
 
 
 def panel_set(filtered: DataFrame) -> dict[str, DataFrame]:
@@ -56,12 +59,14 @@ def default_view(t: DataFrame, spec: FilterSpec) -> ExplorerView:
     """The view with every offered status and study type selected (window from ``spec``).
 
     A NULL status shows as 'unknown', so it passes only when some study has the
-    real status 'unknown'.
+    real status 'unknown'.  The table is read by the facets and by the filter,
+    so it is cached once (one row per study, far smaller than the landed rows).
     """
+    t = t.persist(StorageLevel.MEMORY_AND_DISK)
     f = facets(t)
     windowed = spec.apply(t).withColumn("_label", status_label("overall_status")).withColumn(
         "_type", type_label("study_type"))
     by_status = join_small(windowed, f["statuses"].withColumnRenamed("s", "_label"), "_label", "left_semi")
     by_type = join_small(by_status, f["study_types"].withColumnRenamed("t", "_type"), "_type", "left_semi")
     filtered = by_type.drop("_label", "_type").persist(StorageLevel.MEMORY_AND_DISK)
-    return ExplorerView(filtered, panel_set(filtered))
+    return ExplorerView(filtered, panel_set(filtered), t)
