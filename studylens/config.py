@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as _dt
+import os
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -75,9 +77,6 @@ def ship_library(spark: SparkSession) -> None:
     it.  The package is zipped into the shared folder and added with
     ``addPyFile``, which is what ``--py-files`` does at submit time.
     """
-    import os
-    import zipfile
-
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
