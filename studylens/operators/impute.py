@@ -2,8 +2,9 @@
 
 A Spark ML pipeline: the four text fields become prefixed word tokens, hashed
 into a sparse term-frequency vector, and a multinomial logistic regression is
-trained on studies with a known type.  Training, scoring and evaluation all run
-as distributed Spark jobs.
+trained on studies with a known type, its regularisation picked on a validation
+split of the training studies.  Training, scoring and evaluation all run as
+distributed Spark jobs.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +45,11 @@ def field_tokens(column: str, prefix: str):
     return F.transform(words, lambda w: F.concat(tag, w))
 
 
+# Regularisation strengths tried; the choice is made on a validation split of
+# the training studies, never on the held-out studies.
+REG_GRID = [0.03, 0.3, 3.0]
+
+
 def pipeline(num_features: int = 1 << 14, reg: float = 0.3) -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="study_type", outputCol="label", stringOrderType="frequencyDesc"),
@@ -51,6 +59,16 @@ def pipeline(num_features: int = 1 << 14, reg: float = 0.3) -> Pipeline:
     ])
 
 
+def tuned(reg_grid: list[float] = REG_GRID, seed: int = 7) -> TrainValidationSplit:
+    """The pipeline with its regularisation chosen by validation accuracy."""
+    pipe = pipeline()
+    lr = pipe.getStages()[-1]
+    grid = ParamGridBuilder().addGrid(lr.regParam, reg_grid).build()
+    return TrainValidationSplit(estimator=pipe, estimatorParamMaps=grid, trainRatio=0.8, seed=seed,
+                                parallelism=len(reg_grid),
+                                evaluator=MulticlassClassificationEvaluator(metricName="accuracy"))
+
+
 def impute_study_type(t: DataFrame, holdout_digit: str = "0") -> ImputeResult:
     """Train on labelled studies except those whose key ends in ``holdout_digit``,
     report accuracy on those, and predict every study whose type is NULL."""
@@ -58,7 +76,7 @@ def impute_study_type(t: DataFrame, holdout_digit: str = "0") -> ImputeResult:
     labelled = data.where(F.col("study_type").isin(LABELS))
     held = F.col(KEY).endswith(holdout_digit)
     train, test = labelled.where(~held), labelled.where(held)
-    model = pipeline().fit(train)
+    model = tuned().fit(train).bestModel
     names = model.stages[0].labels
     to_name = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=names)
 
