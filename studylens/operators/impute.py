@@ -54,7 +54,7 @@ def pipeline(num_features: int = 1 << 14, reg: float = 0.3) -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="study_type", outputCol="label", stringOrderType="frequencyDesc"),
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=15,
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=10,
                            family="multinomial"),
     ])
 

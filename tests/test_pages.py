@@ -8,7 +8,7 @@ from studylens import queries as q
 from studylens.operators.upsert import study_table_sql
 
 import oracle
-import page_reference as ref
+import page_rules as ref
 
 FOLDERS = ["sf0.01", "odd"]
 
