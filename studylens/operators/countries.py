@@ -11,9 +11,6 @@ from ..functions.dates import month_start, parse_full_date
 from ..functions.labels import status_label
 from ..functions.text import strip_unicode
 
-MAX_ROUNDS = 100
-
-
 def country_status_matrix(t: DataFrame) -> DataFrame:
     """Tokens (without 'none') per (country, status label); repeats within a study count."""
     rows = t.select(F.explode(country_tokens("location_country")).alias("country"),
@@ -44,33 +41,37 @@ def country_links(t: DataFrame) -> DataFrame:
             .distinct())
 
 
-def country_collaboration_components(t: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def country_collaboration_components(t: DataFrame) -> DataFrame:
     """(country, component): the smallest token reachable through shared studies.
 
-    Minimum-label propagation over the edge list: each round every node takes the
-    smallest label among itself and its neighbours, until no label changes.  The
-    edge list is checkpointed to the shared folder each round, so lineage stays
-    short and a lost executor recomputes one round only.
+    Minimum-label propagation over the edge list, with pointer jumping: each
+    round every node takes the smallest label among itself and its neighbours,
+    then the label of that label.  Labels only ever decrease within a finite
+    set, so the loop ends exactly when nothing changes, after about log2 of the
+    graph's diameter rounds.  Every round is checkpointed to the shared folder,
+    so lineage stays short and a lost executor recomputes one round only.
     """
     ensure_checkpoint_dir(t.sparkSession)
-    edges = country_links(t).checkpoint()
+    edges = country_links(t)
     both = (edges.select(F.col("country").alias("u"), F.col("anchor").alias("v"))
             .unionByName(edges.select(F.col("anchor").alias("u"), F.col("country").alias("v")))
             .distinct().checkpoint())
     labels = both.select(F.col("u").alias("country")).distinct().withColumn("component", F.col("country"))
     labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         cand = (both.join(labels.withColumnRenamed("country", "v"), "v")
                 .groupBy(F.col("u").alias("country")).agg(F.min("component").alias("cand")))
-        new = (labels.join(cand, "country", "left")
-               .select("country", F.least("component", F.coalesce("cand", "component")).alias("component"))
+        step = labels.join(cand, "country", "left").select(
+            "country", F.least("component", F.coalesce("cand", "component")).alias("component"))
+        jump = labels.select(F.col("country").alias("component"), F.col("component").alias("_jump"))
+        new = (step.join(jump, "component", "left")
+               .select("country", F.least("component", F.coalesce("_jump", "component")).alias("component"))
                .checkpoint())
-        changed = new.join(labels.withColumnRenamed("component", "old"), "country").where(
-            F.col("component") != F.col("old")).limit(1).count()
+        changed = (new.join(labels.withColumnRenamed("component", "old"), "country")
+                   .where(F.col("component") != F.col("old")).limit(1).count())
         labels = new
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def country_name_variants(t: DataFrame) -> DataFrame:

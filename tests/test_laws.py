@@ -170,3 +170,12 @@ def test_quantiles_within_rank_bounds(spark, folder):
             target = p * len(xs)
             slack = 0.01 * len(xs) + 1
             assert lo - slack <= target <= hi + slack
+
+
+def test_components_on_a_long_chain(spark):
+    # Invented site lists forming a chain of 40 countries, listed in reverse.
+    names = [f"C{i:03d}" for i in range(40)]
+    rows = [(f"S{i}", f"{names[i]}|{names[i + 1]}") for i in reversed(range(39))]
+    t = spark.createDataFrame(rows, "nct_id string, location_country string")
+    got = {r.country: r.component for r in countries.country_collaboration_components(t).collect()}
+    assert got == {n: "C000" for n in names}
