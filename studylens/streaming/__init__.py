@@ -1,0 +1,2 @@
+"""Structured Streaming jobs: the incremental ingest of landed runs and the
+checkpointed landing monitors."""
