@@ -30,7 +30,7 @@ def term_pairs(terms_col: str = "terms"):
     from at most 1000 characters of text, so the pairs of one study are bounded
     no matter how large the table grows.
     """
-    s = F.array_sort(F.col(terms_col))
+    s = F.sort_array(F.col(terms_col))
     idx = F.sequence(F.lit(0), F.size(s) - 1)
     nested = F.transform(idx, lambda i: F.transform(
         F.slice(s, i + 2, F.greatest(F.size(s) - i - 1, F.lit(0))),

@@ -179,3 +179,23 @@ def test_components_on_a_long_chain(spark):
     t = spark.createDataFrame(rows, "nct_id string, location_country string")
     got = {r.country: r.component for r in countries.country_collaboration_components(t).collect()}
     assert got == {n: "C000" for n in names}
+
+
+def test_default_view_panels_equal_standalone_panels(spark):
+    from studylens.plans import explorer
+    d = _dir()
+    t = q.study_table(spark, d)
+    spec = q._report_filter()
+    view = explorer.default_view(t, spec)
+    try:
+        facet_s = {r.s for r in panels.facet_statuses(t).collect()}
+        facet_t = {r.t for r in panels.facet_study_types(t).collect()}
+        from studylens.functions.labels import status_label, type_label
+        direct = (spec.apply(t).where(status_label("overall_status").isin(list(facet_s)))
+                  .where(type_label("study_type").isin(list(facet_t))))
+        for name, build in (("monthly", panels.monthly), ("status", panels.status),
+                            ("month_status", panels.month_status), ("pivot", panels.month_status_pivot),
+                            ("top_countries", panels.top_countries), ("listing", panels.recent_listing)):
+            oracle.assert_same_rows(oracle.rows_of_spark(view.panels[name]), oracle.rows_of_spark(build(direct)))
+    finally:
+        view.release()
