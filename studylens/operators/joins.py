@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 # Largest side, in rows, that is shipped to every executor.  A run summary, a
 # status vocabulary or a saved-filter list stays far below it at any data size.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",

@@ -123,10 +123,8 @@ def applied_history(loads: DataFrame) -> DataFrame:
     verdicts = batch_verdicts(rows)
     applied = accepted_rows(rows, verdicts)
     w = Window.partitionBy(KEY).orderBy(*apply_order())
-    out = applied.withColumn("apply_seq", F.row_number().over(w))
-    for c in ATTRIBUTES:
-        out = out.withColumn(f"prev_{c}", F.lag(c).over(w))
-    return out
+    return applied.select("*", F.row_number().over(w).alias("apply_seq"),
+                          *[F.lag(c).over(w).alias(f"prev_{c}") for c in ATTRIBUTES])
 
 
 def attributes_differ(left_prefix: str = "", right_prefix: str = "prev_") -> Column:
