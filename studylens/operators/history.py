@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.labels import status_label
 from ..schemas import ATTRIBUTES, KEY
 from .joins import join_small
-from .upsert import (applied_history, attributes_differ, batch_verdicts, clean_loads,
-                     study_table)
+from .upsert import (accepted_rows, applied_history, apply_order, attributes_differ, batch_verdicts,
+                     clean_loads, cut_at)
 
 
 def run_load_summary(loads: DataFrame) -> DataFrame:
@@ -64,15 +64,25 @@ def study_load_history(loads: DataFrame) -> DataFrame:
 def changed_studies(loads: DataFrame, since: _dt.datetime, until: _dt.datetime) -> DataFrame:
     """Keys inserted or altered between two table states; a reload with equal values is no change.
 
-    Both states are keyed by nct_id, so the comparison is one co-partitioned join.
+    One pass: the rows applied up to ``until`` are windowed per key, newest
+    first; the newest row is the key's state at ``until`` and the newest row
+    loaded by ``since`` (if any) its state at ``since``.  A batch is accepted or
+    rejected whole and lands at one time, so cutting at ``until`` first does not
+    change which batches count.  Window groups hold one row per accepted batch
+    naming the key.
     """
-    a = study_table(loads, since).select(KEY, *[F.col(c).alias(f"a_{c}") for c in ATTRIBUTES],
-                                          F.lit(True).alias("_in_a"))
-    b = study_table(loads, until)
-    j = b.join(a, KEY, "left")
-    change = (F.when(F.col("_in_a").isNull(), F.lit("inserted"))
+    rows = clean_loads(cut_at(loads, until))
+    applied = accepted_rows(rows, batch_verdicts(rows))
+    w = Window.partitionBy(KEY).orderBy(*[c.desc() for c in apply_order()])
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = F.when(F.col("loaded_at") <= F.lit(since), F.struct(*[F.col(c).alias(c) for c in ATTRIBUTES]))
+    states = applied.select(KEY, *ATTRIBUTES, F.row_number().over(w).alias("_rn"),
+                            F.first(before, ignorenulls=True).over(whole).alias("_a"))
+    newest = states.where(F.col("_rn") == 1).select(
+        KEY, *ATTRIBUTES, *[F.col(f"_a.{c}").alias(f"a_{c}") for c in ATTRIBUTES], F.col("_a").isNull().alias("_new"))
+    change = (F.when(F.col("_new"), F.lit("inserted"))
               .when(attributes_differ("", "a_"), F.lit("updated")))
-    return j.select(KEY, change.alias("change")).where(F.col("change").isNotNull())
+    return newest.select(KEY, change.alias("change")).where(F.col("change").isNotNull())
 
 
 def run_landings(loads: DataFrame) -> DataFrame:
