@@ -167,6 +167,7 @@ def test_extraction_cases(spark):
 
 
 def test_page_without_studies_and_bad_page(spark):
+    # Page bodies made up for the test, one of them truncated on purpose.
     bodies = ['{"studies": null}', '{"nextPageToken": "x"}', '{"studies": [', '{"studies": [{}]}']
     p = spark.createDataFrame([(1, i, dt.datetime(2024, 1, 1), None, None, b) for i, b in enumerate(bodies)],
                               "run_id bigint, page_no bigint, landed_at timestamp, page_token string, "
@@ -182,6 +183,7 @@ T1 = dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc)
 
 
 def _loads(spark, rows):
+    # Flat batches made up for the test: keys A, B, C with a title each.
     full = []
     for run_id, row_no, at, key, title in rows:
         full.append((run_id, row_no, at, key, None, title, None, None, None, None, None))

@@ -22,6 +22,7 @@ def _dir(folder="sf0.01"):
 
 def test_fold_equals_one_by_one_application(spark):
     """The keyed pick equals applying accepted batches one at a time, in order."""
+    # Random batches made up for the test, with blank keys, NULL keys and repeated keys.
     rnd = random.Random(3)
     rows, keys = [], [f"K{i}" for i in range(12)] + [""]
     for run in range(1, 16):
