@@ -41,20 +41,31 @@ def run_landing_times(pages: DataFrame) -> DataFrame:
     return pages.groupBy("run_id").agg(F.min("landed_at").alias("run_landed_at"))
 
 
-def run_batches(pages: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def landed_rows(pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """Kept pages parsed once: one row per study, plus one row for a page without studies.
+
+    Columns: run_id, page_no, valid, position (NULL on a page's own row) and the
+    eight flat study columns.  Both the page checks and the study batch read
+    this, so every body is parsed a single time.
+    """
+    parsed = pg.parsed_pages(pg.apply_page_cap(pages, runs))
+    docs = parsed.select("run_id", "page_no", "valid",
+                         F.posexplode_outer(doc.page_studies("page")).alias("position", "study"))
+    return pg.flatten_documents(docs, extra=["valid"])
+
+
+def run_batches(pages: DataFrame, runs: DataFrame, landed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Flattened studies of each run's kept pages, and one verdict row per run.
 
     Verdict columns: run_id, run_landed_at, n_pages_kept, n_bad_pages, n_rows,
-    n_null_key, n_dup_keys, accepted, reason.
+    n_null_key, n_dup_keys, accepted, reason.  ``landed`` is
+    :func:`landed_rows` when the caller has already built (and cached) it.
     """
-    kept = pg.apply_page_cap(pages, runs)
-    parsed = pg.parsed_pages(kept)
-    page_status = (parsed.select("run_id", "page_no", "valid").distinct()
+    landed = landed_rows(pages, runs) if landed is None else landed
+    page_status = (landed.select("run_id", "page_no", "valid").distinct()
                    .groupBy("run_id").agg(F.count(F.lit(1)).alias("n_pages_kept"),
                                           F.count_if(~F.col("valid")).alias("n_bad_pages")))
-    docs = parsed.select("run_id", "page_no",
-                         F.posexplode(doc.page_studies("page")).alias("position", "study"))
-    studies = pg.dedup_copies(pg.flatten_documents(docs))
+    studies = pg.dedup_copies(landed.where(F.col("position").isNotNull()).drop("valid"))
     keys = upsert.batch_verdicts(studies).drop("accepted")
     verdicts = (run_landing_times(pages).join(page_status, "run_id", "left").join(keys, "run_id", "left")
                 .select("run_id", "run_landed_at",
@@ -88,10 +99,10 @@ def apply_runs(table: DataFrame, studies: DataFrame, verdicts: DataFrame, n_runs
 
 def ingest_pages(table: DataFrame, pages: DataFrame, runs: DataFrame, root: str) -> IngestResult:
     """Cap, flatten, validate and apply every landed JSON run; publish table, snapshot and quarantine."""
-    studies, verdicts = run_batches(pages, runs)
-    # The flattened batch feeds both the run checks and the apply step; keep it
-    # rather than parsing every page body twice.
-    studies = studies.persist(StorageLevel.MEMORY_AND_DISK)
+    # The parsed batch feeds the page checks, the key checks and the apply step;
+    # keep it rather than parsing every page body again.
+    landed = landed_rows(pages, runs).persist(StorageLevel.MEMORY_AND_DISK)
+    studies, verdicts = run_batches(pages, runs, landed)
     verdicts = verdicts.persist(StorageLevel.MEMORY_AND_DISK)
     n_runs = verdicts.count()
     quarantine = publish_snapshot(verdicts.where(~F.col("accepted")), root, "quarantined_runs", partitions=1)
@@ -101,7 +112,7 @@ def ingest_pages(table: DataFrame, pages: DataFrame, runs: DataFrame, root: str)
     # folder; both names switch to it together, after the write succeeded.
     written.createOrReplaceTempView("study_snapshot")
     verdicts.unpersist()
-    studies.unpersist()
+    landed.unpersist()
     return IngestResult(written, written, quarantine)
 
 

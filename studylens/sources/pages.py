@@ -69,10 +69,11 @@ def flat_fields(study: str = "study") -> list[Column]:
     ]
 
 
-def flatten_documents(docs: DataFrame) -> DataFrame:
-    """Flat eight-column rows (plus run_id, page_no, position) from study documents."""
-    flat = docs.select(*STUDY_KEY, *flat_fields("study"))
-    return flat.select(*STUDY_KEY, *[blank_to_null(c).alias(c) for c in STUDY_COLUMNS])
+def flatten_documents(docs: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Flat eight-column rows (plus run_id, page_no, position and ``extra``) from study documents."""
+    keep = STUDY_KEY + list(extra or [])
+    flat = docs.select(*keep, *flat_fields("study"))
+    return flat.select(*keep, *[blank_to_null(c).alias(c) for c in STUDY_COLUMNS])
 
 
 def dedup_copies(rows: DataFrame) -> DataFrame:

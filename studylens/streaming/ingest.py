@@ -97,13 +97,15 @@ class IncrementalIngest:
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         table, applied = self._start(epoch)
         fresh = batch.join(applied, "run_id", "left_anti")
-        studies, verdicts = ingest.run_batches(fresh, self.runs)
+        landed = ingest.landed_rows(fresh, self.runs).persist()
+        studies, verdicts = ingest.run_batches(fresh, self.runs, landed)
         verdicts = verdicts.persist()
         new_table = ingest.apply_runs(table, studies, verdicts)
         new_applied = applied.unionByName(verdicts.where("accepted").select("run_id")).distinct()
         quarantine = verdicts.where(~F.col("accepted"))
         self.store.commit(epoch, new_table, new_applied, quarantine)
         verdicts.unpersist()
+        landed.unpersist()
 
 
 def page_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
