@@ -259,7 +259,11 @@ def country_collaboration_components(spark: SparkSession, data_dir: str) -> Data
 # --- landed JSON pages ------------------------------------------------------------
 
 def scan_study_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pg.scan_study_pages(tables.study_pages(spark, data_dir))
+    """One row per landed study document; the pages that are not valid JSON are listed
+    in the view ``bad_pages`` from the same parse."""
+    studies, bad = pg.scan_with_bad_pages(tables.study_pages(spark, data_dir))
+    bad.createOrReplaceTempView("bad_pages")
+    return studies
 
 
 def bad_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,8 +49,24 @@ def study_documents(pages: DataFrame) -> DataFrame:
 
 def scan_study_pages(pages: DataFrame) -> DataFrame:
     """(run_id, page_no, position, nct_id) per study document, landed copies counted once."""
-    s = study_documents(pages)
-    return dedup_copies(s.select(*STUDY_KEY, doc.string_only(doc.at("study", doc.NCT_ID)).alias("nct_id")))
+    return scan_with_bad_pages(pages)[0]
+
+
+def scan_with_bad_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The study scan and the list of pages that are not valid JSON, from one parse.
+
+    Each page yields its studies, or a single row when it has none, with its
+    validity; the cached result feeds both outputs.
+    """
+    p = parsed_pages(pages)
+    rows = (p.select("run_id", "page_no", "landed_at", "valid",
+                     F.posexplode_outer(doc.page_studies("page")).alias("position", "study"))
+            .select("run_id", "page_no", "landed_at", "valid", "position",
+                    doc.string_only(doc.at("study", doc.NCT_ID)).alias("nct_id"))
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    studies = dedup_copies(rows.where(F.col("position").isNotNull()).select(*STUDY_KEY, "nct_id"))
+    bad = rows.where(~F.col("valid")).select("run_id", "page_no", "landed_at").distinct()
+    return studies, bad
 
 
 def flat_fields(study: str = "study") -> list[Column]:

@@ -104,3 +104,11 @@ def test_ingest_rerun_gives_same_table(spark):
     a = oracle.rows_of_spark(q.ingest_batch(spark, d))
     b = oracle.rows_of_spark(q.ingest_batch(spark, d))
     oracle.assert_same_rows(a, b)
+
+
+def test_scan_lists_bad_pages(spark, landed):
+    d, pages, _ = landed
+    q.scan_study_pages(spark, d).collect()
+    got = {(r.run_id, r.page_no) for r in spark.table("bad_pages").collect()}
+    want = {(r.run_id, r.page_no) for r in ref.distinct_pages(pages).itertuples() if not ref.parse(r.body)[0]}
+    assert got == want and want
