@@ -242,3 +242,13 @@ def test_parameterised_query(spark):
     # a value that looks like SQL stays a value
     assert tables.query(spark, "SELECT count(*) FROM study_loads WHERE nct_id = :k",
                         k="x' OR '1'='1").first()[0] == 0
+
+
+def test_empty_batch_changes_nothing(spark):
+    schema = ", ".join(f"{c} string" for c in STUDY_COLUMNS)
+    # A two-row table made up for the test.
+    target = spark.createDataFrame([("A",) + (None,) * 7, ("B",) + ("x",) * 7], schema).withColumn(
+        "_loaded_at", F.lit(T0))
+    empty = spark.createDataFrame([], schema)
+    out = sorted(tuple(r) for r in upsert.upsert(target, empty, T1).collect())
+    assert out == sorted(tuple(r) for r in target.collect())
