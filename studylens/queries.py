@@ -410,3 +410,17 @@ def rejected_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return countries.country_name_variants(_t(spark, data_dir))
+
+
+def quarantined_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run the ingest jobs refuse, flat or JSON: source, run_id, n_rows and reason.
+
+    Flat runs are refused for a NULL or repeated key; JSON runs also for a kept
+    page that is not valid JSON (pages under the run's cap, copies counted once).
+    """
+    flat = rejected_batches(spark, data_dir).select(
+        F.lit("loads").alias("source"), "run_id", "n_rows", "reason")
+    _, verdicts = ingest.run_batches(tables.study_pages(spark, data_dir), tables.ingest_runs(spark, data_dir))
+    pages = verdicts.where(~F.col("accepted")).select(
+        F.lit("pages").alias("source"), "run_id", F.col("n_rows").cast("bigint").alias("n_rows"), "reason")
+    return flat.unionByName(pages)

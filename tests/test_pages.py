@@ -112,3 +112,19 @@ def test_scan_lists_bad_pages(spark, landed):
     got = {(r.run_id, r.page_no) for r in spark.table("bad_pages").collect()}
     want = {(r.run_id, r.page_no) for r in ref.distinct_pages(pages).itertuples() if not ref.parse(r.body)[0]}
     assert got == want and want
+
+
+def test_quarantined_runs(spark, landed):
+    d, pages, runs = landed
+    got = oracle.rows_of_spark(q.quarantined_runs(spark, d))
+    want = []
+    for run_id, v in ref.run_verdicts(pages, runs).items():
+        if v["accepted"]:
+            continue
+        keys = [s["nct_id"] for s in v["studies"]]
+        reason = "invalid page" if v["bad"] else "null key" if None in keys else "repeated key"
+        want.append(("pages", run_id, len(v["studies"]), reason))
+    from studylens.operators import reports_sql
+    flat = oracle.rows_of_duck(oracle.duck(d), reports_sql.REJECTED_BATCHES_SQL)
+    want += [("loads", r[0], r[1], r[4]) for r in flat]
+    oracle.assert_same_rows(got, want)
