@@ -204,3 +204,15 @@ def apply_page_cap(pages: DataFrame, runs: DataFrame) -> DataFrame:
     return (join_small(pages, limits, "run_id", "left", rows=n)
             .where(F.col("last_page").isNull() | (F.col("page_no") <= F.col("last_page")))
             .drop("last_page"))
+
+
+# DuckDB SQL stating the page cap: the max(N, 1) smallest distinct page numbers of
+# a run whose cap is all ASCII digits N; every page of any other run.
+SCAN_PAGE_CAP_SQL = """
+WITH p AS (SELECT DISTINCT run_id, page_no FROM study_pages),
+c AS (SELECT run_id, greatest(TRY_CAST(max_pages AS BIGINT), 1) AS cap FROM ingest_runs
+      WHERE regexp_full_match(max_pages, '[0-9]+')),
+r AS (SELECT p.*, c.cap, row_number() OVER (PARTITION BY p.run_id ORDER BY p.page_no) AS rn
+      FROM p LEFT JOIN c USING (run_id))
+SELECT run_id, page_no FROM r WHERE cap IS NULL OR rn <= cap
+"""
