@@ -391,10 +391,14 @@ def approx_start_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_study_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted types for studies without one; held-out accuracy is logged beside them."""
+    """Predicted types for studies without one; the held-out accuracy is logged and kept in
+    the view ``study_type_model_report`` beside them."""
     res = impute.impute_study_type(_t(spark, data_dir))
     _log.info("study type model: held-out accuracy %.4f vs majority %.4f over %d studies",
               res.holdout_accuracy, res.majority_accuracy, res.holdout_size)
+    spark.createDataFrame([(res.holdout_accuracy, res.majority_accuracy, res.holdout_size)],
+                          "holdout_accuracy double, majority_accuracy double, holdout_size long"
+                          ).createOrReplaceTempView("study_type_model_report")
     return res.predictions
 
 

@@ -41,3 +41,10 @@ def test_predicts_every_untyped_study(spark):
     assert {r.predicted_type for r in preds} <= set(impute.LABELS)
     # with no signal in the features the tuned model falls back to the prior, never below it
     assert res.holdout_accuracy >= res.majority_accuracy - 0.02
+
+
+def test_job_reports_holdout_accuracy(spark):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    q.impute_study_type(spark, d).collect()
+    r = spark.table("study_type_model_report").first()
+    assert 0.0 <= r.holdout_accuracy <= 1.0 and r.holdout_size > 0
