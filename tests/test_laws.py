@@ -5,6 +5,8 @@ import os
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from studylens import queries as q
@@ -20,12 +22,12 @@ def _dir(folder="sf0.01"):
     return os.path.join(os.environ["TEST_DATA_DIR"], folder)
 
 
-def test_fold_equals_one_by_one_application(spark):
+def _fold_matches_sequential(spark, seed):
     """The keyed pick equals applying accepted batches one at a time, in order."""
     # Random batches made up for the test, with blank keys, NULL keys and repeated keys.
-    rnd = random.Random(3)
+    rnd = random.Random(seed)
     rows, keys = [], [f"K{i}" for i in range(12)] + [""]
-    for run in range(1, 16):
+    for run in range(1, rnd.randint(2, 16)):
         at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=rnd.choice([run, run, 20 - run]))
         chosen = rnd.sample(keys, rnd.randint(0, 6))
         if rnd.random() < 0.2 and chosen:
@@ -33,6 +35,8 @@ def test_fold_equals_one_by_one_application(spark):
         for i, k in enumerate(chosen):
             rows.append((run, i, at, None if rnd.random() < 0.05 else k,
                          *[rnd.choice([None, "", "a", "b", " "]) for _ in ATTRIBUTES]))
+    if not rows:
+        return
     df = spark.createDataFrame(rows, STUDY_LOADS)
     table = {}
     by_run = {}
@@ -49,6 +53,16 @@ def test_fold_equals_one_by_one_application(spark):
     oracle.assert_same_rows(oracle.rows_of_spark(upsert.study_table(df)), want)
 
 
+def test_fold_equals_one_by_one_application(spark):
+    _fold_matches_sequential(spark, 3)
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.integers(min_value=0, max_value=10_000))
+def test_fold_equals_one_by_one_application_on_random_histories(spark, seed):
+    _fold_matches_sequential(spark, seed)
+
+
 def test_applying_a_batch_twice_changes_only_load_time(spark):
     loads = tables.study_loads(spark, _dir())
     last_run = loads.agg(F.max("run_id")).first()[0]
