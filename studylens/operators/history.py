@@ -38,6 +38,17 @@ def run_load_summary(loads: DataFrame) -> DataFrame:
           for c in ("n_inserted", "n_updated", "n_unchanged")])
 
 
+def load_change_log(loads: DataFrame) -> DataFrame:
+    """Per accepted run, the keys it inserted or changed: run_id, loaded_at, nct_id, change.
+
+    A reload with all seven attributes equal is not a change.
+    """
+    h = applied_history(loads)
+    change = (F.when(F.col("apply_seq") == 1, F.lit("inserted"))
+              .when(attributes_differ(), F.lit("updated")))
+    return h.select("run_id", "loaded_at", KEY, change.alias("change")).where(F.col("change").isNotNull())
+
+
 def _with_labels(h: DataFrame) -> DataFrame:
     return (h.withColumn("to_status", status_label("overall_status"))
             .withColumn("from_status", F.when(F.col("apply_seq") > 1, status_label("prev_overall_status"))))

@@ -54,6 +54,14 @@ SELECT v.run_id, v.accepted, v.n_rows,
 FROM verdicts v LEFT JOIN per_run p USING (run_id) LEFT JOIN n_per_run n USING (run_id)
 """
 
+LOAD_CHANGE_LOG_SQL = f"""
+{_HISTORY}
+SELECT run_id, loaded_at, nct_id, CASE WHEN seq = 1 THEN 'inserted' ELSE 'updated' END AS change FROM h
+WHERE seq = 1 OR p1 IS DISTINCT FROM condition OR p2 IS DISTINCT FROM brief_title
+   OR p3 IS DISTINCT FROM overall_status OR p4 IS DISTINCT FROM study_type OR p5 IS DISTINCT FROM start_date
+   OR p6 IS DISTINCT FROM location_country OR p7 IS DISTINCT FROM last_update_post_date
+"""
+
 STATUS_TRANSITIONS_SQL = f"""
 {_HISTORY}
 SELECT prev_label AS from_status, label AS to_status, count(*) AS n FROM h

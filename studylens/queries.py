@@ -194,6 +194,11 @@ def run_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.run_load_summary(tables.study_loads(spark, data_dir))
 
 
+def load_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys each accepted flat run inserted or changed."""
+    return history.load_change_log(tables.study_loads(spark, data_dir))
+
+
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.status_transitions(tables.study_loads(spark, data_dir))
 

@@ -214,3 +214,13 @@ def test_default_view_panels_equal_standalone_panels(spark):
             oracle.assert_same_rows(oracle.rows_of_spark(view.panels[name]), oracle.rows_of_spark(build(direct)))
     finally:
         view.release()
+
+
+def test_change_log_agrees_with_run_summary(spark):
+    d = _dir("odd")
+    log = {}
+    for r in q.load_change_log(spark, d).collect():
+        log.setdefault(r.run_id, {"inserted": 0, "updated": 0})[r.change] += 1
+    for r in q.run_load_summary(spark, d).where("accepted").collect():
+        got = log.get(r.run_id, {"inserted": 0, "updated": 0})
+        assert (got["inserted"], got["updated"]) == (r.n_inserted, r.n_updated)
