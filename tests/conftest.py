@@ -2,6 +2,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from studylens.config import RECOMMENDED_CONF
@@ -18,11 +19,11 @@ def spark():
          .config("spark.ui.enabled", "false"))
     for k, v in RECOMMENDED_CONF.items():
         b = b.config(k, v)
+    # Tests set their own shared folder only when the session names none.
+    if "spark.checkpoint.dir" not in dict(SparkConf().getAll()):
+        b = b.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="studylens-tests-"))
     s = b.getOrCreate()
     s.sparkContext.setLogLevel("ERROR")
-    # Tests set their own shared folder only when the session names none.
-    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="studylens-tests-"))
     yield s
 
 
