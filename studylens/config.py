@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
-import os
 import uuid
-import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Sketches per country would otherwise be sorted beyond 128 groups.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "10000",
     # Recording the Python call site of every Column costs milliseconds per
     # expression while plans are built; jobs here build large expressions.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -65,33 +65,3 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder path below the shared folder for one job run (not created yet)."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{shared_dir(spark)}/studylens/{name}-{stamp}-{uuid.uuid4().hex[:8]}"
-
-
-_SHIPPED: set[str] = set()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this package importable in executor Python workers (once per application).
-
-    Only jobs that run Python functions on executors (grouped pandas state) need
-    it.  The package is zipped into the shared folder and added with
-    ``addPyFile``, which is what ``--py-files`` does at submit time.
-    """
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = new_work_dir(spark, "pyfiles")
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local:
-        raise RuntimeError("ship the studylens package with --py-files on this cluster")
-    os.makedirs(local, exist_ok=True)
-    zpath = os.path.join(local, "studylens.zip")
-    with zipfile.ZipFile(zpath, "w") as z:
-        for base, _, files in os.walk(pkg_dir):
-            for f in files:
-                if f.endswith(".py"):
-                    full = os.path.join(base, f)
-                    z.write(full, os.path.join("studylens", os.path.relpath(full, pkg_dir)))
-    spark.sparkContext.addPyFile(zpath)
-    _SHIPPED.add(app)

@@ -8,7 +8,7 @@ without a Python UDF; all functions return Spark ``Column`` expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from .text import col_of, strip_unicode
@@ -29,10 +29,27 @@ PAGE_FIELDS = {"studies": "array<variant>", "nextPageToken": "string", "totalCou
 
 MAX_CONDITION_CHARS = 1000
 
+# A VARIANT can't hold much more than this many bytes of JSON.
+LARGEST_BODY = 120_000_000
+
 
 def parse_body(body: Column | str) -> Column:
-    """Page text to VARIANT; NULL when the text is not valid JSON."""
-    return F.try_parse_json(col_of(body))
+    """Page text to VARIANT; NULL when the text is not one valid JSON value.
+
+    The parser stops after the first value, so the text is read as the only item of
+    a list, where anything behind it is an error.  A body too large to be judged
+    fails the job instead of counting as invalid.
+    """
+    text = col_of(body)
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    too_large = F.raise_error(F.lit("a page body is too large to parse; land smaller pages")).cast("variant")
+    return (F.when(F.size(items) == 1, F.get(items, F.lit(0)))
+            .when(items.isNull() & (F.octet_length(text) > LARGEST_BODY), too_large))
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Take the last value of a repeated key, as JSON readers commonly do, instead of refusing the page."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def page_studies(page: Column | str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.labels import status_label
 from ..schemas import ATTRIBUTES, KEY
-from .joins import join_small
+from .joins import join_small, written_once
 from .upsert import (accepted_rows, applied_history, apply_order, attributes_differ, batch_verdicts,
                      clean_loads, cut_at)
 
@@ -105,14 +105,14 @@ def run_landings(loads: DataFrame) -> DataFrame:
 def late_landings(loads: DataFrame) -> DataFrame:
     """Runs that landed after a later-fetched run: n_overtaken = later runs that landed first.
 
-    This compares runs with runs, one row each (a daily run table holds a few
-    thousand rows after a decade), so the second copy is broadcast after a size
-    check and the row-heavy loads table is only aggregated, never joined.
+    A run is late if any later run has an earlier load time, which a running minimum
+    tells.  Only these few runs are then compared with the others to count them.  All
+    of this reads one row per run; the loads table is only aggregated.
     """
-    runs = run_landings(loads)
+    runs = written_once(run_landings(loads))
+    later = Window.orderBy(F.col("run_id").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    late = runs.withColumn("_first", F.min("loaded_at").over(later)).where("_first < loaded_at").drop("_first")
     other = runs.select(F.col("run_id").alias("o_run_id"), F.col("loaded_at").alias("o_loaded_at"))
-    pairs = join_small(runs, other,
-                       (F.col("o_run_id") > F.col("run_id")) & (F.col("o_loaded_at") < F.col("loaded_at")),
-                       "inner")
+    pairs = join_small(other, late, (F.col("o_run_id") > F.col("run_id")) & (F.col("o_loaded_at") < F.col("loaded_at")))
     return (pairs.groupBy("run_id", "loaded_at", "n_rows")
             .agg(F.count(F.lit(1)).alias("n_overtaken")))

@@ -15,11 +15,11 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import KEY
+from .joins import written_once
 
 LABELS = ["INTERVENTIONAL", "OBSERVATIONAL", "EXPANDED_ACCESS"]
 FEATURE_FIELDS = {"ti": "brief_title", "co": "condition", "lc": "location_country", "st": "overall_status"}
@@ -50,33 +50,42 @@ def field_tokens(column: str, prefix: str):
 REG_GRID = [0.03, 0.3, 3.0]
 
 
-def pipeline(num_features: int = 1 << 14, reg: float = 0.3) -> Pipeline:
+def pipeline(train: DataFrame, reg: float, num_features: int = 1 << 14) -> Pipeline:
+    # The labels are those of all training studies, also where a part of them is fitted.
+    labels = StringIndexer(inputCol="study_type", outputCol="label", stringOrderType="frequencyDesc").fit(train)
     return Pipeline(stages=[
-        StringIndexer(inputCol="study_type", outputCol="label", stringOrderType="frequencyDesc"),
+        labels,
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=10,
                            family="multinomial"),
     ])
 
 
-def tuned(reg_grid: list[float] = REG_GRID, seed: int = 7) -> TrainValidationSplit:
-    """The pipeline with its regularisation chosen by validation accuracy."""
-    pipe = pipeline()
-    lr = pipe.getStages()[-1]
-    grid = ParamGridBuilder().addGrid(lr.regParam, reg_grid).build()
-    return TrainValidationSplit(estimator=pipe, estimatorParamMaps=grid, trainRatio=0.8, seed=seed,
-                                parallelism=len(reg_grid),
-                                evaluator=MulticlassClassificationEvaluator(metricName="accuracy"))
+def regularisation(train: DataFrame, grid: list[float] = REG_GRID) -> float:
+    """The strongest regularisation that does about as well as the best on a fifth of the rows.
+
+    About as well means within one standard error, so that a weak model is chosen only
+    where the features really tell something.
+    """
+    checked = F.pmod(F.xxhash64(KEY, F.lit("validation")), F.lit(5)) == 0
+    evaluator, n = MulticlassClassificationEvaluator(metricName="accuracy"), train.where(checked).count()
+    if not n:
+        return max(grid)
+    scores = {reg: evaluator.evaluate(pipeline(train, reg).fit(train.where(~checked)).transform(train.where(checked)))
+              for reg in grid}
+    best = max(scores.values())
+    return max(reg for reg, score in scores.items() if score >= best - (best * (1 - best) / n) ** 0.5)
 
 
 def impute_study_type(t: DataFrame, holdout_digit: str = "0") -> ImputeResult:
     """Train on labelled studies except those whose key ends in ``holdout_digit``,
     report accuracy on those, and predict every study whose type is NULL."""
-    data = feature_tokens(t)
+    # Written once: every fit and score reads these rows, not the landing history.
+    data = written_once(feature_tokens(t))
     labelled = data.where(F.col("study_type").isin(LABELS))
     held = F.col(KEY).endswith(holdout_digit)
     train, test = labelled.where(~held), labelled.where(held)
-    model = tuned().fit(train).bestModel
+    model = pipeline(train, regularisation(train)).fit(train)
     names = model.stages[0].labels
     to_name = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=names)
 

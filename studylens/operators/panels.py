@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_start, parse_full_date
@@ -38,15 +38,16 @@ def month_status(filtered: DataFrame) -> DataFrame:
     return month_status_counts(filtered)
 
 
-def month_status_pivot(filtered: DataFrame, statuses: list[str] = PIVOT_STATUSES) -> DataFrame:
-    """Month by status grid, one integer column per listed status, 0 for gaps.
+def month_status_pivot(filtered: DataFrame, statuses: list[str] | None = None) -> DataFrame:
+    """Month by status grid, one integer column per status, 0 for gaps.
 
-    The status values are given up front, so Spark needs no extra job to discover
-    them, and the pivot is a single aggregation.
+    Without ``statuses`` the columns are all labels of the filtered studies, by name.
     """
+    if statuses is None:
+        statuses = sorted(r[0] for r in status(filtered).select("overall_status").collect())
     counts = month_status_counts(filtered.where(status_label("overall_status").isin(statuses)))
     grid = counts.groupBy("month").pivot("overall_status", statuses).agg(F.first("trials_started"))
-    return grid.select("month", *[F.coalesce(F.col(s), F.lit(0)).cast("int").alias(s) for s in statuses])
+    return grid.select("month", *[F.coalesce(F.col("`" + s.replace("`", "``") + "`"), F.lit(0)).cast("int").alias(s) for s in statuses])
 
 
 def top_by_count(counts: DataFrame, label: str, k: int) -> DataFrame:
@@ -70,6 +71,13 @@ def recent_listing(filtered: DataFrame, k: int = LISTING_ROWS) -> DataFrame:
                     type_label("study_type").alias("study_type"), "start_date", "location_country"))
 
 
+def listing_ranks(filtered: DataFrame, k: int = LISTING_ROWS) -> DataFrame:
+    """(nct_id, place) of the listing, the first row in place 1."""
+    order = [recency_key().desc_nulls_last(), F.col(KEY).asc()]
+    listed = filtered.orderBy(*order).limit(k)
+    return listed.select(KEY, F.row_number().over(Window.orderBy(*order)).alias("place"))
+
+
 def last_months(monthly_rows: DataFrame, k: int = LAST_MONTHS) -> DataFrame:
     """The latest ``k`` rows of the monthly panel, oldest first (rows, not calendar months)."""
     return monthly_rows.orderBy(F.col("month").desc()).limit(k).orderBy("month")

@@ -1,6 +1,6 @@
 """The explorer's view: every panel for one selection, from one filtered pass.
 
-The filter runs once and its result is cached; the panels then read the cache.
+The filter runs once and its result is written; the panels then read that.
 Facets read the whole table and ignore the selection.  The default selection is
 every status and study type offered by the facets, which are joined as small
 lists (their size is checked before they are broadcast).
@@ -10,25 +10,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..functions.labels import status_label, type_label
 from ..operators import panels
 from ..operators.filters import FilterSpec
-from ..operators.joins import join_small
+from ..operators.joins import join_small, written_once
+from ..operators.quality import union_all
 
 
 @dataclass
 class ExplorerView:
     filtered: DataFrame
     panels: dict[str, DataFrame] = field(default_factory=dict)
-    table: DataFrame | None = None
-
-    def release(self) -> None:
-        self.filtered.unpersist()
-        if self.table is not None:
-            self.table.unpersist()
 
 
 def panel_set(filtered: DataFrame) -> dict[str, DataFrame]:
@@ -44,6 +39,25 @@ def panel_set(filtered: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def panel_rows(view: ExplorerView) -> DataFrame:
+    """Every panel in one table: panel, month, label and n, with NULL where a panel has no month or label."""
+    def rows(name: str, df: DataFrame, n: str, month: bool = False, label: str | None = None) -> DataFrame:
+        return df.select(F.lit(name).alias("panel"), (F.col("month") if month else F.lit(None).cast("date")).alias("month"),
+                         (F.col(label) if label else F.lit(None).cast("string")).alias("label"), F.col(n).cast("int").alias("n"))
+
+    p = view.panels
+    grid = p["pivot"]
+    # A selection without studies has no statuses, so its grid has no columns to turn into rows.
+    cells = grid.unpivot("month", grid.columns[1:], "label", "n") if len(grid.columns) > 1 else p["month_status"].select(
+        "month", F.col("overall_status").alias("label"), F.col("trials_started").alias("n"))
+    parts = [rows("monthly", p["monthly"], "trials_started", True), rows("last_months", p["last_months"], "trials_started", True),
+             rows("status", p["status"], "n", label="overall_status"),
+             rows("month_status", p["month_status"], "trials_started", True, "overall_status"),
+             rows("pivot", cells, "n", True, "label"), rows("countries", p["top_countries"], "n", label="country"),
+             rows("listing", panels.listing_ranks(view.filtered), "place", label="nct_id")]
+    return union_all(parts)
+
+
 def facets(t: DataFrame) -> dict[str, DataFrame]:
     return {"statuses": panels.facet_statuses(t), "study_types": panels.facet_study_types(t),
             "countries": panels.facet_countries(t)}
@@ -51,7 +65,7 @@ def facets(t: DataFrame) -> dict[str, DataFrame]:
 
 def explore(t: DataFrame, spec: FilterSpec) -> ExplorerView:
     """Apply an explicit selection once and derive every panel from it."""
-    filtered = spec.apply(t).persist(StorageLevel.MEMORY_AND_DISK)
+    filtered = written_once(spec.apply(t))
     return ExplorerView(filtered, panel_set(filtered))
 
 
@@ -60,13 +74,13 @@ def default_view(t: DataFrame, spec: FilterSpec) -> ExplorerView:
 
     A NULL status shows as 'unknown', so it passes only when some study has the
     real status 'unknown'.  The table is read by the facets and by the filter,
-    so it is cached once (one row per study, far smaller than the landed rows).
+    so it is written once (one row per study, far smaller than the landed rows).
     """
-    t = t.persist(StorageLevel.MEMORY_AND_DISK)
+    t = written_once(t)
     f = facets(t)
     windowed = spec.apply(t).withColumn("_label", status_label("overall_status")).withColumn(
         "_type", type_label("study_type"))
     by_status = join_small(windowed, f["statuses"].withColumnRenamed("s", "_label"), "_label", "left_semi")
     by_type = join_small(by_status, f["study_types"].withColumnRenamed("t", "_type"), "_type", "left_semi")
-    filtered = by_type.drop("_label", "_type").persist(StorageLevel.MEMORY_AND_DISK)
-    return ExplorerView(filtered, panel_set(filtered), t)
+    filtered = written_once(by_type.drop("_label", "_type"))
+    return ExplorerView(filtered, panel_set(filtered))

@@ -17,13 +17,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import documents as doc
 from ..operators import upsert
-from ..operators.joins import join_small
+from ..operators.joins import join_small, written_once
 from ..schemas import KEY, LOADED_AT, STUDY_COLUMNS
 from ..sources import pages as pg
 from ..sources.warehouse import publish_snapshot
@@ -48,10 +47,15 @@ def landed_rows(pages: DataFrame, runs: DataFrame) -> DataFrame:
     eight flat study columns.  Both the page checks and the study batch read
     this, so every body is parsed a single time.
     """
-    parsed = pg.parsed_pages(pg.apply_page_cap(pages, runs))
-    docs = parsed.select("run_id", "page_no", "valid",
-                         F.posexplode_outer(doc.page_studies("page")).alias("position", "study"))
-    return pg.flatten_documents(docs, extra=["valid"])
+    return parsed_rows(pg.apply_page_cap(pages, runs)).drop("landed_at")
+
+
+def parsed_rows(pages: DataFrame) -> DataFrame:
+    """The same for all given pages, with landed_at."""
+    docs = pg.parsed_pages(pages).select(
+        "run_id", "page_no", "landed_at", "valid",
+        F.posexplode_outer(doc.page_studies("page")).alias("position", "study"))
+    return pg.flatten_documents(docs, extra=["landed_at", "valid"])
 
 
 def run_batches(pages: DataFrame, runs: DataFrame, landed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -59,7 +63,7 @@ def run_batches(pages: DataFrame, runs: DataFrame, landed: DataFrame | None = No
 
     Verdict columns: run_id, run_landed_at, n_pages_kept, n_bad_pages, n_rows,
     n_null_key, n_dup_keys, accepted, reason.  ``landed`` is
-    :func:`landed_rows` when the caller has already built (and cached) it.
+    :func:`landed_rows` when the caller has already built it.
     """
     landed = landed_rows(pages, runs) if landed is None else landed
     page_status = (landed.select("run_id", "page_no", "valid").distinct()
@@ -101,9 +105,9 @@ def ingest_pages(table: DataFrame, pages: DataFrame, runs: DataFrame, root: str)
     """Cap, flatten, validate and apply every landed JSON run; publish table, snapshot and quarantine."""
     # The parsed batch feeds the page checks, the key checks and the apply step;
     # keep it rather than parsing every page body again.
-    landed = landed_rows(pages, runs).persist(StorageLevel.MEMORY_AND_DISK)
+    landed = written_once(landed_rows(pages, runs))
     studies, verdicts = run_batches(pages, runs, landed)
-    verdicts = verdicts.persist(StorageLevel.MEMORY_AND_DISK)
+    verdicts = written_once(verdicts)
     n_runs = verdicts.count()
     quarantine = publish_snapshot(verdicts.where(~F.col("accepted")), root, "quarantined_runs", partitions=1)
     new_table = apply_runs(table, studies, verdicts, n_runs)
@@ -111,8 +115,6 @@ def ingest_pages(table: DataFrame, pages: DataFrame, runs: DataFrame, root: str)
     # The table is keyed, so its deduplicated snapshot is the same committed
     # folder; both names switch to it together, after the write succeeded.
     written.createOrReplaceTempView("study_snapshot")
-    verdicts.unpersist()
-    landed.unpersist()
     return IngestResult(written, written, quarantine)
 
 

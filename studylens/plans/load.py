@@ -8,11 +8,11 @@ current, so a failed night leaves the previous state in place.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import upsert
+from ..operators.joins import written_once
 from ..schemas import LOADED_AT, STUDY_COLUMNS
 from ..sources.warehouse import publish_snapshot
 
@@ -29,16 +29,14 @@ def rejection_reason():
 def fold_flat_batches(loads: DataFrame, root: str) -> DataFrame:
     """Fold every flat batch into the keyed table T and publish it; return T as written."""
     rows = upsert.clean_loads(loads)
-    verdicts = upsert.batch_verdicts(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    verdicts = written_once(upsert.batch_verdicts(rows))
     rejected = verdicts.where(~F.col("accepted")).select(
         "run_id", "n_rows", "n_null_key", "n_dup_keys", rejection_reason().alias("reason"))
     publish_snapshot(rejected, root, REJECTED_NAME, partitions=1)
     applied = upsert.accepted_rows(rows, verdicts)
     t = upsert.latest_per_key(applied, upsert.apply_order()).select(
         *STUDY_COLUMNS, F.col("loaded_at").alias(LOADED_AT))
-    snap = publish_snapshot(t, root, STUDY_TABLE_NAME)
-    verdicts.unpersist()
-    return snap
+    return publish_snapshot(t, root, STUDY_TABLE_NAME)
 
 
 def latest_rows(loads: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def build_models(t: DataFrame, root: str, staging_ns: str = STAGING_NAMESPACE,
     names = {}
     for model, df in model_tables(snap).items():
         ns = staging_ns if model == "staging_model" else marts_ns
-        publish_table(df, ns, model)
+        publish_table(df, ns, model, root)
         names[model] = f"{ns}.{model}"
     return names
 

@@ -20,7 +20,7 @@ from .config import new_work_dir
 from .operators import (approx, conditions, countries, filters, history, impute, marts, panels,
                         quality, saved_views, upsert)
 from .plans import explorer, ingest, load, models
-from .schemas import STUDY_TABLE
+from .schemas import LOADED_AT, STUDY_COLUMNS
 from .sources import pages as pg
 from .sources import csv_files, jdbc, tables, warehouse
 
@@ -125,7 +125,9 @@ def explore_month_status(spark: SparkSession, data_dir: str, spec: filters.Filte
 
 def explore_month_status_pivot(spark: SparkSession, data_dir: str,
                                spec: filters.FilterSpec | None = None) -> DataFrame:
-    spec = spec or _report_filter(statuses=tuple(panels.PIVOT_STATUSES))
+    """Without a selection, the grid of the standard statuses; with one, of all statuses found."""
+    if spec is None:
+        return panels.month_status_pivot(_windowed(spark, data_dir), panels.PIVOT_STATUSES)
     return panels.month_status_pivot(spec.apply(_t(spark, data_dir)))
 
 
@@ -264,11 +266,9 @@ def country_collaboration_components(spark: SparkSession, data_dir: str) -> Data
 # --- landed JSON pages ------------------------------------------------------------
 
 def scan_study_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per landed study document; the pages that are not valid JSON are listed
-    in the view ``bad_pages`` from the same parse."""
-    studies, bad = pg.scan_with_bad_pages(tables.study_pages(spark, data_dir))
-    bad.createOrReplaceTempView("bad_pages")
-    return studies
+    """One row per landed study document; the view ``bad_pages`` lists the pages that are not valid JSON."""
+    bad_pages(spark, data_dir).createOrReplaceTempView("bad_pages")
+    return pg.scan_study_pages(tables.study_pages(spark, data_dir))
 
 
 def bad_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,11 +319,17 @@ def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- explorer view, models and sinks ------------------------------------------------
 
 def explore_default_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every panel for the default selection from one cached pass; returns the status panel."""
+    """The status panel of the default selection; :func:`explore_view_panels` has all panels."""
     view = explorer.default_view(_t(spark, data_dir), _report_filter())
     return view.panels["status"]
 
 
+def explore_view_panels(spark: SparkSession, data_dir: str, spec: filters.FilterSpec | None = None) -> DataFrame:
+    """Every panel of the explorer for one selection in one table; without one, the default selection."""
+    t = _t(spark, data_dir)
+    return explorer.panel_rows(explorer.default_view(t, _report_filter()) if spec is None else explorer.explore(t, spec))
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.not_null_report(_t(spark, data_dir))
 
@@ -343,9 +349,9 @@ def test_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
-def export_listing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the recent-studies listing as one CSV file with a header and read it back."""
-    listing = panels.recent_listing(_windowed(spark, data_dir))
+def export_listing_csv(spark: SparkSession, data_dir: str, spec: filters.FilterSpec | None = None) -> DataFrame:
+    """Write the recent-studies listing of a selection as one CSV file with a header and read it back."""
+    listing = panels.recent_listing(_windowed(spark, data_dir, spec))
     path = new_work_dir(spark, "export") + "/listing.csv"
     if not csv_files.export_single_file(listing, path):
         return spark.createDataFrame([], listing.schema)
@@ -376,7 +382,9 @@ def ensure_table(spark: SparkSession, data_dir: str, name: str = "studylens_stud
                  snapshot: str = "studylens_study_snapshot") -> DataFrame:
     """Create the study table and its snapshot table when absent; list the table's columns."""
     root = new_work_dir(spark, "tables")
-    warehouse.ensure_table(spark, name, STUDY_TABLE, f"{root}/{name}")
+    landed = tables.study_loads(spark, data_dir)
+    layout = landed.select(*STUDY_COLUMNS, F.col("loaded_at").alias(LOADED_AT)).schema
+    warehouse.ensure_table(spark, name, layout, f"{root}/{name}")
     warehouse.ensure_clone(spark, snapshot, name, f"{root}/{snapshot}")
     return warehouse.table_columns(spark, name)
 

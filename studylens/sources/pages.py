@@ -13,13 +13,12 @@ where a row is a few short strings, so the large bodies are never shuffled.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import documents as doc
 from ..functions.text import blank_to_null
-from ..operators.joins import join_small
+from ..operators.joins import join_small, written_once
 from ..schemas import STUDY_COLUMNS
 
 PAGE_KEY = ["run_id", "page_no"]
@@ -28,6 +27,7 @@ STUDY_KEY = ["run_id", "page_no", "position"]
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """Pages with ``page`` (VARIANT, NULL for a body that is not valid JSON) and ``valid``."""
+    doc.allow_repeated_keys(pages.sparkSession)
     return (pages.select("run_id", "page_no", "landed_at", doc.parse_body("body").alias("page"))
             .withColumn("valid", F.col("page").isNotNull()))
 
@@ -49,24 +49,8 @@ def study_documents(pages: DataFrame) -> DataFrame:
 
 def scan_study_pages(pages: DataFrame) -> DataFrame:
     """(run_id, page_no, position, nct_id) per study document, landed copies counted once."""
-    return scan_with_bad_pages(pages)[0]
-
-
-def scan_with_bad_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The study scan and the list of pages that are not valid JSON, from one parse.
-
-    Each page yields its studies, or a single row when it has none, with its
-    validity; the cached result feeds both outputs.
-    """
-    p = parsed_pages(pages)
-    rows = (p.select("run_id", "page_no", "landed_at", "valid",
-                     F.posexplode_outer(doc.page_studies("page")).alias("position", "study"))
-            .select("run_id", "page_no", "landed_at", "valid", "position",
-                    doc.string_only(doc.at("study", doc.NCT_ID)).alias("nct_id"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
-    studies = dedup_copies(rows.where(F.col("position").isNotNull()).select(*STUDY_KEY, "nct_id"))
-    bad = rows.where(~F.col("valid")).select("run_id", "page_no", "landed_at").distinct()
-    return studies, bad
+    found = study_documents(pages).select(*STUDY_KEY, doc.string_only(doc.at("study", doc.NCT_ID)).alias("nct_id"))
+    return dedup_copies(found)
 
 
 def flat_fields(study: str = "study") -> list[Column]:
@@ -155,7 +139,7 @@ def page_caps(runs: DataFrame) -> DataFrame:
 
 def checked_caps(runs: DataFrame) -> tuple[DataFrame, int, int | None]:
     """The page caps, materialised once, with their row count and the largest cap."""
-    caps = page_caps(runs).persist(StorageLevel.MEMORY_AND_DISK)
+    caps = written_once(page_caps(runs))
     stats = caps.agg(F.count(F.lit(1)), F.max("cap")).first()
     return caps, stats[0], stats[1]
 

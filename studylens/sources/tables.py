@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import TABLES
@@ -18,6 +19,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_if_there(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A Parquet folder, or an empty table if nothing was written there yet; other read errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def study_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "study_loads")
 

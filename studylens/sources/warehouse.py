@@ -44,10 +44,17 @@ def ensure_namespace(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
 
 
-def publish_table(df: DataFrame, namespace: str, name: str) -> DataFrame:
-    """Rebuild a named table whole (``namespace.name``) and return it as read back."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(f"{namespace}.{name}")
-    return df.sparkSession.table(f"{namespace}.{name}")
+def publish_table(df: DataFrame, namespace: str, name: str, root: str) -> DataFrame:
+    """Rebuild a named model (``namespace.name``) whole and return it as read back.
+
+    The rows go to a new folder, and the name is pointed there in one step, so
+    readers find the old rows or the new ones at any time.
+    """
+    path = snapshot_path(root, name)
+    df.write.parquet(path)
+    spark = df.sparkSession
+    spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT * FROM parquet.`{path}`")
+    return spark.table(f"{namespace}.{name}")
 
 
 def _ddl(schema: T.StructType) -> str:

@@ -1,111 +1,28 @@
-"""Streaming form of the daily ingest: fold each newly landed run into the table.
+"""Streaming form of the daily ingest: fold landed runs into the table as pages arrive.
 
-Landed page files are read as a stream (declared schema) and every micro-batch
-goes through the same validation, cap and keyed pick as the batch job
-(:mod:`studylens.plans.ingest`).  Runs inside one micro-batch still apply one by
-one in landing order, because the pick orders them by their earliest landed
-page.
+Pages may arrive in any order, and a run's pages may be spread over many
+micro-batches.  So a micro-batch judges no run: it parses its pages and adds their
+rows to a store.  The table is then derived from the initial table and all stored
+rows with the rules of the batch job (:mod:`studylens.plans.ingest`), which cap,
+check and apply each run as a whole.
 
-State is the table itself.  Every micro-batch writes a new table version to its
-own folder and then appends one commit record (epoch, folder); the next
-micro-batch starts from the newest committed version.  A micro-batch replayed
-after a failure writes a fresh folder and a later commit record for the same
-epoch, so replays change nothing.  Each version also stores the ids of the runs
-applied so far, and a run already applied is skipped, so no run is applied
-twice even if it is landed again.  Load times come from the landing, not from
-the clock.
+A micro-batch writes its own rows only.  One that is replayed after a failure, a page
+that lands twice and a new checkpoint over an old store add copies of rows, which
+count once.  Load times come from the landing, not from the clock.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.joins import written_once
 from ..plans import ingest
-from ..schemas import STUDY_PAGES, STUDY_TABLE
-
-COMMITS = T.StructType([
-    T.StructField("epoch", T.LongType()),
-    T.StructField("version", T.StringType()),
-    T.StructField("committed_at", T.TimestampType()),
-])
-APPLIED = T.StructType([T.StructField("run_id", T.LongType())])
-
-
-class VersionedTable:
-    """A keyed table kept as committed versions below ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    @property
-    def commits_path(self) -> str:
-        return f"{self.root}/commits"
-
-    def commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(COMMITS).parquet(self.commits_path)
-        except Exception:
-            return self.spark.createDataFrame([], COMMITS)
-
-    def latest_version(self, before_epoch: int | None = None) -> str | None:
-        """Folder of the newest committed version (optionally of an epoch before ``before_epoch``)."""
-        c = self.commits()
-        if before_epoch is not None:
-            c = c.where(F.col("epoch") < before_epoch)
-        w = Window.orderBy(F.col("epoch").desc(), F.col("committed_at").desc())
-        row = c.withColumn("_r", F.row_number().over(w)).where("_r = 1").select("version").first()
-        return row[0] if row else None
-
-    def table(self, version: str) -> DataFrame:
-        return self.spark.read.schema(STUDY_TABLE).parquet(f"{version}/table")
-
-    def applied_runs(self, version: str) -> DataFrame:
-        return self.spark.read.schema(APPLIED).parquet(f"{version}/applied_runs")
+from ..schemas import STUDY_COLUMNS, STUDY_PAGES
+from ..sources import pages as pg
+from ..sources.tables import read_if_there
 
-    def commit(self, epoch: int, table: DataFrame, applied: DataFrame, quarantine: DataFrame) -> str:
-        version = f"{self.root}/versions/epoch-{epoch:010d}-{uuid.uuid4().hex[:8]}"
-        table.write.parquet(f"{version}/table")
-        applied.write.parquet(f"{version}/applied_runs")
-        quarantine.write.parquet(f"{version}/quarantine")
-        now = _dt.datetime.now(_dt.timezone.utc)
-        (self.spark.createDataFrame([(epoch, version, now)], COMMITS).coalesce(1)
-         .write.mode("append").parquet(self.commits_path))
-        return version
-
-
-class IncrementalIngest:
-    """``foreachBatch`` handler applying whole landed runs to a versioned table."""
-
-    def __init__(self, store: VersionedTable, runs: DataFrame, initial_table: DataFrame):
-        self.store = store
-        self.runs = runs
-        self.initial_table = initial_table
-
-    def _start(self, epoch: int) -> tuple[DataFrame, DataFrame]:
-        spark = self.store.spark
-        version = self.store.latest_version(before_epoch=epoch)
-        if version is None:
-            return self.initial_table, spark.createDataFrame([], APPLIED)
-        return self.store.table(version), self.store.applied_runs(version)
-
-    def __call__(self, batch: DataFrame, epoch: int) -> None:
-        table, applied = self._start(epoch)
-        fresh = batch.join(applied, "run_id", "left_anti")
-        landed = ingest.landed_rows(fresh, self.runs).persist()
-        studies, verdicts = ingest.run_batches(fresh, self.runs, landed)
-        verdicts = verdicts.persist()
-        new_table = ingest.apply_runs(table, studies, verdicts)
-        new_applied = applied.unionByName(verdicts.where("accepted").select("run_id")).distinct()
-        quarantine = verdicts.where(~F.col("accepted"))
-        self.store.commit(epoch, new_table, new_applied, quarantine)
-        verdicts.unpersist()
-        landed.unpersist()
+STORED = ("run_id bigint, page_no bigint, position int, landed_at timestamp, valid boolean, "
+          + ", ".join(f"{c} string" for c in STUDY_COLUMNS))
 
 
 def page_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -116,18 +33,31 @@ def page_stream(spark: SparkSession, landing: str, files_per_trigger: int | None
     return r.parquet(landing)
 
 
+def current_state(spark: SparkSession, store: str, runs: DataFrame, initial_table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The table after all runs stored so far, and the refused runs with their reason."""
+    stored = read_if_there(spark, store, STORED)
+    landed = pg.apply_page_cap(stored, runs).drop("landed_at")
+    studies, verdicts = ingest.run_batches(stored, runs, landed)
+    verdicts = written_once(verdicts)
+    return ingest.apply_runs(initial_table, studies, verdicts, verdicts.count()), verdicts.where("NOT accepted")
+
+
 def run_incremental_ingest(spark: SparkSession, landing: str, state_root: str, checkpoint: str,
                            runs: DataFrame, initial_table: DataFrame,
                            files_per_trigger: int | None = None) -> DataFrame:
-    """Process every landed run not yet processed, then stop; return the current table.
+    """Store every landed page not yet read, then stop; return the current table.
 
     Safe to call again at any time: with nothing new it changes nothing.
     """
-    store = VersionedTable(spark, state_root)
-    handler = IncrementalIngest(store, runs, initial_table)
+    store = f"{state_root.rstrip('/')}/pages"
+
+    def add(batch: DataFrame, _: int) -> None:
+        ingest.parsed_rows(batch).write.mode("append").parquet(store)
+
     q = (page_stream(spark, landing, files_per_trigger).writeStream
-         .foreachBatch(handler).option("checkpointLocation", checkpoint)
+         .foreachBatch(add).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    version = store.latest_version()
-    return initial_table if version is None else store.table(version)
+    table, refused = current_state(spark, store, runs, initial_table)
+    refused.createOrReplaceTempView("refused_runs")
+    return table

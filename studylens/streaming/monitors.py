@@ -10,17 +10,14 @@ epoch, which the read-back ignores, so a restart never counts a row twice.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..config import ship_library
+from ..functions import documents as doc
 from ..functions.dates import parse_full_date
 from ..functions.labels import status_label
 from ..schemas import STUDY_LOADS, STUDY_PAGES
+from ..sources.tables import read_if_there
 
 
 def file_stream(spark: SparkSession, landing: str, schema, files_per_trigger: int | None = None) -> DataFrame:
@@ -46,10 +43,7 @@ def run_to_end(stream: DataFrame, mode: str, handler, checkpoint: str) -> None:
 
 def newest_updates(spark: SparkSession, path: str, schema, keys: list[str]) -> DataFrame:
     """Current value of every key: its row from the newest epoch in the update log."""
-    try:
-        log = spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    log = read_if_there(spark, path, f"{schema}, _epoch bigint")
     w = Window.partitionBy(*keys).orderBy(F.col("_epoch").desc())
     return log.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "_epoch")
 
@@ -92,11 +86,8 @@ def run_quality_monitor(spark: SparkSession, landing: str, root: str,
     run_to_end(key_totals(rows()), "update", record_repeated, f"{root}/cp_key_totals")
     totals = newest_updates(spark, f"{root}/run_totals", "run_id bigint, n_rows bigint, n_null_key bigint, "
                             "n_blank_status bigint, n_bad_start bigint", ["run_id"])
-    try:
-        dups = (spark.read.parquet(f"{root}/dup_keys").select("run_id", "nct_id").distinct()
-                .groupBy("run_id").agg(F.count(F.lit(1)).alias("n_dup_keys")))
-    except Exception:
-        dups = spark.createDataFrame([], "run_id bigint, n_dup_keys bigint")
+    dups = (read_if_there(spark, f"{root}/dup_keys", "run_id bigint, nct_id string").distinct()
+            .groupBy("run_id").agg(F.count(F.lit(1)).alias("n_dup_keys")))
     return (totals.join(dups, "run_id", "left")
             .select("run_id", "n_rows", "n_null_key",
                     F.coalesce("n_dup_keys", F.lit(0)).cast("bigint").alias("n_dup_keys"),
@@ -105,58 +96,26 @@ def run_quality_monitor(spark: SparkSession, landing: str, root: str,
 
 # --- status distribution by newest row per study ----------------------------------------
 
-STATE_SCHEMA = "loaded_at timestamp, run_id bigint, row_no int, label string"
-DELTA_SCHEMA = "overall_status string, delta long"
-
-
-def _newest_label(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep each study's newest row; emit -1 for its old label and +1 for its new one."""
-    best = None
-    for pdf in frames:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(["loaded_at", "run_id", "row_no"], ascending=False).iloc[0]
-        cand = (top["loaded_at"], int(top["run_id"]), int(top["row_no"]), top["label"])
-        if best is None or cand[:3] > best[:3]:
-            best = cand
-    old = state.get if state.exists else None
-    if best is None or (old is not None and tuple(old[:3]) >= best[:3]):
-        return
-    state.update(best)
-    out = [(best[3], 1)]
-    if old is not None:
-        out.append((old[3], -1))
-    yield pd.DataFrame(out, columns=["overall_status", "delta"])
+NEWEST = "nct_id string, newest struct<loaded_at: timestamp, run_id: bigint, row_no: int, label: string>"
 
 
 def status_distribution_monitor(spark: SparkSession, landing: str, root: str,
                                 files_per_trigger: int | None = None) -> DataFrame:
     """Studies per status label, each study counted once under its newest landed row.
 
-    Per-study state (its newest row's order and label) is kept by key in the
-    state store; each micro-batch emits label deltas only for studies whose
-    newest row changed, and the label totals are the sums of those deltas.
+    The newest row of each study is a running maximum in the state store.  Each
+    micro-batch logs the studies it saw; a study's greatest logged row is its newest,
+    so rows logged twice change nothing.
     """
-    ship_library(spark)
     rows = (file_stream(spark, landing, STUDY_LOADS, files_per_trigger)
             .where(F.col("nct_id").isNotNull())
-            .select("nct_id", "loaded_at", "run_id", "row_no",
-                    status_label("overall_status").alias("label")))
-    deltas = rows.groupBy("nct_id").applyInPandasWithState(
-        _newest_label, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        (batch.groupBy("overall_status").agg(F.sum("delta").alias("delta"))
-         .withColumn("_epoch", F.lit(epoch).cast("bigint"))
-         .write.mode("append").parquet(f"{root}/label_deltas"))
-
-    run_to_end(deltas, "append", handle, f"{root}/cp_labels")
-    try:
-        log = spark.read.parquet(f"{root}/label_deltas").dropDuplicates(["overall_status", "_epoch"])
-    except Exception:
-        return spark.createDataFrame([], "overall_status string, n bigint")
-    return (log.groupBy("overall_status").agg(F.sum("delta").cast("bigint").alias("n"))
-            .where(F.col("n") > 0))
+            .select("nct_id", F.struct("loaded_at", "run_id", "row_no",
+                                       status_label("overall_status").alias("label")).alias("newest")))
+    run_to_end(rows.groupBy("nct_id").agg(F.max("newest").alias("newest")), "update",
+               log_updates(f"{root}/newest_rows"), f"{root}/cp_newest_rows")
+    log = read_if_there(spark, f"{root}/newest_rows", NEWEST)
+    return (log.groupBy("nct_id").agg(F.max("newest").alias("newest"))
+            .groupBy(F.col("newest.label").alias("overall_status")).agg(F.count(F.lit(1)).alias("n")))
 
 
 # --- JSON page landings ---------------------------------------------------------------------
@@ -168,8 +127,9 @@ def page_landing_monitor(spark: SparkSession, landing: str, root: str,
     Duplicate landings of a page are dropped by key in the state store, across
     micro-batches; the per-run aggregation then counts each page once.
     """
+    doc.allow_repeated_keys(spark)
     pages = (file_stream(spark, landing, STUDY_PAGES, files_per_trigger)
-             .select("run_id", "page_no", "landed_at", F.try_parse_json("body").isNull().alias("bad"))
+             .select("run_id", "page_no", "landed_at", doc.parse_body("body").isNull().alias("bad"))
              .dropDuplicates(["run_id", "page_no"]))
     per_run = pages.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_pages"), F.count_if("bad").alias("n_bad"),

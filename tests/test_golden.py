@@ -72,7 +72,8 @@ def test_panels_under_window(seven):
     assert listing_ids(panels.recent_listing(f)) == ["G3", "G5", "G2", "G1"]
     assert rows(panels.monthly(f).orderBy("month")) == [(D(2023, 1, 1), 2), (D(2023, 2, 1), 1), (D(2023, 3, 1), 1)]
     assert sorted(rows(panels.status(f))) == [("completed", 1), ("recruiting", 2), ("unknown", 1)]
-    grid = panels.month_status_pivot(f, ["completed", "recruiting", "unknown"]).orderBy("month")
+    grid = panels.month_status_pivot(f).orderBy("month")
+    assert grid.columns == ["month", "completed", "recruiting", "unknown"]
     assert rows(grid) == [(D(2023, 1, 1), 1, 1, 0), (D(2023, 2, 1), 0, 0, 1), (D(2023, 3, 1), 0, 1, 0)]
 
 

@@ -202,18 +202,28 @@ def test_default_view_panels_equal_standalone_panels(spark):
     t = q.study_table(spark, d)
     spec = q._report_filter()
     view = explorer.default_view(t, spec)
-    try:
-        facet_s = {r.s for r in panels.facet_statuses(t).collect()}
-        facet_t = {r.t for r in panels.facet_study_types(t).collect()}
-        from studylens.functions.labels import status_label, type_label
-        direct = (spec.apply(t).where(status_label("overall_status").isin(list(facet_s)))
-                  .where(type_label("study_type").isin(list(facet_t))))
-        for name, build in (("monthly", panels.monthly), ("status", panels.status),
-                            ("month_status", panels.month_status), ("pivot", panels.month_status_pivot),
-                            ("top_countries", panels.top_countries), ("listing", panels.recent_listing)):
-            oracle.assert_same_rows(oracle.rows_of_spark(view.panels[name]), oracle.rows_of_spark(build(direct)))
-    finally:
-        view.release()
+    facet_s = {r.s for r in panels.facet_statuses(t).collect()}
+    facet_t = {r.t for r in panels.facet_study_types(t).collect()}
+    from studylens.functions.labels import status_label, type_label
+    direct = (spec.apply(t).where(status_label("overall_status").isin(list(facet_s)))
+              .where(type_label("study_type").isin(list(facet_t))))
+    for name, build in (("monthly", panels.monthly), ("status", panels.status),
+                        ("month_status", panels.month_status), ("pivot", panels.month_status_pivot),
+                        ("top_countries", panels.top_countries), ("listing", panels.recent_listing)):
+        oracle.assert_same_rows(oracle.rows_of_spark(view.panels[name]), oracle.rows_of_spark(build(direct)))
+
+
+def test_panels_of_a_view_count_the_same_studies(spark):
+    d = _dir()
+    for spec in (None, q._report_filter(countries=("Spain",)), q._report_filter(search="no such study")):
+        rows = q.explore_view_panels(spark, d, spec).collect()
+        sums = {p: sum(r.n for r in rows if r.panel == p) for p in ("monthly", "status", "month_status", "pivot")}
+        assert len(set(sums.values())) == 1 and (sums["pivot"] > 0) == (spec is None or not spec.search)
+        places = sorted(r.n for r in rows if r.panel == "listing")
+        assert places == list(range(1, min(500, sums["pivot"]) + 1))
+        months = {r.month for r in rows if r.panel == "monthly"}
+        labels = {r.label for r in rows if r.panel == "status"}
+        assert sum(r.panel == "pivot" for r in rows) == len(months) * len(labels)
 
 
 def test_change_log_agrees_with_run_summary(spark):

@@ -3,9 +3,14 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from studylens import queries as q
+from studylens.config import new_work_dir
 from studylens.operators.upsert import study_table_sql
+from studylens.schemas import STUDY_PAGES
+from studylens.sources import pages as pg
+from studylens.sources import tables
 
 import oracle
 import page_rules as ref
@@ -128,3 +133,26 @@ def test_quarantined_runs(spark, landed):
     flat = oracle.rows_of_duck(oracle.duck(d), reports_sql.REJECTED_BATCHES_SQL)
     want += [("loads", r[0], r[1], r[4]) for r in flat]
     oracle.assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("body, valid", [
+    ('{"studies": [], "studies": [{}]}', True), ('{"studies": []}\n', True), ('{"studies": []} <html>', False),
+    ('{"studies": []} {"studies": []}', False), ("", False), ('{"studies": [', False), ("null", True)])
+def test_json_validity(spark, body, valid):
+    """Bodies made up for the test."""
+    pages = spark.createDataFrame([(1, 1, None, None, None, body)], STUDY_PAGES)
+    assert pg.bad_pages(pages).count() == (0 if valid else 1)
+
+
+def test_new_runs_are_seen_in_a_running_session(spark):
+    d, root = _dir("sf0.001"), new_work_dir(spark, "t-landing")
+    whole = {name: tables.read_table(spark, d, name) for name in ("study_loads", "study_pages", "ingest_runs")}
+    jobs = (q.study_table, q.scan_study_pages, q.scan_page_cap)
+    counts = []
+    for part in (0, 1):
+        for name, rows in whole.items():
+            rows.where(F.col("run_id") % 2 == part).write.mode("append").parquet(f"{root}/{name}.parquet")
+        counts.append([job(spark, root).count() for job in jobs])
+    assert counts[1] == [job(spark, d).count() for job in jobs]
+    assert all(a < b for a, b in zip(*counts))
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()

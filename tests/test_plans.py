@@ -36,15 +36,17 @@ def test_fold_limits_groups_before_the_shuffle(spark):
     assert "Python" not in p
 
 
+def scans(df) -> list[str]:
+    """The file scans of a plan, with the columns they read and the filters pushed to them."""
+    text = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    return [part for part in text.split("\n\n") if "Scan parquet" in part and "ReadSchema" in part]
+
+
 def test_scan_prunes_columns(spark):
-    df = q.mart_status_distribution(spark, _dir())
-    df.collect()
-    p = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema" not in p or "brief_title" not in p.split("ReadSchema")[1].split("\n")[0]
+    found = scans(q.mart_status_distribution(spark, _dir()))
+    assert found and all("overall_status" in s and "brief_title" not in s for s in found)
 
 
 def test_window_cut_reaches_the_scan(spark):
-    as_of = dt.datetime(2023, 9, 30, tzinfo=dt.timezone.utc)
-    df = q.snapshot_as_of(spark, _dir(), as_of=as_of)
-    text = df._jdf.queryExecution().executedPlan().toString()
-    assert "loaded_at" in text and "PushedFilters" in text or "LessThanOrEqual(loaded_at" in text
+    found = scans(q.snapshot_as_of(spark, _dir(), as_of=dt.datetime(2023, 9, 30, tzinfo=dt.timezone.utc)))
+    assert found and all("LessThanOrEqual(loaded_at" in s for s in found)

@@ -3,14 +3,13 @@ restarts from the checkpoint neither lose nor repeat work."""
 
 import os
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from studylens import queries as q
 from studylens.config import new_work_dir
 from studylens.functions.labels import status_label
 from studylens.operators import upsert
-from studylens.plans import load
+from studylens.plans import ingest, load
 from studylens.sources import tables
 from studylens.streaming import ingest as stream_ingest
 from studylens.streaming import monitors
@@ -26,27 +25,39 @@ def _land(df, folder, parts=2, by=None):
     (df.repartition(parts, by) if by else df.repartition(parts)).write.mode("append").parquet(folder)
 
 
-def test_incremental_ingest_equals_batch_and_restarts_cleanly(spark):
+def test_incremental_ingest_equals_batch_whatever_the_order(spark):
     d = _dir()
     pages, runs = tables.study_pages(spark, d), tables.ingest_runs(spark, d)
     t = upsert.study_table(tables.study_loads(spark, d))
     root = new_work_dir(spark, "t-stream-ingest")
-    order = pages.groupBy("run_id").agg(F.min("landed_at").alias("first"))
-    ranked = order.withColumn("wave", F.ntile(2).over(Window.orderBy("first", "run_id")))
-    tagged = pages.join(ranked.select("run_id", "wave"), "run_id")
-    args = (f"{root}/landing", f"{root}/state", f"{root}/cp", runs, t)
-    # each run lands whole, in one file
-    _land(tagged.where("wave = 1").drop("wave"), f"{root}/landing", by="run_id")
-    stream_ingest.run_incremental_ingest(spark, *args)
-    _land(tagged.where("wave = 2").drop("wave"), f"{root}/landing", by="run_id")
-    out = oracle.rows_of_spark(stream_ingest.run_incremental_ingest(spark, *args))
+    # The pages of a run are spread over files, micro-batches and stops.
+    tagged = pages.withColumn("wave", F.pmod(F.xxhash64("run_id", "page_no"), F.lit(2)))
+    _land(tagged.where("wave = 1").drop("wave"), f"{root}/landing", parts=3)
+    args = (f"{root}/landing", f"{root}/state")
+    stream_ingest.run_incremental_ingest(spark, *args, f"{root}/cp", runs, t, files_per_trigger=1)
+    _land(tagged.where("wave = 0").drop("wave"), f"{root}/landing", parts=3)
+    out = stream_ingest.run_incremental_ingest(spark, *args, f"{root}/cp", runs, t, files_per_trigger=1)
     want = oracle.rows_of_spark(q.ingest_batch(spark, d))
-    oracle.assert_same_rows(out, want)
-    # nothing new: nothing changes
-    oracle.assert_same_rows(oracle.rows_of_spark(stream_ingest.run_incremental_ingest(spark, *args)), want)
-    # a run landed again is not applied twice
+    oracle.assert_same_rows(oracle.rows_of_spark(out), want)
+    # With nothing new, with pages landed again and with a new checkpoint the table stays the same.
     _land(tagged.where("wave = 1").drop("wave"), f"{root}/landing", parts=1)
-    oracle.assert_same_rows(oracle.rows_of_spark(stream_ingest.run_incremental_ingest(spark, *args)), want)
+    for checkpoint in ("cp", "cp", "cp2"):
+        again = stream_ingest.run_incremental_ingest(spark, *args, f"{root}/{checkpoint}", runs, t)
+        oracle.assert_same_rows(oracle.rows_of_spark(again), want)
+
+
+def test_a_micro_batch_writes_only_its_own_rows(spark):
+    d = _dir()
+    pages, runs = tables.study_pages(spark, d), tables.ingest_runs(spark, d)
+    t = upsert.study_table(tables.study_loads(spark, d))
+    root = new_work_dir(spark, "t-stream-small")
+    last = pages.agg(F.max("run_id")).first()[0]
+    counts = []
+    for part in (pages.where(F.col("run_id") < last), pages.where(F.col("run_id") == last)):
+        _land(part, f"{root}/landing", parts=1)
+        stream_ingest.run_incremental_ingest(spark, f"{root}/landing", f"{root}/state", f"{root}/cp", runs, t)
+        counts.append(spark.read.parquet(f"{root}/state/pages").count())
+    assert counts[1] - counts[0] == ingest.parsed_rows(pages.where(F.col("run_id") == last)).count()
 
 
 def test_run_quality_monitor_totals(spark):
