@@ -101,14 +101,16 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "d
     rows.sort(key=lambda r: (r[0], bytes(r[1])))
     x = np.array([np.frombuffer(r[1], np.float32) for r in rows])
     which = np.array([languages.index(r[0]) for r in rows])
+    del rows
     return _fit(x, which, languages, codes, ridge)
 
 
 def _fit(x: np.ndarray, which: np.ndarray, languages: list[str], codes: np.ndarray, ridge: float) -> LanguageModel:
     """Least squares with a penalty, every language weighing the same."""
-    even = np.sqrt(len(which) / (len(languages) * np.bincount(which, minlength=len(languages))[which]))[:, None]
+    even = np.sqrt(len(which) / (len(languages) * np.bincount(which, minlength=len(languages))[which]))
+    even = even.astype(np.float32)[:, None]
     y = codes[which].astype(np.float64)
-    mean = (x * even ** 2).mean(axis=0)
+    mean = (even[:, 0] ** 2 @ x) / np.float32(len(x))
     centred = (x - mean) * even
     gram = (centred @ centred.T).astype(np.float64)
     gram[np.diag_indices_from(gram)] += ridge * np.trace(gram) / len(gram) + 1e-12
