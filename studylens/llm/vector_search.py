@@ -55,11 +55,12 @@ def _to_pivots(vectors: np.ndarray, pivots: np.ndarray, length2: float, indexed:
 
 
 def _blocks(rows: DataFrame, by: list[str], size: int) -> DataFrame:
-    """Rows (id, v) gathered by ``by`` into blocks of about ``size``, however many share a key."""
+    """Rows (id, v) gathered by pivot and ring into blocks of about ``size``, however many share a ring."""
     counts = rows.groupBy(*by).count()
     parts = F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / size)).alias("part")
     members = F.sort_array(F.collect_list(F.struct("id", "v")))
-    spread = rows.join(counts, by).select(*by, "id", "v", "distance", parts)
+    # There are at most PIVOTS x (RINGS + 1) counts.  Sent to all, they leave the rows free to go by part.
+    spread = rows.join(F.broadcast(counts), by).select(*by, "id", "v", "distance", parts)
     return spread.groupBy(*by, "part").agg(
         F.min("distance").alias("inner"), F.max("distance").alias("outer"), members.alias("m")).select(
         *by, "part", "inner", "outer", F.col("m.id").alias("ids"), F.flatten("m.v").alias("values"))
