@@ -23,24 +23,40 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return kept.where((F.col("guess.lang") != language_id.UNKNOWN) & ~F.col("guess.ambiguous")).select("doc.*")
 
 
+def _with_key(docs: DataFrame) -> DataFrame:
+    """The documents in column doc, and id, a key that differs where texts do, even if ids are repeated or null."""
+    return docs.select(F.struct("*").alias("doc"), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("id"))
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, words=3, bits=2)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates, and one of repeated rows."""
+    rows = _with_key(docs)
+    groups = simhash.near_duplicates(rows.select("id", "doc.text"), "id", words=3, bits=2)
+    found = groups.groupBy("id").agg(F.min("component_id").alias("first"), F.count("*").alias("copies"))
+    found = found.where("id <> first or copies > 1").checkpoint()
+    kept = rows.join(found.select("id"), "id", "left_anti")
+    repeated = found.where("id = first").select("id")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(rows.join(repeated, "id", "left_semi").dropDuplicates(["id"]))
+    return kept.select("doc.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = _with_key(docs)
+    leaks = decontamination.find_leaks(rows.select("id", "doc.text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"), "id")
+    return rows.join(leaks.select("id").distinct(), "id", "left_anti").select("doc.*")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or drop documents as the source mix takes them, rounded to whole documents."""
-    taken = mixing.words_taken(mixing.mix_sources(docs)).where("taken > 0")
-    copies = taken.select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")).where("copies > 0")
-    repeated = docs.join(copies.select("doc_id", F.explode(F.sequence(F.lit(1), "copies"))), "doc_id")
-    return repeated.select(docs.columns)
+    """Repeat or drop documents as the source mix takes them, rounded to whole documents.
+
+    Documents without words go.  Repeated rows share evenly in what is taken of them.
+    """
+    rows = _with_key(docs)
+    taken = mixing.words_taken(mixing.mix_sources(rows.select("id", "doc.text", "doc.source"), "id"), "id").where("size > 0")
+    copies = taken.groupBy("id").agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies")).where("copies > 0")
+    return rows.join(copies.select("id", F.explode(F.sequence(F.lit(1), "copies"))), "id").select("doc.*")
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

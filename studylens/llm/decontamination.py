@@ -14,7 +14,7 @@ from string import punctuation
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -24,6 +24,8 @@ from studylens.llm.words import WordRows, made_once, share
 WINDOW = 5
 # Windows with fewer ordinary words say too little.
 LEAST_WORDS = 2
+# Up to so many words may be put in or left out at one place.  With more, windows in another order would count.
+MOST_ADDED = 2 * WINDOW - 1
 # The filter of benchmark windows has this many bits, whatever the benchmark's size.
 FILTER_BITS = 1 << 24
 MULTIPLIER = 0x9E3779B97F4A7C15 | 1
@@ -176,20 +178,29 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
 
 
 def _verified(pairs: DataFrame, cover: float) -> DataFrame:
-    """Put the windows of each occurrence together, check its slots, then add up what it covers of the item."""
+    """Put the windows of each occurrence together, check its slots, then add up what it covers of the item.
+
+    Windows at the same distance between document and item are one run.  An occurrence is
+    a run alone, or several whose distances differ little, as where words were put in.
+    """
     slots = F.filter(F.arrays_zip("kinds", "values", "doc_values"), lambda s: s["kinds"] > 0)
-    occurrence = pairs.withColumn("shift", F.col("doc_at") - F.col("at")).groupBy("doc", "item", "form", "length", "shift").agg(
-        F.collect_set("at").alias("places"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
     # One value of the item must stand for one value of the document, and the other way round.
     item_values = F.transform("slots", lambda s: F.struct(s["kinds"], s["values"]))
     doc_values = F.transform("slots", lambda s: F.struct(s["kinds"], s["doc_values"]))
     steady = (F.size(F.array_distinct(item_values)) == F.size("slots")) & (F.size(F.array_distinct(doc_values)) == F.size("slots"))
-    changed = F.size(F.filter("slots", lambda s: s["values"] != s["doc_values"]))
-    whole = occurrence.where(steady).withColumn("changed", changed).groupBy("doc", "item", "form", "length").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("places")))).alias("places"), F.min("changed").alias("changed"))
+    one = ["doc", "item", "form", "length"]
+    runs = pairs.withColumn("shift", F.col("doc_at") - F.col("at")).groupBy(*one, "shift").agg(
+        F.collect_set("at").alias("places"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots")).where(steady)
+    by_shift = Window.partitionBy(*one).orderBy("shift")
+    apart = F.coalesce(F.col("shift") - F.lag("shift").over(by_shift) > MOST_ADDED, F.lit(False))
+    runs = runs.withColumn("apart", apart.cast("int")).withColumn("near", F.sum("apart").over(by_shift))
+    occurrences = runs.groupingSets([[*one, "near", "shift"], [*one, "near"]], *one, "near", "shift").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("places")))).alias("places"),
+        F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots")).where(steady)
     # Neighbouring windows overlap: each adds the words from its start to the next one's.
     steps = F.transform(F.sequence(F.lit(1), F.size("places")), lambda i: F.when(
         i < F.size("places"), F.least(F.lit(WINDOW), F.element_at("places", i + 1) - F.element_at("places", i))).otherwise(WINDOW))
     covered = F.aggregate(steps, F.lit(0), lambda total, n: total + n) / F.col("length")
-    return whole.withColumn("covered", covered).where(F.col("covered") >= cover).groupBy("doc", "item").agg(
-        F.max("covered").alias("covered"), F.min("changed").alias("changed"))
+    changed = F.size(F.filter("slots", lambda s: s["values"] != s["doc_values"]))
+    return occurrences.select("doc", "item", covered.alias("covered"), changed.alias("changed")).where(
+        F.col("covered") >= cover).groupBy("doc", "item").agg(F.max("covered").alias("covered"), F.min("changed").alias("changed"))

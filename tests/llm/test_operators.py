@@ -215,6 +215,17 @@ def test_reparameterised_questions(spark):
     assert found == {0: 6, 1: 0}
 
 
+def test_scattered_windows_are_no_leak(spark):
+    # Made up for the test.
+    item = "red birds sing very early when cold winter rain has finally stopped falling here again"
+    a, b, c = item.split()[:5], item.split()[5:10], item.split()[10:]
+    other = "so they say and nothing else was ever heard of it".split()
+    texts = [[*c, *other, *b, *other, *a], [*a, *other * 50, *b, *other * 50, *c], [*a, "and", "then", *b, *c], [*a, *b, *c]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert {r["doc_id"] for r in decontamination.find_leaks(docs, items).collect()} == {2, 3}
+
+
 def test_literal_leaks(spark, sf001):
     docs, items = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "benchmark"))
     flat = {r["doc_id"]: " ".join(r["text"].split()) for r in docs.collect()}
