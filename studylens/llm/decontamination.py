@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from studylens.config import ensure_checkpoint_dir
-from studylens.llm.words import WordRows, made_once, share
+from studylens.llm.words import LONGEST_KEPT, made_once, share
 
 WINDOW = 5
 # Windows with fewer ordinary words say too little.
@@ -43,10 +43,17 @@ UNITS = set("mm cm m km in ft yd mi inch inches foot feet yard yards mile miles
 WINDOW_SCHEMA = "array<struct<window: long, at: int, kinds: array<byte>, values: array<long>>>"
 
 
-def word_facts(word: str) -> tuple[int, int, int, int]:
-    """A word's hash, its placeholder type if it can have one, whether it ends a sentence, and whether it is a word."""
+def _packed(low: str, kind: int, ends: bool, real: bool) -> int:
+    return xxh64_intdigest(low.encode("utf-8", "replace")) >> 5 << 4 | kind << 2 | ends << 1 | real
+
+
+def word_facts(word: str) -> int:
+    """A word's hash and, in the last four bits, the placeholder type it can have (two bits), whether it ends a
+    sentence, and whether it is a word."""
+    if word.islower() and word.isalpha():
+        return _packed(word, NUMBER if word in NUMBER_WORDS else UNIT if word in UNITS else 0, False, True)
     if word == LINE_END:
-        return 0, 0, 1, 0
+        return 2
     bare = word.strip(MARKS)
     if not bare.isalnum():
         bare = "".join(c for c in bare if c.isalnum() or c == "%")
@@ -58,24 +65,35 @@ def word_facts(word: str) -> tuple[int, int, int, int]:
         kind = UNIT
     elif bare[:1].isupper() and (len(bare) > 1 and not bare.isupper()):
         kind = NAME
-    return xxh64_intdigest(low.encode("utf-8", "replace")) >> 1, kind, int(last in tuple(".!?:")), int(bool(bare))
+    return _packed(low, kind, last in tuple(".!?:"), bool(bare))
+
+
+class WordFacts(dict):
+    """The facts of each word, kept once computed; :func:`template` empties it when it has grown large."""
 
+    LIMIT = 500_000
 
-def fact_rows(_: object = None) -> WordRows:
-    return WordRows(word_facts, 4, np.int64)
+    def __missing__(self, word: str) -> int:
+        found = word_facts(word)
+        if len(word) <= LONGEST_KEPT:
+            self[word] = found
+        return found
 
 
-def template(text: str, rows: WordRows, names: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def template(text: str, known: WordFacts, names: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """The value and type of each word of the template; type 0 is an ordinary word.
 
     A unit counts only after a number, and a name only within a sentence, where its
     capital says something.  Names in a row are one name.
     """
-    facts = np.concatenate([np.zeros((0, 4), np.int64), *rows.pieces(text.replace("\n", f" {LINE_END} ").split())])
-    ends, real = np.cumsum(facts[:, 2]), np.flatnonzero(facts[:, 3])
+    if len(known) > known.LIMIT:
+        known.clear()
+    words = text.replace("\n", f" {LINE_END} ").split()
+    facts = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+    ends, real = np.cumsum(facts >> 1 & 1), np.flatnonzero(facts & 1)
     if not len(real):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    value, kind = facts[real, 0], facts[real, 1]
+    value, kind = facts[real] >> 4, facts[real] >> 2 & 3
     before = np.where(real > 0, ends[real - 1], 0)
     opening = np.diff(before, prepend=-1) > 0
     after_number = np.concatenate([[False], kind[:-1] == NUMBER])
@@ -110,12 +128,12 @@ def benchmark_windows(benchmark: DataFrame, item: str = "item_id", text: str = "
     copies in lower or upper case are found too.
     """
     def describe(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        rows = fact_rows()
+        facts = WordFacts()
         for series in texts:
             out = []
             for text in series:
                 for names in (True, False):
-                    value, kind = template(text or "", rows, names)
+                    value, kind = template(text or "", facts, names)
                     hashes, good = windows(value, kind)
                     out.append((len(value), _described(value, kind, hashes, np.flatnonzero(good))))
             yield pd.DataFrame({"typed": [dict(length=n, windows=w) for n, w in out[::2]],
@@ -155,14 +173,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     ensure_checkpoint_dir(docs.sparkSession)
     items = benchmark_windows(benchmark, item, item_text).checkpoint()
     context = docs.sparkSession.sparkContext
-    shared, known = share(context, None), context.broadcast(window_filter(items))
+    shared, known = share(context, ()), context.broadcast(window_filter(items))
 
     def search(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        rows, table = made_once(shared, fact_rows), known.value
+        facts, table = made_once(shared, WordFacts), known.value
         for series in texts:
             out = []
             for text in series:
-                value, kind = template(text or "", rows)
+                value, kind = template(text or "", facts)
                 hashes, good = windows(value, kind)
                 for shift in (8, 36):
                     bit = (hashes >> np.uint64(shift)) % np.uint64(FILTER_BITS)
