@@ -22,7 +22,7 @@ from studylens.config import ensure_checkpoint_dir
 from studylens.llm.words import LONGEST_KEPT, made_once, share
 
 WINDOW = 5
-# Windows with fewer ordinary words say too little.
+# Windows with fewer ordinary words say too little without their values, so these count as they are written.
 LEAST_WORDS = 2
 # Up to so many words may be put in or left out at one place.  With more, windows in another order would count.
 MOST_ADDED = 2 * WINDOW - 1
@@ -102,18 +102,27 @@ def template(text: str, known: WordFacts, names: bool = True) -> tuple[np.ndarra
     return np.add.reduceat(value, starts), kind[starts]
 
 
-def windows(value: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of the template at every place, and whether it has enough ordinary words."""
+def _hashed(columns: list[np.ndarray]) -> np.ndarray:
+    hashes = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        hashes = (hashes ^ column) * np.uint64(MULTIPLIER)
+        hashes ^= hashes >> np.uint64(29)
+    return hashes
+
+
+def windows(value: np.ndarray, kind: np.ndarray) -> np.ndarray:
+    """The hash of the template at every place, or of the values themselves where ordinary words are few."""
     n = len(value) - WINDOW + 1
     if n <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, bool)
-    shown = np.where(kind > 0, kind, value).astype(np.uint64)
-    hashes, words = np.zeros(n, np.uint64), np.zeros(n, np.int64)
-    for i in range(WINDOW):
-        hashes = (hashes ^ shown[i:i + n]) * np.uint64(MULTIPLIER)
-        hashes ^= hashes >> np.uint64(29)
-        words += kind[i:i + n] == 0
-    return hashes, words >= LEAST_WORDS
+        return np.zeros(0, np.uint64)
+    value = value.astype(np.uint64)
+    shown = np.where(kind > 0, kind.astype(np.uint64), value)
+    hashes = _hashed([shown[i:i + n] for i in range(WINDOW)])
+    words = np.concatenate([[0], np.cumsum(kind == 0)])
+    few = np.flatnonzero(words[WINDOW:] - words[:-WINDOW] < LEAST_WORDS)
+    if len(few):
+        hashes[few] = _hashed([value[few + i] for i in range(WINDOW)])
+    return hashes
 
 
 def _described(value: np.ndarray, kind: np.ndarray, hashes: np.ndarray, at: np.ndarray) -> list[dict]:
@@ -134,8 +143,8 @@ def benchmark_windows(benchmark: DataFrame, item: str = "item_id", text: str = "
             for text in series:
                 for names in (True, False):
                     value, kind = template(text or "", facts, names)
-                    hashes, good = windows(value, kind)
-                    out.append((len(value), _described(value, kind, hashes, np.flatnonzero(good))))
+                    hashes = windows(value, kind)
+                    out.append((len(value), _described(value, kind, hashes, np.arange(len(hashes)))))
             yield pd.DataFrame({"typed": [dict(length=n, windows=w) for n, w in out[::2]],
                                 "plain": [dict(length=n, windows=w) for n, w in out[1::2]]})
 
@@ -181,7 +190,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
             out = []
             for text in series:
                 value, kind = template(text or "", facts)
-                hashes, good = windows(value, kind)
+                hashes = windows(value, kind)
+                good = np.ones(len(hashes), bool)
                 for shift in (8, 36):
                     bit = (hashes >> np.uint64(shift)) % np.uint64(FILTER_BITS)
                     good &= (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)

@@ -215,6 +215,15 @@ def test_reparameterised_questions(spark):
     assert found == {0: 6, 1: 0}
 
 
+def test_copies_of_items_with_many_numbers(spark):
+    # Made up for the test.
+    texts = ["Find the next number: 2, 4, 8, 16, 32, 64, 128", "What is 12 + 7 + 3 + 4 + 9?"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = [f"Here is one. {t} Think first." for t in texts] + ["What is 1 + 2 + 5 + 6 + 8?"]
+    docs = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    assert sorted(map(tuple, decontamination.find_leaks(docs, items).collect())) == [(0, 0, 1.0, 0), (1, 1, 1.0, 0)]
+
+
 def test_scattered_windows_are_no_leak(spark):
     # Made up for the test.
     item = "red birds sing very early when cold winter rain has finally stopped falling here again"
