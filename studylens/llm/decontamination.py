@@ -4,11 +4,12 @@ Texts are turned into templates: numbers, names and units become placeholders of
 their type, so a question with other values keeps its template.  Short windows of the
 templates are joined by hash with those of the benchmark.  A document holds an item if
 windows in the same order cover most of it and each value of the item stands for one
-value in the document throughout.
+value in the document throughout.  Items too short for a window are looked for as they are written.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from string import punctuation
 
@@ -29,6 +30,10 @@ MOST_ADDED = 2 * WINDOW - 1
 # The filter of benchmark windows has this many bits, whatever the benchmark's size.
 FILTER_BITS = 1 << 24
 MULTIPLIER = 0x9E3779B97F4A7C15 | 1
+INVERSE = pow(MULTIPLIER, -1, 1 << 64)
+# Each letter of scripts without spaces (Thai, Lao, Burmese, Khmer, Japanese, Chinese) is a word.
+UNSPACED = re.compile("[\u0e01-\u0e4e\u0e81-\u0ece\u1000-\u103f\u1780-\u17d3\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+                      "\uf900-\ufaff\U00020000-\U0003ffff]")
 LINE_END = "\0"
 MARKS = punctuation.replace("%", "")
 NUMBER, UNIT, NAME = 1, 2, 3
@@ -40,6 +45,8 @@ UNITS = set("mm cm m km in ft yd mi inch inches foot feet yard yards mile miles
             "ml l litre litres liter liters gallon gallons s sec min h hr hrs second seconds minute minutes hour hours "
             "day days week weeks month months year years mph kmh % percent degrees celsius fahrenheit dollar dollars "
             "euro euros cent cents usd eur gbp w kw v a hz j kj n pa kpa mol".split())
+# The place of whole short items among the forms of an item.
+WHOLE = 2
 WINDOW_SCHEMA = "array<struct<window: long, at: int, kinds: array<byte>, values: array<long>>>"
 
 
@@ -80,22 +87,27 @@ class WordFacts(dict):
         return found
 
 
-def template(text: str, known: WordFacts, names: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """The value and type of each word of the template; type 0 is an ordinary word.
-
-    A unit counts only after a number, and a name only within a sentence, where its
-    capital says something.  Names in a row are one name.
-    """
+def read_words(text: str, known: WordFacts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The value of each word, the placeholder type it can have, and whether it opens a sentence."""
     if len(known) > known.LIMIT:
         known.clear()
+    if not text.isascii():
+        text = UNSPACED.sub(r" \g<0> ", text)
     words = text.replace("\n", f" {LINE_END} ").split()
     facts = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
     ends, real = np.cumsum(facts >> 1 & 1), np.flatnonzero(facts & 1)
-    if not len(real):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    value, kind = facts[real] >> 4, facts[real] >> 2 & 3
-    before = np.where(real > 0, ends[real - 1], 0)
-    opening = np.diff(before, prepend=-1) > 0
+    before = np.where(real > 0, ends[real - 1], 0) if len(real) else real
+    return facts[real] >> 4, facts[real] >> 2 & 3, np.diff(before, prepend=-1) > 0
+
+
+def template(value: np.ndarray, kind: np.ndarray, opening: np.ndarray, names: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """The value and type of each word of the template; type 0 is an ordinary word.
+
+    A unit counts only after a number, and a name only within a sentence, where its
+    capital says something.  Names in a row are one name.
+    """
+    if not len(value):
+        return value, kind
     after_number = np.concatenate([[False], kind[:-1] == NUMBER])
     kind = np.where(((kind == UNIT) & ~after_number) | ((kind == NAME) & (opening | (not names))), 0, kind)
     starts = np.flatnonzero(~((kind == NAME) & np.concatenate([[False], kind[:-1] == NAME])))
@@ -125,33 +137,46 @@ def windows(value: np.ndarray, kind: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def literal_hashes(value: np.ndarray, lengths: list[int]) -> Iterator[np.ndarray]:
+    """For each length, the hashes of so many words as they are written, from every place."""
+    powers, back = (np.cumprod(np.full(len(value), factor, np.uint64)) for factor in (MULTIPLIER, INVERSE))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(value.astype(np.uint64) * powers)])
+    for length in lengths:
+        sums = total[length:] - total[:-length]
+        yield _hashed([sums * back[:len(sums)], np.full(len(sums), length, np.uint64)])
+
+
 def _described(value: np.ndarray, kind: np.ndarray, hashes: np.ndarray, at: np.ndarray) -> list[dict]:
     return [{"window": int(hashes[i].view(np.int64)), "at": int(i), "kinds": kind[i:i + WINDOW].tolist(),
              "values": value[i:i + WINDOW].tolist()} for i in at]
 
 
 def benchmark_windows(benchmark: DataFrame, item: str = "item_id", text: str = "text") -> DataFrame:
-    """item, length, window, at, kinds and values for all windows of the benchmark.
+    """item, form, length, window, at, kinds and values for all windows of the benchmark.
 
     Each item is taken with its names as placeholders and as ordinary words, so that
-    copies in lower or upper case are found too.
+    copies in lower or upper case are found too.  An item whose template is shorter than
+    a window is also one window as a whole, in the form WHOLE.
     """
-    def describe(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def describe(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         facts = WordFacts()
         for series in texts:
             out = []
             for text in series:
-                for names in (True, False):
-                    value, kind = template(text or "", facts, names)
+                words, forms = read_words(text or "", facts), []
+                for names in (False, True):
+                    value, kind = template(*words, names)
                     hashes = windows(value, kind)
-                    out.append((len(value), _described(value, kind, hashes, np.arange(len(hashes)))))
-            yield pd.DataFrame({"typed": [dict(length=n, windows=w) for n, w in out[::2]],
-                                "plain": [dict(length=n, windows=w) for n, w in out[1::2]]})
-
-    form = f"struct<length: int, windows: {WINDOW_SCHEMA}>"
-    found = F.pandas_udf(describe, f"typed {form}, plain {form}")(F.col(text))
-    forms = benchmark.where(F.col(item).isNotNull()).select(F.col(item).alias("item"), found.alias("f")).select(
-        "item", F.posexplode(F.array("f.typed", "f.plain")).alias("form", "f"))
+                    forms.append({"length": len(value), "windows": _described(value, kind, hashes, np.arange(len(hashes)))})
+                n, whole = len(words[0]), []
+                if 0 < len(value) < WINDOW:
+                    hashes = next(literal_hashes(words[0], [n]))
+                    whole = [{"window": int(hashes.view(np.int64)[0]), "at": 0, "kinds": [0] * n, "values": []}]
+                out.append([*forms, {"length": n, "windows": whole}])
+            yield pd.Series(out)
+
+    found = F.pandas_udf(describe, f"array<struct<length: int, windows: {WINDOW_SCHEMA}>>")(F.col(text))
+    forms = benchmark.where(F.col(item).isNotNull()).select(F.col(item).alias("item"), F.posexplode(found).alias("form", "f"))
     return forms.select("item", "form", "f.length", F.inline("f.windows"))
 
 
@@ -176,26 +201,37 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
 
     covered is the part of the item's words in matching windows, at least ``cover``;
     changed counts the item's values that differ in the document, so 0 is a literal
-    copy.  Items of fewer than five words, null and empty texts and rows with a null key
-    match nothing.  Repeated rows give one result, and other columns play no part.
+    copy.  Items whose template has fewer than five words match only literally.  Null and
+    empty texts and rows with a null key match nothing.  Repeated rows give one result, and other columns play no part.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     items = benchmark_windows(benchmark, item, item_text).checkpoint()
+    lengths = [r["length"] for r in items.where(F.col("form") == WHOLE).select("length").distinct().collect()]
     context = docs.sparkSession.sparkContext
     shared, known = share(context, ()), context.broadcast(window_filter(items))
 
     def search(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         facts, table = made_once(shared, WordFacts), known.value
+
+        def met(hashes: np.ndarray) -> np.ndarray:
+            good = np.ones(len(hashes), bool)
+            for shift in (8, 36):
+                bit = (hashes >> np.uint64(shift)) % np.uint64(FILTER_BITS)
+                good &= (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+            return np.flatnonzero(good)
+
         for series in texts:
             out = []
             for text in series:
-                value, kind = template(text or "", facts)
+                words = read_words(text or "", facts)
+                value, kind = template(*words)
                 hashes = windows(value, kind)
-                good = np.ones(len(hashes), bool)
-                for shift in (8, 36):
-                    bit = (hashes >> np.uint64(shift)) % np.uint64(FILTER_BITS)
-                    good &= (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-                out.append(_described(value, kind, hashes, np.flatnonzero(good)))
+                found = _described(value, kind, hashes, met(hashes))
+                for hashes in literal_hashes(words[0], lengths) if lengths else ():
+                    # One place of each short item is enough.
+                    found += [{"window": int(h), "at": 0, "kinds": [], "values": []}
+                              for h in np.unique(hashes[met(hashes)]).view(np.int64)]
+                out.append(found)
             yield pd.Series(out)
 
     found = F.pandas_udf(search, WINDOW_SCHEMA)(F.col(text))
@@ -228,7 +264,8 @@ def _verified(pairs: DataFrame, cover: float) -> DataFrame:
     # Neighbouring windows overlap: each adds the words from its start to the next one's.
     steps = F.transform(F.sequence(F.lit(1), F.size("places")), lambda i: F.when(
         i < F.size("places"), F.least(F.lit(WINDOW), F.element_at("places", i + 1) - F.element_at("places", i))).otherwise(WINDOW))
-    covered = F.aggregate(steps, F.lit(0), lambda total, n: total + n) / F.col("length")
+    covered = F.when(F.col("form") == WHOLE, 1.0).otherwise(
+        F.aggregate(steps, F.lit(0), lambda total, n: total + n) / F.col("length"))
     changed = F.size(F.filter("slots", lambda s: s["values"] != s["doc_values"]))
     return occurrences.select("doc", "item", covered.alias("covered"), changed.alias("changed")).where(
         F.col("covered") >= cover).groupBy("doc", "item").agg(F.max("covered").alias("covered"), F.min("changed").alias("changed"))

@@ -224,6 +224,17 @@ def test_copies_of_items_with_many_numbers(spark):
     assert sorted(map(tuple, decontamination.find_leaks(docs, items).collect())) == [(0, 0, 1.0, 0), (1, 1, 1.0, 0)]
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    # Made up for the test.
+    texts = ["Who wrote Don Quixote?", "Name Johann Sebastian Bach, Georg Friedrich Handel", "小明有3个苹果,又买了5个。一共有几个?", "谁写的?"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = ["Question " + texts[0] + " Cervantes.", "so: " + texts[1].lower() + " and others", "问题:" + texts[2].replace("3", "7") + "答案",
+            "这本书是" + texts[3] + "我不知道", "Who wrote the Don?"]
+    docs = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    found = sorted(map(tuple, decontamination.find_leaks(docs, items).collect()))
+    assert found == [(0, 0, 1.0, 0), (1, 1, 1.0, 0), (2, 2, 1.0, 1), (3, 3, 1.0, 0)]
+
+
 def test_scattered_windows_are_no_leak(spark):
     # Made up for the test.
     item = "red birds sing very early when cold winter rain has finally stopped falling here again"
