@@ -3,13 +3,14 @@
 Texts are turned into templates: numbers, names and units become placeholders of
 their type, so a question with other values keeps its template.  Short windows of the
 templates are joined by hash with those of the benchmark.  A document holds an item if
-windows in the same order cover most of it and each value of the item stands for one
-value in the document throughout.  Items too short for a window are looked for as they are written.
+windows in the same order cover most of it, in which each value of the item stands for
+one value in the document.  Items too short for a window are looked for as they are written.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from string import punctuation
 
@@ -241,31 +242,48 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
         F.col("doc").alias(key), F.col("item").alias(item), "covered", "changed")
 
 
+def judge(found: list[dict], length: int, span: int) -> tuple[float, int]:
+    """The part of an item's words that an occurrence covers, and how many of its values differ.
+
+    A value of the item stands for the document's value that it meets most; several may
+    stand for the same.  Words in a window that contradicts this don't count.
+    """
+    votes = Counter((s["kinds"], s["values"], s["doc_values"]) for w in found for s in w["slots"])
+    meant = {}
+    for kind, value, other in sorted(votes, key=lambda v: (votes[v], v[1] == v[2], v)):
+        meant[kind, value] = other
+    fit, unfit, changed = set(), set(), set()
+    for w in found:
+        if all(meant[s["kinds"], s["values"]] == s["doc_values"] for s in w["slots"]):
+            fit.add(w["at"])
+            changed |= {(s["kinds"], s["values"]) for s in w["slots"] if s["values"] != s["doc_values"]}
+        else:
+            unfit.add(w["at"])
+    words, contradicted = ({at + i for at in places for i in range(span)} for places in (fit, unfit - fit))
+    return len(words - contradicted) / length, len(changed)
+
+
 def _verified(pairs: DataFrame, cover: float) -> DataFrame:
-    """Put the windows of each occurrence together, check its slots, then add up what it covers of the item.
+    """Put the windows of each occurrence together and judge what they cover of the item.
 
     Windows at the same distance between document and item are one run.  An occurrence is
     a run alone, or several whose distances differ little, as where words were put in.
     """
+    def judged(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        for columns in batches:
+            yield pd.DataFrame([judge(*row) for row in zip(*columns)], columns=["covered", "changed"])
+
     slots = F.filter(F.arrays_zip("kinds", "values", "doc_values"), lambda s: s["kinds"] > 0)
-    # One value of the item must stand for one value of the document, and the other way round.
-    item_values = F.transform("slots", lambda s: F.struct(s["kinds"], s["values"]))
-    doc_values = F.transform("slots", lambda s: F.struct(s["kinds"], s["doc_values"]))
-    steady = (F.size(F.array_distinct(item_values)) == F.size("slots")) & (F.size(F.array_distinct(doc_values)) == F.size("slots"))
-    one = ["doc", "item", "form", "length"]
-    runs = pairs.withColumn("shift", F.col("doc_at") - F.col("at")).groupBy(*one, "shift").agg(
-        F.collect_set("at").alias("places"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots")).where(steady)
+    one = ["doc", "item", "form", "length", "span"]
+    pairs = pairs.withColumns({"shift": F.col("doc_at") - F.col("at"), "span": F.size("kinds")})
+    runs = pairs.groupBy(*one, "shift").agg(F.collect_set(F.struct("at", slots.alias("slots"))).alias("found"))
     by_shift = Window.partitionBy(*one).orderBy("shift")
     apart = F.coalesce(F.col("shift") - F.lag("shift").over(by_shift) > MOST_ADDED, F.lit(False))
     runs = runs.withColumn("apart", apart.cast("int")).withColumn("near", F.sum("apart").over(by_shift))
     occurrences = runs.groupingSets([[*one, "near", "shift"], [*one, "near"]], *one, "near", "shift").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("places")))).alias("places"),
-        F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots")).where(steady)
-    # Neighbouring windows overlap: each adds the words from its start to the next one's.
-    steps = F.transform(F.sequence(F.lit(1), F.size("places")), lambda i: F.when(
-        i < F.size("places"), F.least(F.lit(WINDOW), F.element_at("places", i + 1) - F.element_at("places", i))).otherwise(WINDOW))
-    covered = F.when(F.col("form") == WHOLE, 1.0).otherwise(
-        F.aggregate(steps, F.lit(0), lambda total, n: total + n) / F.col("length"))
-    changed = F.size(F.filter("slots", lambda s: s["values"] != s["doc_values"]))
-    return occurrences.select("doc", "item", covered.alias("covered"), changed.alias("changed")).where(
+        F.flatten(F.collect_list("found")).alias("found"))
+    # Most pairs share a few common windows only and can't reach the cover.
+    occurrences = occurrences.where(F.size(F.array_distinct("found.at")) * F.col("span") >= cover * F.col("length"))
+    result = F.pandas_udf(judged, "covered double, changed int")("found", "length", "span")
+    return occurrences.select("doc", "item", result.alias("result")).select("doc", "item", "result.*").where(
         F.col("covered") >= cover).groupBy("doc", "item").agg(F.max("covered").alias("covered"), F.min("changed").alias("changed"))

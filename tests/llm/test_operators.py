@@ -235,6 +235,16 @@ def test_short_items_and_scripts_without_spaces(spark):
     assert found == [(0, 0, 1.0, 0), (1, 1, 1.0, 0), (2, 2, 1.0, 1), (3, 3, 1.0, 0)]
 
 
+def test_values_that_coincide(spark):
+    # Made up for the test.
+    short = "a farmer has {} apples in a basket and then picks {} more from the old tree"
+    long = short + " before noon while the sheep sleep under a wide grey sky and nobody else is near the house or the barn at {}"
+    items = spark.createDataFrame([(1, short.format(3, 5)), (2, long.format(3, 5, 5))], "item_id long, text string")
+    docs = spark.createDataFrame([(1, short.format(4, 4)), (2, long.format(4, 6, 7))], "doc_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, items).collect()}
+    assert found == {(1, 1), (2, 1), (2, 2)}
+
+
 def test_scattered_windows_are_no_leak(spark):
     # Made up for the test.
     item = "red birds sing very early when cold winter rain has finally stopped falling here again"
