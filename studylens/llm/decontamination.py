@@ -46,8 +46,10 @@ UNITS = set("mm cm m km in ft yd mi inch inches foot feet yard yards mile miles
             "ml l litre litres liter liters gallon gallons s sec min h hr hrs second seconds minute minutes hour hours "
             "day days week weeks month months year years mph kmh % percent degrees celsius fahrenheit dollar dollars "
             "euro euros cent cents usd eur gbp w kw v a hz j kj n pa kpa mol".split())
-# The place of whole short items among the forms of an item.
-WHOLE = 2
+# Which capitalised words are names: none, those within a sentence, or all.
+NO_NAMES, WITHIN, ALL = 0, 1, 2
+# The form of whole short items.
+WHOLE = 3
 WINDOW_SCHEMA = "array<struct<window: long, at: int, kinds: array<byte>, values: array<long>>>"
 
 
@@ -101,17 +103,19 @@ def read_words(text: str, known: WordFacts) -> tuple[np.ndarray, np.ndarray, np.
     return facts[real] >> 4, facts[real] >> 2 & 3, np.diff(before, prepend=-1) > 0
 
 
-def template(value: np.ndarray, kind: np.ndarray, opening: np.ndarray, names: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def template(value: np.ndarray, kind: np.ndarray, opening: np.ndarray, names: int) -> tuple[np.ndarray, np.ndarray]:
     """The value and type of each word of the template; type 0 is an ordinary word.
 
-    A unit counts only after a number, and a name only within a sentence, where its
-    capital says something.  Names in a row are one name.
+    A unit counts only after a number.  Within a sentence a capital tells a name; where
+    one opens, it may be any word, so ``names`` says whether these count.  Names in a
+    row are one name.
     """
     if not len(value):
         return value, kind
     after_number = np.concatenate([[False], kind[:-1] == NUMBER])
-    kind = np.where(((kind == UNIT) & ~after_number) | ((kind == NAME) & (opening | (not names))), 0, kind)
-    starts = np.flatnonzero(~((kind == NAME) & np.concatenate([[False], kind[:-1] == NAME])))
+    ordinary = (kind == NAME) & (opening if names == WITHIN else names == NO_NAMES)
+    kind = np.where(((kind == UNIT) & ~after_number) | ordinary, 0, kind)
+    starts = np.flatnonzero(~((kind == NAME) & ~opening & np.concatenate([[False], kind[:-1] == NAME])))
     return np.add.reduceat(value, starts), kind[starts]
 
 
@@ -123,8 +127,11 @@ def _hashed(columns: list[np.ndarray]) -> np.ndarray:
     return hashes
 
 
-def windows(value: np.ndarray, kind: np.ndarray) -> np.ndarray:
-    """The hash of the template at every place, or of the values themselves where ordinary words are few."""
+def windows(value: np.ndarray, kind: np.ndarray, names: int) -> np.ndarray:
+    """The hash of the template at every place, or of the values themselves where ordinary words are few.
+
+    Templates in which all capitalised words are names match only each other.
+    """
     n = len(value) - WINDOW + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
@@ -135,7 +142,7 @@ def windows(value: np.ndarray, kind: np.ndarray) -> np.ndarray:
     few = np.flatnonzero(words[WINDOW:] - words[:-WINDOW] < LEAST_WORDS)
     if len(few):
         hashes[few] = _hashed([value[few + i] for i in range(WINDOW)])
-    return hashes
+    return ~hashes if names == ALL else hashes
 
 
 def literal_hashes(value: np.ndarray, lengths: list[int]) -> Iterator[np.ndarray]:
@@ -155,8 +162,9 @@ def _described(value: np.ndarray, kind: np.ndarray, hashes: np.ndarray, at: np.n
 def benchmark_windows(benchmark: DataFrame, item: str = "item_id", text: str = "text") -> DataFrame:
     """item, form, length, window, at, kinds and values for all windows of the benchmark.
 
-    Each item is taken with its names as placeholders and as ordinary words, so that
-    copies in lower or upper case are found too.  An item whose template is shorter than
+    Each item is taken with its names as ordinary words, so that copies in lower or upper
+    case are found too, and as placeholders, without and with the words that open a
+    sentence, so that a question about another person is found wherever the name stands.  An item whose template is shorter than
     a window is also one window as a whole, in the form WHOLE.
     """
     def describe(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -165,9 +173,9 @@ def benchmark_windows(benchmark: DataFrame, item: str = "item_id", text: str = "
             out = []
             for text in series:
                 words, forms = read_words(text or "", facts), []
-                for names in (False, True):
+                for names in (NO_NAMES, WITHIN, ALL):
                     value, kind = template(*words, names)
-                    hashes = windows(value, kind)
+                    hashes = windows(value, kind, names)
                     forms.append({"length": len(value), "windows": _described(value, kind, hashes, np.arange(len(hashes)))})
                 n, whole = len(words[0]), []
                 if 0 < len(value) < WINDOW:
@@ -224,10 +232,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
         for series in texts:
             out = []
             for text in series:
-                words = read_words(text or "", facts)
-                value, kind = template(*words)
-                hashes = windows(value, kind)
-                found = _described(value, kind, hashes, met(hashes))
+                words, found = read_words(text or "", facts), []
+                for names in (WITHIN, ALL):
+                    value, kind = template(*words, names)
+                    hashes = windows(value, kind, names)
+                    found += _described(value, kind, hashes, met(hashes))
                 for hashes in literal_hashes(words[0], lengths) if lengths else ():
                     # One place of each short item is enough.
                     found += [{"window": int(h), "at": 0, "kinds": [], "values": []}

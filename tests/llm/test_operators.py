@@ -245,6 +245,14 @@ def test_values_that_coincide(spark):
     assert found == {(1, 1), (2, 1), (2, 2)}
 
 
+def test_names_that_open_sentences(spark):
+    # Made up for the test.
+    form = "{0} has {1} apples. {0} buys {2} more apples at the market. How many apples does {0} have now?"
+    items = spark.createDataFrame([(1, form.format("Tom", 3, 5))], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "Well. " + form.format("Anna", 8, 6))], "doc_id long, text string")
+    assert list(map(tuple, decontamination.find_leaks(docs, items).collect())) == [(1, 1, 1.0, 3)]
+
+
 def test_scattered_windows_are_no_leak(spark):
     # Made up for the test.
     item = "red birds sing very early when cold winter rain has finally stopped falling here again"
