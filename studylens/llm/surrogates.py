@@ -20,13 +20,30 @@ from pyspark.sql import functions as F
 from studylens.config import ensure_checkpoint_dir
 
 # Common first names by script and gender; they are both what is looked for and what is put in.
+# Other names are found by what stands before them.
 NAMES = {
     "latin female": "Alice Amanda Anna Barbara Charlotte Christine Claire Elena Elizabeth Emily Emma Eva Hannah Helen Ingrid "
                     "Isabel Jane Julia Karen Laura Linda Lucia Maria Marie Mary Monica Nicole Olivia Patricia Rachel Sarah "
-                    "Sophie Susan Teresa Ursula Victoria".split(),
+                    "Sophie Susan Teresa Ursula Victoria Jennifer Jessica Ashley Michelle Kimberly Lisa Nancy Betty Sandra Margaret "
+                    "Donna Carol Ruth Sharon Deborah Stephanie Rebecca Cynthia Kathleen Amy Angela Melissa Brenda Pamela Samantha "
+                    "Katherine Catherine Debra Janet Carolyn Heather Diane Joyce Evelyn Joan Kelly Lauren Martha Judith Cheryl Megan "
+                    "Andrea Jacqueline Gloria Ann Anne Janice Alison Fiona Lucy Chloe Sophia Isabella Mia Amelia Abigail Madison Zoe "
+                    "Natalie Sabine Petra Monika Katrin Katharina Heike Susanne Birgit Anja Silke Claudia Johanna Lena Lea Greta Frieda "
+                    "Renate Gisela Brigitte Nathalie Isabelle Sylvie Valérie Céline Camille Chantal Françoise Hélène Jeanne Juliette "
+                    "Léa Manon Aurélie Amélie Élodie Carmen Ana Pilar Dolores Josefa Rosa Cristina Marta Beatriz Raquel Sofía Lucía "
+                    "María Mónica Inés Paula Alba Rocío Giulia Francesca Chiara Fatima Aisha Priya Mei Yuki".split(),
     "latin male": "Adam Albert Alexander Andrew Anthony Benjamin Carlos Charles Christopher Daniel David Edward Francis Frank "
                   "George Hans Henry Jack James John Joseph Jürgen Karl Louis Luis Mark Martin Michael Patrick Paul Peter "
-                  "Philippe Pierre Richard Robert Samuel Stefan Steven Thomas Victor William".split(),
+                  "Philippe Pierre Richard Robert Samuel Stefan Steven Thomas Victor William Matthew Joshua Kenneth Kevin Brian Timothy "
+                  "Ronald Jason Jeffrey Ryan Jacob Gary Nicholas Eric Jonathan Stephen Larry Justin Scott Brandon Gregory Raymond "
+                  "Dennis Jerry Tyler Aaron Jose Nathan Douglas Zachary Kyle Noah Ethan Jeremy Walter Keith Roger Terry Sean Austin "
+                  "Gerald Carl Harold Dylan Arthur Lawrence Jordan Jesse Bryan Billy Bruce Gabriel Joe Logan Alan Juan Ralph Roy Eugene "
+                  "Tom Tim Jim Bob Bill Mike Steve Dave Ben Sam Max Oliver Simon Ian Graham Colin Neil Stuart Klaus Wolfgang Jan Jens "
+                  "Uwe Dieter Günter Günther Heinz Helmut Manfred Rainer Ralf Sebastian Tobias Lukas Felix Jonas Florian Matthias Andreas "
+                  "Christian Markus Bernd Jörg Jean Jacques Michel Alain Bernard Christophe Nicolas Julien Laurent Olivier François Éric "
+                  "Frédéric Guillaume Antoine Étienne René André Gérard Antonio Manuel Javier José Jesús Miguel Ángel Pablo Sergio "
+                  "Fernando Jorge Alberto Diego Rafael Pedro Ramón Enrique Andrés Marco Giovanni Giuseppe Mohammed Muhammad Ahmed Ali "
+                  "Omar Hassan Raj Wei Hiroshi".split(),
     "cyrillic female": "Анна Валентина Вера Екатерина Елена Ирина Любовь Мария Надежда Наталья Ольга Светлана Татьяна".split(),
     "cyrillic male": "Александр Алексей Андрей Борис Виктор Владимир Дмитрий Иван Михаил Николай Олег Павел Сергей".split(),
     "greek female": "Αικατερίνη Άννα Βασιλική Ελένη Ιωάννα Μαρία Σοφία".split(),
@@ -40,14 +57,32 @@ FAMILY = {
     "greek": ("Αν Βαρ Γαλ Δελ Ζερ Καρ Λαμ Μαν Νικ Παπ Ραλ Σαρ Τσακ".split(), "αν αρ ελ εν ιλ ιν ολ ον".split(), ["ίδης", "άκης", "όπουλος"]),
 }
 KIND = {name: kind for kind, names in NAMES.items() for name in names}
+# A word with a capital; parts of a name may follow a hyphen or an apostrophe.
+CAPITAL = "[" + "".join(c for c in map(chr, range(0x530)) if c.isupper()) + "]"
+WORD = rf"{CAPITAL}(?:[^\W\d_]+|(?=['’]))(?:['’-]{CAPITAL}[^\W\d_]+)*"
+FULL = rf"{WORD}(?:(?: {CAPITAL}\.)?(?: (?:von|van|de|del|der|den|la|le|di|da|dos|zu)){{0,3}} {WORD})*"
+# What stands before a name: titles, a greeting (a comma follows the name), the end of a letter, an introduction.
+TITLES = ("Mr Mrs Ms Miss Dr Prof Professor Herr Herrn Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra Господин Госпожа "
+          "Κύριος Κυρία").replace(" ", "|")
+GREETINGS = ("Dear Hi Hello Hey Liebe Lieber Hallo Cher Chère Bonjour Querido Querida Estimado Estimada Hola Дорогой Дорогая "
+             "Уважаемый Уважаемая Αγαπητέ Αγαπητή").replace(" ", "|")
+NOBODY = "Sir|Sirs|Madam|All|Everyone|Team|Friend|Friends|Customer|Reader|World|Welt|Monsieur|Madame|Señor|Señora|Damen"
+CLOSINGS = ("[Rr]egards|[Ss]incerely|[Bb]est wishes|Yours truly|Cheers|Grüßen?|Gruß|Cordialement|Saludos|Atentamente|С уважением|"
+            "Με εκτίμηση")
+INTRODUCTIONS = "[Mm]y name is|[Ii]ch heiße|[Mm]ein Name ist|[Jj]e m['’]appelle|[Mm]e llamo|[Mm]i nombre es|[Мм]еня зовут|[Μμ]ε λένε"
 PATTERNS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "secret": r"AKIA[0-9A-Z]{16}\b|(?<=password=)\S+|(?<=token = \")[^\"\s]+",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}[-.]\d{3}[-.]\d{4}(?!\d)",
     "number": r"(?<![\d.-])\d{3}-\d{2}-\d{4}(?![\d-])|(?<![\w.-])(?:\d[ -]?){12,18}\d(?![\w-])|\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}\b",
-    "name": r"(?:" + "|".join(KIND) + r")(?: [^\W\d_a-zа-яα-ω][^\W\d_]+)+",
+    "name": rf"(?<!\w)(?={CAPITAL})(?:{'|'.join(KIND)})(?:-{WORD})?(?: {CAPITAL}\.)?(?: (?:von|van|de|del|der|den|la|le|di|da|dos|zu)){{0,3}} {FULL}"
+            rf"|(?<!\w)(?:(?:{TITLES})\.? (?:(?:{TITLES})\.? )*({FULL})|(?:{GREETINGS}) (?!(?:{NOBODY})\b)({FULL})(?=\s*[,!:\n])"
+            rf"|(?:{CLOSINGS})(?:,\s*|\s*\n\s*)({FULL})|(?:{INTRODUCTIONS}) ({FULL}))",
 }
+# Names are tried only where a word starts with a capital or may be an introduction or the end of a letter.
+NAME_START = re.compile(rf"[{CAPITAL[1:-1]}rsbmijмμ](?<!\w\w)(?:(?<={CAPITAL})|(?=egards|incerely|est wishes|y name|ch hei|ein N|e m['’]|e llamo"
+                        r"|i nombre|еня|ε λένε))")
 COMPILED = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
 # What a text must hold before a slow pattern is tried.
 HINTS = {"email": re.compile("@"), "secret": re.compile("AKIA|password=|token = "), "name": re.compile("")}
@@ -56,12 +91,24 @@ DIGIT = re.compile(r"\d")
 SMALL = 10_000
 
 
+def _matches(kind: str, pattern: re.Pattern, text: str) -> Iterator[re.Match]:
+    if kind != "name":
+        yield from pattern.finditer(text)
+        return
+    at = 0
+    for start in NAME_START.finditer(text):
+        if start.start() >= at and (found := pattern.match(text, start.start())):
+            yield found
+            at = found.end()
+
+
 def entities(text: str) -> Iterator[tuple[int, int, str]]:
     """Start, end and kind of each piece of personal data, from left to right and without overlaps."""
     spans = []
     for order, (kind, pattern) in enumerate(COMPILED.items()):
         if HINTS.get(kind, DIGIT).search(text):
-            spans += [(m.start(), order, m.end(), kind) for m in pattern.finditer(text)]
+            # A group holds the value where the pattern also takes what stands before it.
+            spans += [(m.start(m.lastindex or 0), order, m.end(m.lastindex or 0), kind) for m in _matches(kind, pattern, text)]
     at = 0
     for start, _, end, kind in sorted(spans):
         if start >= at:
@@ -111,11 +158,20 @@ def surrogate(value: str, kind: str, key: bytes, attempt: int = 0) -> str:
     longer = max(0, attempt - 4)
     if kind == "name":
         first, *family = value.split(" ")
-        group = KIND[first]
+        script = "cyrillic" if "а" <= first[-1].lower() <= "ё" else "greek" if "ά" <= first[-1].lower() <= "ώ" else "latin"
+        group = KIND.get(first.split("-")[0]) or f"{script} {('female', 'male')[draw(2)]}"
         start, middle, end = FAMILY[group.split()[0]]
-        new = [start[draw(len(start))] + "".join(middle[draw(len(middle))] for _ in range(1 + longer)) + end[draw(len(end))]
-               for _ in family]
-        return " ".join([NAMES[group][draw(len(NAMES[group]))], *new])
+
+        def other(word: str) -> str:
+            if word.islower():
+                return word
+            if word.endswith("."):
+                return start[draw(len(start))][0] + "."
+            return start[draw(len(start))] + "".join(middle[draw(len(middle))] for _ in range(1 + longer)) + end[draw(len(end))]
+
+        # A single word that is no known first name is a family name; few first names exist, so later attempts are built too.
+        given = family or (first in KIND and not longer)
+        return " ".join([NAMES[group][draw(len(NAMES[group]))] if given else other(first), *map(other, family)])
     if kind == "email":
         local, _, domain = value.partition("@")
         return f"{_same_form(local + "a" * longer, draw)}@{_same_form(domain.rpartition('.')[0], draw)}.{domain.rpartition('.')[2]}"
@@ -129,6 +185,43 @@ def surrogate(value: str, kind: str, key: bytes, attempt: int = 0) -> str:
     return _same_form(value + "0" * longer, draw, 4 if value.startswith("AKIA") else 2 if value[:2].isupper() else 0)
 
 
+def _parts(value: str, new: str) -> dict[str, str]:
+    """What each part of a name becomes, also in capitals."""
+    pairs = [(a, b) for a, b in zip(value.split(" "), new.split(" ")) if not a.islower() and not a.endswith(".")]
+    return {a.upper(): b.upper() for a, b in pairs} | dict(pairs)
+
+
+def replace_entities(text: str, made: Callable[[str, str], str]) -> tuple[str, int]:
+    """The text with ``made(value, kind)`` for each piece of personal data, and how many were replaced.
+
+    Where a part of a full name stands alone, it becomes the same part of the surrogate:
+    that of the last person so named before, or else of the first one after.
+    """
+    found = [(start, end, kind, made(text[start:end], kind)) for start, end, kind in entities(text)]
+    parts = {}
+    for start, end, kind, new in reversed(found):
+        if kind == "name" and " " in text[start:end]:
+            parts |= _parts(text[start:end], new)
+    for start, end, kind, new in found:
+        if kind == "name" and " " not in text[start:end]:
+            parts = _parts(text[start:end], new) | parts
+    alone = re.compile(r"(?<!\w)(?:" + "|".join(map(re.escape, sorted(parts, key=len, reverse=True))) + r")(?!\w)") if parts else None
+    pieces, at, n = [], 0, len(found)
+    for start, end, kind, new in [*found, (len(text), len(text), "", "")]:
+        between = text[at:start]
+        if alone:
+            between, more = alone.subn(lambda m: parts[m[0]], between)
+            n += more
+        if kind == "name":
+            if " " in text[start:end]:
+                parts |= _parts(text[start:end], new)
+            else:
+                new = parts[text[start:end]]
+        pieces += [between, new]
+        at = end
+    return "".join(pieces), n
+
+
 def find_entities(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``id``, kind and value of all personal data."""
     def find(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -191,13 +284,9 @@ def replace_personal_data(docs: DataFrame, key: bytes, id: str = "doc_id", text:
         for texts, retried in batches:
             out = []
             for text, special in zip(texts, retried):
-                pieces, at, n = [], 0, 0
                 turns = {} if special is None else {(s["kind"], s["value"]): s["attempt"] for s in special}
-                for start, end, kind in entities(text or ""):
-                    value = text[start:end]
-                    pieces += [text[at:start], surrogate(value, kind, key, turns.get((kind, value), 0))]
-                    at, n = end, n + 1
-                out.append((text if text is None else "".join(pieces) + text[at:], n))
+                new, n = replace_entities(text or "", lambda v, k: surrogate(v, k, key, turns.get((k, v), 0)))
+                out.append((text if text is None else new, n))
             yield pd.DataFrame(out, columns=["text", "replaced"])
 
     new = F.pandas_udf(rewrite, "text string, replaced long")("text", "special")

@@ -293,6 +293,16 @@ def test_personal_data_goes_and_the_rest_stays(spark):
     assert found[1]["text"].startswith("Ask ") and found[1]["text"].endswith(". Version 2.0 of 3,500 pages.")
 
 
+def test_names_by_context_and_single_mentions():
+    # Made up for the test.
+    text = ("Dear Xaver,\nJennifer Smith met Dr. Okonkwo and Alice von Berg. Smith left; Jennifer's car and BERG stayed. Marie était là."
+            "\nKind regards,\nZelda O'Brien")
+    new, n = surrogates.replace_entities(text, lambda v, k: surrogates.surrogate(v, k, b"k"))
+    assert n == 8 and not any(p in new for p in ["Xaver", "Jennifer", "Smith", "Okonkwo", "Alice", "Berg", "BERG", "Zelda", "Brien"])
+    first, family = new.split("\n")[1].split(" ")[:2]
+    assert f"{family} left; {first}'s car" in new and "Marie était là." in new
+
+
 def test_search_matches_brute_force(spark):
     rng = np.random.default_rng(8)
     vectors = np.concatenate([rng.normal(c, 0.2, (150, 6)) for c in (-1, 0, 2)] + [np.ones((60, 6))]).astype(np.float32)
