@@ -70,11 +70,18 @@ NOBODY = "Sir|Sirs|Madam|All|Everyone|Team|Friend|Friends|Customer|Reader|World|
 CLOSINGS = ("[Rr]egards|[Ss]incerely|[Bb]est wishes|Yours truly|Cheers|Grüßen?|Gruß|Cordialement|Saludos|Atentamente|С уважением|"
             "Με εκτίμηση")
 INTRODUCTIONS = "[Mm]y name is|[Ii]ch heiße|[Mm]ein Name ist|[Jj]e m['’]appelle|[Mm]e llamo|[Mm]i nombre es|[Мм]еня зовут|[Μμ]ε λένε"
+SECRETS = (r"passw(?:or)?d|passwort|passphrase|pwd|contraseña|mot de passe|api[_ -]?key|access[_ -]?key|private[_ -]?key|"
+           r"secret(?:[_ -]?(?:access[_ -]?)?key)?|token")
+HEX, V4 = "[0-9a-fA-F]{1,4}", r"(?:\d{1,3}\.){3}\d{1,3}"
 PATTERNS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
-    "secret": r"AKIA[0-9A-Z]{16}\b|(?<=password=)\S+|(?<=token = \")[^\"\s]+",
-    "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
-    "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}[-.]\d{3}[-.]\d{4}(?!\d)",
+    "secret": r"AKIA[0-9A-Z]{16}\b|(?i:" + SECRETS + r""")["']?\s*(?:=>|:=|[:=])\s*(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']\S*))""",
+    "ip": rf"(?<![\d.:]){V4}(?![\d.]*\d)|(?<![\w:.])(?=[0-9a-fA-F]{{0,4}}:)(?:(?:{HEX}:){{7}}{HEX}|(?:{HEX}:){{6}}{V4}"
+          rf"|(?:{HEX}(?::{HEX}){{0,6}})?::(?:{HEX}:){{0,6}}(?:{V4}|{HEX})|{HEX}(?::{HEX}){{0,6}}::)(?![\w:]|\.\d)",
+    "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}[-. ]\d{3}[-. ]\d{4}(?!\d)"
+             # France; Germany, Britain and others with an area code; Spain.
+             r"|(?<![\w.,-])(?:0[1-9](?:[ .-]?\d{2}){4}|\(0\d{1,4}\) ?\d{3,8}(?:[ -]\d{1,5})*|0\d{2,4}(?: ?/ ?|[ -])\d{3,8}(?:[ -]\d{1,5})*"
+             r"|[6-9]\d{2}(?:[ .-]\d{3}[ .-]\d{3}|(?:[ .-]\d{2}){3}))(?![\w-]|[.,]\d| \d)",
     "number": r"(?<![\d.-])\d{3}-\d{2}-\d{4}(?![\d-])|(?<![\w.-])(?:\d[ -]?){12,18}\d(?![\w-])|\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}\b",
     "name": rf"(?<!\w)(?={CAPITAL})(?:{'|'.join(KIND)})(?:-{WORD})?(?: {CAPITAL}\.)?(?: (?:von|van|de|del|der|den|la|le|di|da|dos|zu)){{0,3}} {FULL}"
             rf"|(?<!\w)(?:(?:{TITLES})\.? (?:(?:{TITLES})\.? )*({FULL})|(?:{GREETINGS}) (?!(?:{NOBODY})\b)({FULL})(?=\s*[,!:\n])"
@@ -85,7 +92,7 @@ NAME_START = re.compile(rf"[{CAPITAL[1:-1]}rsbmijмμ](?<!\w\w)(?:(?<={CAPITAL})
                         r"|i nombre|еня|ε λένε))")
 COMPILED = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
 # What a text must hold before a slow pattern is tried.
-HINTS = {"email": re.compile("@"), "secret": re.compile("AKIA|password=|token = "), "name": re.compile("")}
+HINTS = {"email": re.compile("@"), "secret": re.compile("AKIA|[:=]"), "name": re.compile(""), "ip": re.compile(r"\d\.\d|:[0-9a-fA-F]*:")}
 DIGIT = re.compile(r"\d")
 # Up to so many documents with colliding values are sent to all executors.
 SMALL = 10_000
@@ -175,11 +182,15 @@ def surrogate(value: str, kind: str, key: bytes, attempt: int = 0) -> str:
     if kind == "email":
         local, _, domain = value.partition("@")
         return f"{_same_form(local + "a" * longer, draw)}@{_same_form(domain.rpartition('.')[0], draw)}.{domain.rpartition('.')[2]}"
+    if kind == "ip" and ":" in value:
+        # An IPv4 address at the end stays one.
+        return re.sub(r"\d+(?:\.\d+)+|[0-9a-fA-F]+", lambda m: ".".join(str(1 + draw(254)) for _ in range(4)) if "." in m[0]
+                      else f"{1 + draw(65535):x}", value)
     if kind == "ip":
         return ".".join(str(1 + draw(254)) for _ in range(4))
     if kind == "phone":
-        lead = re.match(r"\+\d{1,3}(?=\D)|", value)
-        return _same_form(value, draw, lead.end())
+        lead = re.match(r"\+\d{1,3}(?=\D)|\(?0|", value)
+        return _same_form(value + "0" * longer, draw, lead.end())
     if kind == "number" and value.replace(" ", "").replace("-", "").isdigit() and len(value) > 11:
         return _luhn(_same_form(value, draw, 1))
     return _same_form(value + "0" * longer, draw, 4 if value.startswith("AKIA") else 2 if value[:2].isupper() else 0)

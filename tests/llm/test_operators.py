@@ -303,6 +303,18 @@ def test_names_by_context_and_single_mentions():
     assert f"{family} left; {first}'s car" in new and "Marie était là." in new
 
 
+@pytest.mark.parametrize("kind, before, value", [
+    # Made up for the test.
+    *[("phone", "call ", v) for v in ("01 42 68 53 00", "030 1234567", "212 555 0123", "(089) 123456", "612 34 56 78", "020 7946 0958")],
+    *[("ip", "host ", v) for v in ("2001:db8::8a2e:370:7334", "fe80::1", "2001:db8:0:0:1:0:0:1", "::ffff:10.1.2.3", "10.1.2.3")],
+    *[("secret", b, "s3cr3tv4lue") for b in ('token="', "api_key: ", "PASSWORD = '", '"client_secret": "', "password=")]])
+def test_forms_of_personal_data(kind, before, value):
+    text = f"Then {before}{value}" + (before[-1] if before[-1] in "'\"" else "") + " at 12:30:45 on 2024-01-02."
+    assert [(text[a:b], k) for a, b, k in surrogates.entities(text)] == [(value, kind)]
+    new = surrogates.surrogate(value, kind, b"k")
+    assert new != value and [k for *_, k in surrogates.entities(text.replace(value, new))] == [kind]
+
+
 def test_search_matches_brute_force(spark):
     rng = np.random.default_rng(8)
     vectors = np.concatenate([rng.normal(c, 0.2, (150, 6)) for c in (-1, 0, 2)] + [np.ones((60, 6))]).astype(np.float32)
