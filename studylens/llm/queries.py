@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studylens.config import new_work_dir
-from studylens.llm import (decontamination, language_id, mixing, sharding, simhash, surrogates, token_counts, token_files,
-                           toxicity, vector_search)
+from studylens.llm import (chat_format, decontamination, language_id, mixing, sharding, simhash, surrogates, token_counts,
+                           token_files, toxicity, vector_search)
 
 SHARDS = 8
 
@@ -97,3 +97,15 @@ def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataF
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents by three-word shingles and at most two differing bits."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"), words=3, bits=2)
+
+
+def conversation_digests(rows: DataFrame) -> DataFrame:
+    """Format all conversations of a table with a row for each turn, and read back what the marked texts say."""
+    chats = chat_format.canonical_turns(chat_format.records_of_rows(rows), "conv_id", "record")
+    formatted = chat_format.format_chats(chats, "conv_id")
+    told = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return formatted.select("conv_id", F.length("formatted").cast("long").alias("formatted_chars"),
+                            chat_format.read_turns(F.col("formatted")).alias("turns"),
+                            chat_format.read_learned(F.col("formatted"), F.col("loss")).alias("learned")).select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(told, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"), "formatted_chars")
