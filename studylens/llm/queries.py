@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studylens.config import new_work_dir
-from studylens.llm import (chat_format, decontamination, language_id, mixing, phrases, sharding, simhash, surrogates,
-                           token_counts, token_files, toxicity, vector_search)
+from studylens.llm import (chat_format, decontamination, language_id, lexical_search, mixing, phrases, sharding, simhash,
+                           surrogates, token_counts, token_files, toxicity, vector_search)
 
 SHARDS = 8
 
@@ -99,6 +99,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, data_dir, "documents"), words=3, bits=2)
 
 
+def documents_like_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty best documents for each benchmark item by the words they share."""
+    return lexical_search.search_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
 def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases of each language whose words stand together far more often than chance."""
     return phrases.find_phrases(_table(spark, data_dir, "documents"))
