@@ -23,47 +23,49 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from studylens.config import ensure_checkpoint_dir
-from studylens.llm.words import WordRows, made_once, share
+from studylens.llm.words import made_once, share
 from studylens.operators.joins import join_small
 
-# ASCII capitals in lower case; what ends a piece becomes a byte that no UTF-8 text holds.
-STOP = b"\xff"
+# ASCII capitals in lower case, tabs as spaces; what ends a piece becomes a byte that no UTF-8 text holds.
+STOP, SPACE = 255, 32
 STOPS = b".,;:!?\n\x0b\x0c\r"
-LETTERS = bytes.maketrans(bytes(range(65, 91)) + STOPS, bytes(range(97, 123)) + STOP * len(STOPS))
+LETTERS = bytes.maketrans(bytes(range(65, 91)) + b"\t" + STOPS, bytes(range(97, 123)) + b" " + bytes([STOP]) * len(STOPS))
 # Pairs of words are counted in 2 ** PAIR_BITS places; one bit of each place is sent to the executors, 16 MB in all.
 PAIR_BITS = 27
 WORD_BITS = 15
 SUFFIXES_AT_ONCE = 200_000
+# Random factors for the letters of a word by their place; those of very long words repeat.
+FACTORS = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """The words of a text in order, with ``STOP`` where a piece ends."""
-    return (text or "").encode("utf-8", "replace").translate(LETTERS).replace(STOP, b" \xff ").split()
+def _letters(text: str | None) -> bytes:
+    return (text or "").encode("utf-8", "replace").translate(LETTERS)
 
 
-def _hashes(words: list[bytes], numbers: WordRows) -> np.ndarray:
-    """A number for each word, 0 for ``STOP``."""
-    return np.concatenate([piece[:, 0] for piece in numbers.pieces(words)] or [np.zeros(0, np.uint64)])
-
-
-def _pairs(hashes: np.ndarray, lang: str) -> np.ndarray:
+def _pairs(letters: bytes, lang: str) -> np.ndarray:
     """The place in which each word and the next one are counted; -1 where a piece ends between them."""
-    first, second = hashes[:-1], hashes[1:]
-    mixed = first * np.uint64(0x9E3779B97F4A7C15) + second + np.uint64(xxh64_intdigest(lang.encode()) & 0xFFFFFFFF)
-    places = (mixed * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - PAIR_BITS)
-    return np.where((first == 0) | (second == 0), -1, places.astype(np.int64))
-
-
-def _numbers() -> WordRows:
-    return WordRows(lambda word: 0 if word == STOP else xxh64_intdigest(word) | 1, 1, np.uint64)
+    data = np.frombuffer(letters, np.uint8)
+    inside = np.concatenate([[False], (data != SPACE) & (data != STOP), [False]])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+    if len(starts) < 2:
+        return np.zeros(0, np.int64)
+    first = np.cumsum(sizes) - sizes
+    within = (np.arange(first[-1] + sizes[-1]) - np.repeat(first, sizes)) & 255
+    hashes = np.add.reduceat((data[inside[1:-1]] + np.uint64(1)) * FACTORS[within], first)
+    hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    own = np.uint64(xxh64_intdigest(lang.encode()) >> 1)
+    mixed = (hashes[:-1] ^ (hashes[:-1] >> np.uint64(29))) * FACTORS[0] + hashes[1:] + own
+    piece = np.searchsorted(np.flatnonzero(data == STOP), starts)
+    places = ((mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - PAIR_BITS)
+    return np.where(piece[:-1] == piece[1:], places.astype(np.int64), -1)
 
 
 def frequent_pairs(texts: DataFrame, least: int) -> dict[int, bytes]:
     """Which places count ``least`` pairs of words or more, as bits in pieces of 2 ** WORD_BITS."""
     def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbers = _numbers()
         for batch in batches:
-            found = [_pairs(_hashes(words_of(text), numbers), lang) for lang, text in zip(batch["lang"], batch["text"])]
+            found = [_pairs(_letters(text), lang) for lang, text in zip(batch["lang"], batch["text"])]
             place, n = np.unique(np.concatenate(found) if found else np.zeros(0, np.int64), return_counts=True)
             yield pd.DataFrame({"place": place[place >= 0].astype(np.int32), "n": n[place >= 0]})
 
@@ -85,7 +87,7 @@ def suffixes(texts: DataFrame, pairs: dict[int, bytes], longest: int) -> DataFra
     shared = share(texts.sparkSession.sparkContext, pairs)
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        flags, numbers = made_once(shared, _as_flags), _numbers()
+        flags = made_once(shared, _as_flags)
         counts: defaultdict[str, Counter] = defaultdict(Counter)
 
         def rows() -> Iterator[pd.DataFrame]:
@@ -95,18 +97,16 @@ def suffixes(texts: DataFrame, pairs: dict[int, bytes], longest: int) -> DataFra
 
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
-                words = words_of(text)
-                hashes = _hashes(words, numbers)
-                places = _pairs(hashes, lang)
+                letters = _letters(text)
+                words, places = letters.replace(bytes([STOP]), b" ").split(), _pairs(letters, lang)
                 joined = (places >= 0) & (flags[places >> 3] >> (places & 7).astype(np.uint8) & 1 > 0)
                 # How many words each suffix has: as many as follow without a rare pair.
                 sizes = np.ones(len(words), np.int64)
                 for _ in range(longest - 1):
                     sizes[:-1] = np.where(joined, np.minimum(sizes[1:] + 1, longest), 1)
-                sizes[hashes == 0] = 0
                 for start in range(0, len(words), SUFFIXES_AT_ONCE):
                     part = enumerate(sizes[start:start + SUFFIXES_AT_ONCE].tolist(), start)
-                    counts[lang].update([words[at] if size == 1 else b" ".join(words[at:at + size]) for at, size in part if size])
+                    counts[lang].update([words[at] if size == 1 else b" ".join(words[at:at + size]) for at, size in part])
                     if sum(map(len, counts.values())) > SUFFIXES_AT_ONCE:
                         yield from rows()
         yield from rows()
