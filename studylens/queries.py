@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from .config import new_work_dir
 from .operators import (approx, conditions, countries, filters, history, impute, marts, panels,
                         quality, saved_views, upsert)
-from .plans import explorer, ingest, load, models
+from .plans import explorer, ingest, load, models, refresh
 from .schemas import LOADED_AT, STUDY_COLUMNS
 from .sources import pages as pg
-from .sources import csv_files, jdbc, tables, warehouse
+from .sources import csv_files, durable, jdbc, tables, warehouse
 
 UTC = _dt.timezone.utc
 _log = logging.getLogger("studylens")
@@ -33,7 +33,15 @@ REPORT_START = _dt.date(2021, 1, 1)
 REPORT_END = _dt.date(2024, 1, 1)
 
 
+# Names the folder of the nightly job's tables; reports then read its study table.
+NIGHTLY_SETTING = "studylens.nightly.root"
+
+
 def _t(spark: SparkSession, data_dir: str, as_of: _dt.datetime | None = None) -> DataFrame:
+    """The study table that reports start from: the nightly job's if the session names one, else folded here."""
+    root = spark.conf.get(NIGHTLY_SETTING, None)
+    if root and as_of is None:
+        return durable.read(spark, root, "study_table")
     return upsert.study_table(tables.study_loads(spark, data_dir), as_of)
 
 
@@ -45,7 +53,7 @@ def _report_filter(**kw) -> filters.FilterSpec:
 
 def study_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """T: every accepted flat batch folded by key (not written)."""
-    return _t(spark, data_dir)
+    return upsert.study_table(tables.study_loads(spark, data_dir))
 
 
 def staging_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,12 +318,25 @@ def check_batch_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every landed JSON run onto T; publish the table, its snapshot and the quarantine."""
-    t = _t(spark, data_dir)
+    t = study_table(spark, data_dir)
     res = ingest.ingest_pages(t, tables.study_pages(spark, data_dir), tables.ingest_runs(spark, data_dir),
                               new_work_dir(spark, "ingest"))
     return res.table
 
 
+def nightly_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Bring the durable study table and all models up to date with what has landed; all rows of the marts.
+
+    Give the same ``root`` every night.  Set ``studylens.nightly.root`` to it in the
+    sessions whose reports should start from its study table.
+    """
+    root = root or new_work_dir(spark, "nightly")
+    # The star lets the stream take a single file as well as a folder of files.
+    refresh.nightly_refresh(spark, root, tables.study_loads(spark, data_dir), tables.table_path(data_dir, "study_pages*"),
+                            tables.ingest_runs(spark, data_dir))
+    return refresh.mart_rows(spark, root)
+
+
 # --- explorer view, models and sinks ------------------------------------------------
 
 def explore_default_view(spark: SparkSession, data_dir: str) -> DataFrame:
