@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import ensure_checkpoint_dir
-from ..functions.countries import country_tokens, is_placeholder
+from ..functions.countries import country_names, country_tokens, is_placeholder
 from ..functions.dates import month_start, parse_full_date
 from ..functions.labels import status_label
 from ..functions.text import strip_unicode
+from ..schemas import KEY
+from .joins import join_small
 
 def country_status_matrix(t: DataFrame) -> DataFrame:
     """Tokens (without 'none') per (country, status label); repeats within a study count."""
@@ -89,3 +91,32 @@ def country_name_variants(t: DataFrame) -> DataFrame:
     forms = keyed.groupBy("normalised").agg(F.count(F.lit(1)).alias("_forms"))
     return (keyed.join(forms.where("_forms > 1"), "normalised", "left_semi")
             .select("normalised", "country", "n"))
+
+
+MAPPING = "spelling string, canonical string, n bigint, reviewed string"
+
+
+def country_mapping(t: DataFrame, reviewed: DataFrame | None = None) -> DataFrame:
+    """One row for each spelling of a country: its canonical name, its count, and what a reviewer has set.
+
+    Names that differ only in case are one country.  Its name is the one that a reviewer
+    has set for any of its spellings in ``reviewed``, a mapping from an earlier run, or else
+    the most frequent spelling; ties go to the first by code point.  'none' is no country.
+    """
+    counts = (t.select(F.explode(country_names("location_country")).alias("spelling")).groupBy("spelling")
+              .agg(F.count(F.lit(1)).alias("n")).withColumn("_country", F.lower("spelling")).where("_country <> 'none'"))
+    most = Window.partitionBy("_country").orderBy(F.desc("n"), "spelling")
+    if reviewed is None:
+        mapping = counts.withColumn("reviewed", F.lit(None).cast("string"))
+    else:
+        mapping = counts.join(reviewed.where("reviewed is not null").select("spelling", "reviewed"), "spelling", "left")
+    whole = most.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    name = F.coalesce(F.first("reviewed", ignorenulls=True).over(whole), F.first("spelling").over(whole))
+    return mapping.select("spelling", name.alias("canonical"), "n", "reviewed")
+
+
+def canonical_countries(t: DataFrame, mapping: DataFrame) -> DataFrame:
+    """(nct_id, country): the canonical name of every country a study names, once each."""
+    named = t.select(KEY, F.explode(F.array_distinct(country_names("location_country"))).alias("spelling"))
+    return join_small(named, mapping.select("spelling", F.col("canonical").alias("country")), "spelling").select(
+        KEY, "country").distinct()

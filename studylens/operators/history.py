@@ -116,3 +116,16 @@ def late_landings(loads: DataFrame) -> DataFrame:
     pairs = join_small(other, late, (F.col("o_run_id") > F.col("run_id")) & (F.col("o_loaded_at") < F.col("loaded_at")))
     return (pairs.groupBy("run_id", "loaded_at", "n_rows")
             .agg(F.count(F.lit(1)).alias("n_overtaken")))
+
+
+def study_versions(loads: DataFrame) -> DataFrame:
+    """Every state a study has had, with the time span in which it was current.
+
+    Applied rows with the same seven attributes as the row before belong to the same
+    version.  ``valid_to`` is null for the newest version.  A version replaced by a batch
+    with the same load time has no length, but stays.
+    """
+    changes = applied_history(loads).where((F.col("apply_seq") == 1) | attributes_differ())
+    w = Window.partitionBy(KEY).orderBy(*apply_order())
+    return changes.select(KEY, F.row_number().over(w).alias("version_no"), *ATTRIBUTES,
+                          F.col("loaded_at").alias("valid_from"), F.lead("loaded_at").over(w).alias("valid_to"))

@@ -1,7 +1,7 @@
-"""Predict missing study types from titles, conditions, countries and status.
+"""Predict missing study types from titles, conditions, countries, status and other loads.
 
-A Spark ML pipeline: the four text fields become prefixed word tokens, hashed
-into a sparse term-frequency vector, and a multinomial logistic regression is
+A Spark ML pipeline: the four text fields become prefixed word tokens, together with the
+type that the study's newest other load gives, hashed into a sparse term-frequency vector, and a multinomial logistic regression is
 trained on studies with a known type, its regularisation picked on a validation
 split of the training studies.  Training, scoring and evaluation all run as
 distributed Spark jobs.
@@ -18,8 +18,10 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.text import strip_unicode
 from ..schemas import KEY
 from .joins import written_once
+from .upsert import accepted_rows, apply_order, batch_verdicts, clean_loads, latest_per_key
 
 LABELS = ["INTERVENTIONAL", "OBSERVATIONAL", "EXPANDED_ACCESS"]
 FEATURE_FIELDS = {"ti": "brief_title", "co": "condition", "lc": "location_country", "st": "overall_status"}
@@ -33,9 +35,21 @@ class ImputeResult:
     holdout_size: int
 
 
+def other_types(loads: DataFrame) -> DataFrame:
+    """(nct_id, other_type): the newest known type in the rows of all runs but the one the table's row comes from."""
+    rows = clean_loads(loads).where(F.col(KEY).isNotNull()).select(
+        KEY, "run_id", "row_no", "loaded_at", F.upper(strip_unicode("study_type")).alias("type"))
+    # A run with a missing key is refused, so all rows are judged, not only those with a key.
+    own = latest_per_key(accepted_rows(rows, batch_verdicts(clean_loads(loads))), apply_order()).select(
+        KEY, F.col("run_id").alias("own_run"))
+    others = rows.where(F.col("type").isin(LABELS)).join(own, KEY).where("run_id <> own_run")
+    return others.groupBy(KEY).agg(F.max_by("type", F.struct("loaded_at", "run_id", "row_no", "type")).alias("other_type"))
+
+
 def feature_tokens(df: DataFrame) -> DataFrame:
-    """Adds ``tokens``: lower-case words of each field, prefixed by the field."""
-    return df.withColumn("tokens", F.concat(*[field_tokens(c, p) for p, c in FEATURE_FIELDS.items()]))
+    """Adds ``tokens``: lower-case words of each field, prefixed by the field, and the type in other loads."""
+    other = F.array(F.concat(F.lit("other:"), F.coalesce("other_type", F.lit("none"))))
+    return df.withColumn("tokens", F.concat(other, *[field_tokens(c, p) for p, c in FEATURE_FIELDS.items()]))
 
 
 def field_tokens(column: str, prefix: str):
@@ -77,11 +91,15 @@ def regularisation(train: DataFrame, grid: list[float] = REG_GRID) -> float:
     return max(reg for reg, score in scores.items() if score >= best - (best * (1 - best) / n) ** 0.5)
 
 
-def impute_study_type(t: DataFrame, holdout_digit: str = "0") -> ImputeResult:
+def impute_study_type(t: DataFrame, loads: DataFrame | None = None, holdout_digit: str = "0") -> ImputeResult:
     """Train on labelled studies except those whose key ends in ``holdout_digit``,
-    report accuracy on those, and predict every study whose type is NULL."""
+    report accuracy on those, and predict every study whose type is NULL.
+
+    ``loads`` are the landed rows that ``t`` was folded from; without them only the texts tell.
+    """
+    rows = t.withColumn("other_type", F.lit(None).cast("string")) if loads is None else t.join(other_types(loads), KEY, "left")
     # Written once: every fit and score reads these rows, not the landing history.
-    data = written_once(feature_tokens(t))
+    data = written_once(feature_tokens(rows))
     labelled = data.where(F.col("study_type").isin(LABELS))
     held = F.col(KEY).endswith(holdout_digit)
     train, test = labelled.where(~held), labelled.where(held)

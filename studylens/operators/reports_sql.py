@@ -62,6 +62,17 @@ WHERE seq = 1 OR p1 IS DISTINCT FROM condition OR p2 IS DISTINCT FROM brief_titl
    OR p6 IS DISTINCT FROM location_country OR p7 IS DISTINCT FROM last_update_post_date
 """
 
+STUDY_VERSIONS_SQL = f"""
+{_HISTORY}
+SELECT nct_id, CAST(row_number() OVER v AS INTEGER) AS version_no, condition, brief_title, overall_status, study_type,
+       start_date, location_country, last_update_post_date, loaded_at AS valid_from, lead(loaded_at) OVER v AS valid_to
+FROM h
+WHERE seq = 1 OR p1 IS DISTINCT FROM condition OR p2 IS DISTINCT FROM brief_title
+   OR p3 IS DISTINCT FROM overall_status OR p4 IS DISTINCT FROM study_type OR p5 IS DISTINCT FROM start_date
+   OR p6 IS DISTINCT FROM location_country OR p7 IS DISTINCT FROM last_update_post_date
+WINDOW v AS (PARTITION BY nct_id ORDER BY loaded_at, run_id)
+"""
+
 STATUS_TRANSITIONS_SQL = f"""
 {_HISTORY}
 SELECT prev_label AS from_status, label AS to_status, count(*) AS n FROM h

@@ -19,7 +19,7 @@ from ..functions.labels import status_label, type_label
 from ..functions.text import like_pattern, strip_unicode
 from ..schemas import KEY
 from .joins import join_small
-from .panels import LISTING_ROWS, TOP_COUNTRIES, recency_key
+from .panels import LISTING_COLUMNS, LISTING_ROWS, TOP_COUNTRIES, recency_key
 
 
 def _clean(arr: str):
@@ -85,10 +85,30 @@ def saved_view_top_countries(t: DataFrame, views: DataFrame, k: int = TOP_COUNTR
     return counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
 
 
-def saved_view_listing(t: DataFrame, views: DataFrame, k: int = LISTING_ROWS) -> DataFrame:
-    """First ``k`` studies per view by recency; the group limit runs before the shuffle."""
-    m = matched_studies(t, views)
+def _listed(t: DataFrame, views: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` studies of each view by recency, with position; the group limit runs before the shuffle."""
     w = Window.partitionBy("filter_id").orderBy(recency_key().desc_nulls_last(), F.col(KEY).asc())
-    return (m.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
-            .select("filter_id", KEY, F.col("position").cast("int").alias("position")))
+    return matched_studies(t, views).withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
+
+
+def saved_view_listing(t: DataFrame, views: DataFrame, k: int = LISTING_ROWS) -> DataFrame:
+    return _listed(t, views, k).select("filter_id", KEY, F.col("position").cast("int").alias("position"))
 
+
+def listing_rows(t: DataFrame, views: DataFrame, k: int = LISTING_ROWS) -> DataFrame:
+    """filter_id, position and the columns of the listing, with display labels."""
+    labels = {"overall_status": status_label("overall_status"), "study_type": type_label("study_type")}
+    return _listed(t, views, k).withColumns(labels).select("filter_id", "position", *LISTING_COLUMNS)
+
+
+def view_changes(before: DataFrame, after: DataFrame, views: DataFrame) -> DataFrame:
+    """filter_id, owner, nct_id and change ('entered' or 'left') of studies that pass a view in one of two tables only.
+
+    Only studies that differ between the tables can do so, so it is enough to give those.
+    """
+    old = matched_studies(before, views).select("filter_id", KEY)
+    new = matched_studies(after, views).select("filter_id", KEY)
+    both = old.withColumn("_side", F.lit(-1)).unionByName(new.withColumn("_side", F.lit(1)))
+    moved = both.groupBy("filter_id", KEY).agg(F.sum("_side").alias("_side")).where("_side <> 0")
+    return join_small(moved, views.select("filter_id", "owner"), "filter_id").select(
+        "filter_id", "owner", KEY, F.when(F.col("_side") > 0, "entered").otherwise("left").alias("change"))

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from .config import new_work_dir
 from .operators import (approx, conditions, countries, filters, history, impute, marts, panels,
                         quality, saved_views, upsert)
-from .plans import explorer, ingest, load, models, refresh
+from .operators.joins import join_small, written_once
+from .plans import documents, explorer, ingest, load, models, refresh
 from .schemas import LOADED_AT, STUDY_COLUMNS
 from .sources import pages as pg
 from .sources import csv_files, durable, jdbc, tables, warehouse
@@ -183,6 +184,29 @@ def saved_view_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_views.saved_view_listing(_t(spark, data_dir), tables.saved_filters(spark, data_dir))
 
 
+def saved_view_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Studies that entered or left a saved view through the landed JSON runs."""
+    t, pages = study_table(spark, data_dir), tables.study_pages(spark, data_dir)
+    runs = tables.ingest_runs(spark, data_dir)
+    landed = written_once(ingest.landed_rows(pages, runs))
+    # Only studies that the runs name can have changed.
+    after = written_once(ingest.apply_runs(t.limit(0), *ingest.run_batches(pages, runs, landed)))
+    before = join_small(t, after.select("nct_id"), "nct_id", "left_semi")
+    return saved_views.view_changes(before, after, tables.saved_filters(spark, data_dir))
+
+
+def saved_view_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the listing of every saved view that has studies as a CSV file of its own, and read the files back."""
+    rows = saved_views.listing_rows(_t(spark, data_dir), tables.saved_filters(spark, data_dir))
+    path = new_work_dir(spark, "view-exports") + "/listings"
+    rows = written_once(rows)
+    layout = rows.drop("position").schema
+    if rows.isEmpty():
+        return rows
+    csv_files.export_file_per_group(rows, path, "filter_id", "position")
+    return csv_files.read_file_per_group(spark, path, layout, "filter_id")
+
+
 # --- keyed load, snapshots and history ------------------------------------------
 
 def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,6 +233,11 @@ def load_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.load_change_log(tables.study_loads(spark, data_dir))
 
 
+def study_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state each study has had, with its time span."""
+    return history.study_versions(tables.study_loads(spark, data_dir))
+
+
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.status_transitions(tables.study_loads(spark, data_dir))
 
@@ -267,6 +296,26 @@ def country_month_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     return countries.country_month_starts(_t(spark, data_dir))
 
 
+def country_name_cleanup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each study's countries by canonical name.
+
+    The mapping of spellings is kept as the table ``country_mapping`` below ``root`` for
+    people to review.  What :func:`review_country` sets there holds from the next run on.
+    """
+    root = root or new_work_dir(spark, "countries")
+    t = _t(spark, data_dir)
+    mapping = countries.country_mapping(t, durable.read(spark, root, "country_mapping", countries.MAPPING))
+    durable.commit(spark, root, {"country_mapping": durable.write(mapping, root, "country_mapping")})
+    return countries.canonical_countries(t, durable.read(spark, root, "country_mapping"))
+
+
+def review_country(spark: SparkSession, root: str, spelling: str, name: str | None) -> None:
+    """Set the canonical name of a country by one of its spellings, or with None take the setting back."""
+    mapping = durable.read(spark, root, "country_mapping").withColumn(
+        "reviewed", F.when(F.col("spelling") == spelling, F.lit(name)).otherwise(F.col("reviewed")))
+    durable.commit(spark, root, {"country_mapping": durable.write(mapping, root, "country_mapping")})
+
+
 def country_collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return countries.country_collaboration_components(_t(spark, data_dir))
 
@@ -304,6 +353,16 @@ def extract_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return pg.extract_dates(tables.study_pages(spark, data_dir))
 
 
+def study_site_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each study runs, by its newest document."""
+    return documents.site_directory(tables.study_pages(spark, data_dir), tables.ingest_runs(spark, data_dir))
+
+
+def sponsor_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each lead sponsor runs, by phase."""
+    return documents.sponsor_portfolio(tables.study_pages(spark, data_dir), tables.ingest_runs(spark, data_dir))
+
+
 def page_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.page_run_summary(tables.study_pages(spark, data_dir), tables.ingest_runs(spark, data_dir))
 
@@ -427,7 +486,7 @@ def approx_start_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_study_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted types for studies without one; the held-out accuracy is logged and kept in
     the view ``study_type_model_report`` beside them."""
-    res = impute.impute_study_type(_t(spark, data_dir))
+    res = impute.impute_study_type(study_table(spark, data_dir), tables.study_loads(spark, data_dir))
     _log.info("study type model: held-out accuracy %.4f vs majority %.4f over %d studies",
               res.holdout_accuracy, res.majority_accuracy, res.holdout_size)
     spark.createDataFrame([(res.holdout_accuracy, res.majority_accuracy, res.holdout_size)],

@@ -43,6 +43,24 @@ def test_predicts_every_untyped_study(spark):
     assert res.holdout_accuracy >= res.majority_accuracy - 0.02
 
 
+def test_other_loads_tell_the_type(spark):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    q.impute_study_type(spark, d).collect()
+    r = spark.table("study_type_model_report").first()
+    assert r.holdout_accuracy >= r.majority_accuracy + 0.05
+
+
+def test_the_row_of_the_table_is_no_feature(spark):
+    # Made up: study A has its type in the newest run only, B also in an older one.
+    rows = [(1, 0, "2024-01-01", "A", None), (1, 1, "2024-01-01", "B", " Observational"), (2, 0, "2024-01-02", "A", "OBSERVATIONAL"),
+            (2, 1, "2024-01-02", "B", "INTERVENTIONAL"), (3, 0, "2024-01-03", None, "INTERVENTIONAL"), (3, 1, "2024-01-03", "A", "EXPANDED_ACCESS")]
+    loads = spark.createDataFrame(rows, "run_id long, row_no int, at string, nct_id string, study_type string")
+    loads = loads.withColumn("loaded_at", F.to_timestamp("at")).withColumns(
+        {c: F.lit(None).cast("string") for c in STUDY_COLUMNS if c not in ("nct_id", "study_type")})
+    # Run 3 is refused for its missing key, so the table has A's row of run 2, and run 3 is another load.
+    assert dict(impute.other_types(loads).collect()) == {"A": "EXPANDED_ACCESS", "B": "OBSERVATIONAL"}
+
+
 def test_job_reports_holdout_accuracy(spark):
     d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     q.impute_study_type(spark, d).collect()
