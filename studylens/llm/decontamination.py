@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from studylens.config import ensure_checkpoint_dir
+from studylens.llm.surrogates import KIND
 from studylens.llm.words import LONGEST_KEPT, made_once, share
 
 WINDOW = 5
@@ -46,6 +47,9 @@ UNITS = set("mm cm m km in ft yd mi inch inches foot feet yard yards mile miles
             "ml l litre litres liter liters gallon gallons s sec min h hr hrs second seconds minute minutes hour hours "
             "day days week weeks month months year years mph kmh % percent degrees celsius fahrenheit dollar dollars "
             "euro euros cent cents usd eur gbp w kw v a hz j kj n pa kpa mol".split())
+# Where a sentence holds one of these, all nouns have capitals, so only common first names tell who is meant.
+GERMAN = set("der das dem des und ist ein eine einen einem einer eines nicht mit für auf im zum zur von vom bei aus nach wie "
+             "viele warum wer wo welche welcher welches sind wird werden hat wurde".split())
 # Which capitalised words are names: none, those within a sentence, or all.
 NO_NAMES, WITHIN, ALL = 0, 1, 2
 # The form of whole short items.
@@ -53,13 +57,14 @@ WHOLE = 3
 WINDOW_SCHEMA = "array<struct<window: long, at: int, kinds: array<byte>, values: array<long>>>"
 
 
-def _packed(low: str, kind: int, ends: bool, real: bool) -> int:
-    return xxh64_intdigest(low.encode("utf-8", "replace")) >> 5 << 4 | kind << 2 | ends << 1 | real
+def _packed(low: str, kind: int, ends: bool, real: bool, given: bool = False) -> int:
+    number = xxh64_intdigest(low.encode("utf-8", "replace")) >> 7 << 6
+    return number | (low in GERMAN) << 5 | given << 4 | kind << 2 | ends << 1 | real
 
 
 def word_facts(word: str) -> int:
-    """A word's hash and, in the last four bits, the placeholder type it can have (two bits), whether it ends a
-    sentence, and whether it is a word."""
+    """A word's hash and, in the last six bits, whether it is in ``GERMAN``, whether it is a common first name, the
+    placeholder type it can have (two bits), whether it ends a sentence, and whether it is a word."""
     if word.islower() and word.isalpha():
         return _packed(word, NUMBER if word in NUMBER_WORDS else UNIT if word in UNITS else 0, False, True)
     if word == LINE_END:
@@ -75,7 +80,7 @@ def word_facts(word: str) -> int:
         kind = UNIT
     elif bare[:1].isupper() and (len(bare) > 1 and not bare.isupper()):
         kind = NAME
-    return _packed(low, kind, last in tuple(".!?:"), bool(bare))
+    return _packed(low, kind, last in tuple(".!?:"), bool(bare), bare in KIND)
 
 
 class WordFacts(dict):
@@ -100,7 +105,14 @@ def read_words(text: str, known: WordFacts) -> tuple[np.ndarray, np.ndarray, np.
     facts = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
     ends, real = np.cumsum(facts >> 1 & 1), np.flatnonzero(facts & 1)
     before = np.where(real > 0, ends[real - 1], 0) if len(real) else real
-    return facts[real] >> 4, facts[real] >> 2 & 3, np.diff(before, prepend=-1) > 0
+    facts, opening = facts[real], np.diff(before, prepend=-1) > 0
+    kind = facts >> 2 & 3
+    if (facts & 32).any():
+        german = np.logical_or.reduceat(facts & 32 > 0, np.flatnonzero(opening))[np.cumsum(opening) - 1]
+        given = facts & 16 > 0
+        # A first name, or the word after one.
+        kind[(kind == NAME) & german & ~(given | np.concatenate([[False], given[:-1]]))] = 0
+    return facts >> 6, kind, opening
 
 
 def template(value: np.ndarray, kind: np.ndarray, opening: np.ndarray, names: int) -> tuple[np.ndarray, np.ndarray]:
@@ -164,8 +176,9 @@ def benchmark_windows(benchmark: DataFrame, item: str = "item_id", text: str = "
 
     Each item is taken with its names as ordinary words, so that copies in lower or upper
     case are found too, and as placeholders, without and with the words that open a
-    sentence, so that a question about another person is found wherever the name stands.  An item whose template is shorter than
-    a window is also one window as a whole, in the form WHOLE.
+    sentence, so that a question about another person is found wherever the name stands.
+    An item whose template is shorter than a window is also one window as a whole, in the
+    form WHOLE.
     """
     def describe(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         facts = WordFacts()

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hmac
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -67,15 +69,23 @@ TITLES = ("Mr Mrs Ms Miss Dr Prof Professor Herr Herrn Frau Monsieur Madame Mme
 GREETINGS = ("Dear Hi Hello Hey Liebe Lieber Hallo Cher Chère Bonjour Querido Querida Estimado Estimada Hola Дорогой Дорогая "
              "Уважаемый Уважаемая Αγαπητέ Αγαπητή").replace(" ", "|")
 NOBODY = "Sir|Sirs|Madam|All|Everyone|Team|Friend|Friends|Customer|Reader|World|Welt|Monsieur|Madame|Señor|Señora|Damen"
+# After a first name these tell a place, not a person.
+PLACES = set("Station River Street Road Avenue Boulevard Lane Square Park Lake Island Islands Bay Beach Hill Hills Mountain Mountains "
+             "Valley Creek Falls Forest Bridge Airport University College School Hospital Museum Library Church Cathedral Castle "
+             "County City Town District Province Desert Canyon Texas Virginia Mississippi Florida Tennessee Ohio Georgia Alabama "
+             "Straße Platz Bahnhof Fluss See Brücke Rue Gare Place Pont Calle Plaza Puente".split())
 CLOSINGS = ("[Rr]egards|[Ss]incerely|[Bb]est wishes|Yours truly|Cheers|Grüßen?|Gruß|Cordialement|Saludos|Atentamente|С уважением|"
             "Με εκτίμηση")
 INTRODUCTIONS = "[Mm]y name is|[Ii]ch heiße|[Mm]ein Name ist|[Jj]e m['’]appelle|[Mm]e llamo|[Mm]i nombre es|[Мм]еня зовут|[Μμ]ε λένε"
 SECRETS = (r"passw(?:or)?d|passwort|passphrase|pwd|contraseña|mot de passe|api[_ -]?key|access[_ -]?key|private[_ -]?key|"
            r"secret(?:[_ -]?(?:access[_ -]?)?key)?|token")
+# A key word followed by one of these is just talked about.
+PROSE = "the|an?|of|to|is|in|for|and|or|this|that|der|die|das|eine?|la|le|el|une?|una"
 HEX, V4 = "[0-9a-fA-F]{1,4}", r"(?:\d{1,3}\.){3}\d{1,3}"
 PATTERNS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
-    "secret": r"AKIA[0-9A-Z]{16}\b|(?i:" + SECRETS + r""")["']?\s*(?:=>|:=|[:=])\s*(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']\S*))""",
+    "secret": r"AKIA[0-9A-Z]{16}\b|(?i:" + SECRETS + r""")["']?\s*(?:=>|:=|[:=])\s*"""
+              r"""(?:"([^"\n]+)"|'([^'\n]+)'|(?!(?:""" + PROSE + r""")\b)([^\s"']\S*))""",
     "ip": rf"(?<![\d.:]){V4}(?![\d.]*\d)|(?<![\w:.])(?=[0-9a-fA-F]{{0,4}}:)(?:(?:{HEX}:){{7}}{HEX}|(?:{HEX}:){{6}}{V4}"
           rf"|(?:{HEX}(?::{HEX}){{0,6}})?::(?:{HEX}:){{0,6}}(?:{V4}|{HEX})|{HEX}(?::{HEX}){{0,6}}::)(?![\w:]|\.\d)",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}[-. ]\d{3}[-. ]\d{4}(?!\d)"
@@ -105,7 +115,8 @@ def _matches(kind: str, pattern: re.Pattern, text: str) -> Iterator[re.Match]:
     at = 0
     for start in NAME_START.finditer(text):
         if start.start() >= at and (found := pattern.match(text, start.start())):
-            yield found
+            if found.lastindex or PLACES.isdisjoint(found[0].split(" ")[1:]):
+                yield found
             at = found.end()
 
 
@@ -137,16 +148,26 @@ class Stream:
         return number % n
 
 
+@lru_cache(4096)
+def _like(c: str) -> str:
+    """The other characters of the same kind, such as small letters, around a character of any script."""
+    kind, start = unicodedata.category(c), ord(c) & ~63
+    return "".join(d for d in map(chr, range(start, start + 64)) if d != c and unicodedata.category(d) == kind)
+
+
 def _same_form(value: str, draw: Callable[[int], int], keep: int = 0) -> str:
-    """Other letters and digits in the places of the value's, the first ``keep`` characters unchanged."""
+    """Another letter or digit in the place of each of the value's, the first ``keep`` characters unchanged."""
     letters = 6 if re.fullmatch("[0-9a-fA-F]{12,}", value) else 26
 
     def other(c: str) -> str:
         if c.isdecimal():
-            return str(draw(10))
+            return str((int(c) + 1 + draw(9)) % 10)
         if c.isascii() and c.isalpha():
-            return chr((65 if c.isupper() else 97) + draw(letters))
-        return c
+            first = 65 if c.isupper() else 97
+            return chr(first + (ord(c) - first + 1 + draw(letters - 1)) % letters)
+        if unicodedata.category(c)[0] not in "LMN":
+            return c
+        return _like(c)[draw(len(_like(c)))] if _like(c) else chr(97 + draw(26))
 
     return value[:keep] + "".join(map(other, value[keep:]))
 
@@ -159,10 +180,19 @@ def _luhn(value: str) -> str:
 
 
 def surrogate(value: str, kind: str, key: bytes, attempt: int = 0) -> str:
-    """A replacement of the same kind and form; another one for each attempt."""
+    """A replacement of the same kind and form, which keeps nothing of the value but its form; another one for each attempt."""
     draw = Stream(key, kind, value, attempt).below
     # When a form has few values, later attempts may be longer.
     longer = max(0, attempt - 4)
+    new = _drawn(value, kind, draw, longer)
+    # Small words such as "von" and initials may stay.
+    names = {word.lower() for word in value.split() if kind == "name" and len(word) > 2 and not word.islower()}
+    while not names.isdisjoint(new.lower().split()):
+        new = _drawn(value, kind, draw, longer)
+    return new
+
+
+def _drawn(value: str, kind: str, draw: Callable[[int], int], longer: int) -> str:
     if kind == "name":
         first, *family = value.split(" ")
         script = "cyrillic" if "а" <= first[-1].lower() <= "ё" else "greek" if "ά" <= first[-1].lower() <= "ώ" else "latin"
@@ -189,11 +219,13 @@ def surrogate(value: str, kind: str, key: bytes, attempt: int = 0) -> str:
     if kind == "ip":
         return ".".join(str(1 + draw(254)) for _ in range(4))
     if kind == "phone":
-        lead = re.match(r"\+\d{1,3}(?=\D)|\(?0|", value)
+        lead = re.match(r"\+\d{1,3}(?=\D)|\(?0|[6-9](?=\d\d[ .-])|", value)
         return _same_form(value + "0" * longer, draw, lead.end())
     if kind == "number" and value.replace(" ", "").replace("-", "").isdigit() and len(value) > 11:
         return _luhn(_same_form(value, draw, 1))
-    return _same_form(value + "0" * longer, draw, 4 if value.startswith("AKIA") else 2 if value[:2].isupper() else 0)
+    # The country of an account number and the mark of a cloud key are part of the form.
+    keep = 4 if value.startswith("AKIA") else 2 if kind == "number" and value[:2].isalpha() else 0
+    return _same_form(value + "0" * longer, draw, keep)
 
 
 def _parts(value: str, new: str) -> dict[str, str]:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
-from studylens.llm.words import made_once, share
+from studylens.llm.words import LONGEST_KEPT, made_once, share
 
 KEYS_MAGIC, TABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
@@ -87,14 +87,16 @@ class TokenFile:
 
 
 class Kept(dict):
-    """Results of a function by its argument, computed when first asked for."""
+    """Results of a function by its argument, computed when first asked for; those of long words aren't kept."""
 
     def __init__(self, compute: Callable[[str], bytes]):
         super().__init__()
         self.compute = compute
 
     def __missing__(self, word: str) -> bytes:
-        self[word] = found = self.compute(word)
+        found = self.compute(word)
+        if len(word) <= LONGEST_KEPT:
+            self[word] = found
         return found
 
 
