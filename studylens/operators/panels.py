@@ -50,6 +50,18 @@ def month_status_pivot(filtered: DataFrame, statuses: list[str] | None = None) -
     return grid.select("month", *[F.coalesce(F.col("`" + s.replace("`", "``") + "`"), F.lit(0)).cast("int").alias(s) for s in statuses])
 
 
+def month_status_grid(filtered: DataFrame) -> DataFrame:
+    """The same grid as rows: every month with every label of the filtered studies, 0 for gaps.
+
+    Unlike columns, rows can hold any label, also one called 'month'.
+    """
+    counts = month_status_counts(filtered)
+    labels = F.array(*[F.lit(r[0]) for r in status(filtered).select("overall_status").collect()]).cast("array<string>")
+    cells = counts.select("month").distinct().select("month", F.explode(labels).alias("overall_status"))
+    return cells.join(counts, ["month", "overall_status"], "left").select(
+        "month", "overall_status", F.coalesce("trials_started", F.lit(0)).cast("int").alias("trials_started"))
+
+
 def top_by_count(counts: DataFrame, label: str, k: int) -> DataFrame:
     """The ``k`` rows with the largest ``n``, ties by label ascending (code-point order)."""
     return counts.orderBy(F.col("n").desc(), F.col(label).asc()).limit(k)

@@ -33,8 +33,8 @@ def panel_set(filtered: DataFrame) -> dict[str, DataFrame]:
         "last_months": panels.last_months(monthly),
         "status": panels.status(filtered),
         "month_status": panels.month_status(filtered),
-        "pivot": panels.month_status_pivot(filtered),
-        "top_countries": panels.top_countries(filtered),
+        "pivot": panels.month_status_grid(filtered),
+        "countries": panels.top_countries(filtered),
         "listing": panels.recent_listing(filtered),
     }
 
@@ -46,14 +46,11 @@ def panel_rows(view: ExplorerView) -> DataFrame:
                          (F.col(label) if label else F.lit(None).cast("string")).alias("label"), F.col(n).cast("int").alias("n"))
 
     p = view.panels
-    grid = p["pivot"]
-    # A selection without studies has no statuses, so its grid has no columns to turn into rows.
-    cells = grid.unpivot("month", grid.columns[1:], "label", "n") if len(grid.columns) > 1 else p["month_status"].select(
-        "month", F.col("overall_status").alias("label"), F.col("trials_started").alias("n"))
     parts = [rows("monthly", p["monthly"], "trials_started", True), rows("last_months", p["last_months"], "trials_started", True),
              rows("status", p["status"], "n", label="overall_status"),
              rows("month_status", p["month_status"], "trials_started", True, "overall_status"),
-             rows("pivot", cells, "n", True, "label"), rows("countries", p["top_countries"], "n", label="country"),
+             rows("pivot", p["pivot"], "trials_started", True, "overall_status"),
+             rows("countries", p["countries"], "n", label="country"),
              rows("listing", panels.listing_ranks(view.filtered), "place", label="nct_id")]
     return union_all(parts)
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from studylens import queries as q
 from studylens.operators import countries, marts, panels, upsert
-from studylens.plans import load
+from studylens.operators.filters import FilterSpec
+from studylens.plans import explorer, load
 from studylens.schemas import ATTRIBUTES, STUDY_LOADS
 from studylens.sources import tables
 
@@ -197,7 +198,6 @@ def test_components_on_a_long_chain(spark):
 
 
 def test_default_view_panels_equal_standalone_panels(spark):
-    from studylens.plans import explorer
     d = _dir()
     t = q.study_table(spark, d)
     spec = q._report_filter()
@@ -208,8 +208,8 @@ def test_default_view_panels_equal_standalone_panels(spark):
     direct = (spec.apply(t).where(status_label("overall_status").isin(list(facet_s)))
               .where(type_label("study_type").isin(list(facet_t))))
     for name, build in (("monthly", panels.monthly), ("status", panels.status),
-                        ("month_status", panels.month_status), ("pivot", panels.month_status_pivot),
-                        ("top_countries", panels.top_countries), ("listing", panels.recent_listing)):
+                        ("month_status", panels.month_status), ("pivot", panels.month_status_grid),
+                        ("countries", panels.top_countries), ("listing", panels.recent_listing)):
         oracle.assert_same_rows(oracle.rows_of_spark(view.panels[name]), oracle.rows_of_spark(build(direct)))
 
 
@@ -234,3 +234,13 @@ def test_change_log_agrees_with_run_summary(spark):
     for r in q.run_load_summary(spark, d).where("accepted").collect():
         got = log.get(r.run_id, {"inserted": 0, "updated": 0})
         assert (got["inserted"], got["updated"]) == (r.n_inserted, r.n_updated)
+
+
+def test_a_status_may_have_any_name(spark):
+    # Made up: labels that clash with column names.
+    rows = [("A", "Month", "2023-01-05"), ("B", "month", "2023-02-05"), ("C", "`n`", "2023-02-06"), ("D", None, "2023-01-07")]
+    t = spark.createDataFrame(rows, "nct_id string, overall_status string, start_date string").withColumns(
+        {c: F.lit(None).cast("string") for c in ("condition", "brief_title", "study_type", "location_country", "last_update_post_date")})
+    view = explorer.explore(t, FilterSpec(start=dt.date(2023, 1, 1), end=dt.date(2023, 3, 1)))
+    found = {(r.month.month, r.label): r.n for r in explorer.panel_rows(view).where("panel = 'pivot'").collect()}
+    assert found == {(1, "month"): 1, (2, "month"): 1, (1, "`n`"): 0, (2, "`n`"): 1, (1, "unknown"): 1, (2, "unknown"): 0}
