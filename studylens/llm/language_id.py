@@ -106,18 +106,19 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "d
 
 
 def _fit(x: np.ndarray, which: np.ndarray, languages: list[str], codes: np.ndarray, ridge: float) -> LanguageModel:
-    """Least squares with a penalty, every language weighing the same."""
+    """Least squares with a penalty, every language weighing the same.  ``x`` is changed in place to save memory."""
     even = np.sqrt(len(which) / (len(languages) * np.bincount(which, minlength=len(languages))[which]))
     even = even.astype(np.float32)[:, None]
     y = codes[which].astype(np.float64)
     mean = (even[:, 0] ** 2 @ x) / np.float32(len(x))
-    centred = (x - mean) * even
-    gram = (centred @ centred.T).astype(np.float64)
+    x -= mean
+    x *= even
+    gram = (x @ x.T).astype(np.float64)
     gram[np.diag_indices_from(gram)] += ridge * np.trace(gram) / len(gram) + 1e-12
     offset = (y * even ** 2).mean(axis=0)
-    weights = centred.T @ np.linalg.solve(gram, (y - offset) * even)
+    weights = x.T @ np.linalg.solve(gram, (y - offset) * even)
     bias = offset - mean @ weights
-    right = ((x @ weights + bias) * y > 0).mean(axis=0)
+    right = ((x @ weights / even + offset) * y > 0).mean(axis=0)
     trust = np.maximum(right - 0.5, 0.01)
     return LanguageModel(languages, codes, weights.astype(np.float32), bias, trust / trust.mean())
 
