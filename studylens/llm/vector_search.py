@@ -9,6 +9,7 @@ begins with the nearest rings and leaves out all that can't hold a better result
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -54,38 +55,29 @@ def _to_pivots(vectors: np.ndarray, pivots: np.ndarray, length2: float, indexed:
     return np.sqrt(np.maximum(squares[:, None] + length2 - 2 * products, 0))
 
 
-def _blocks(rows: DataFrame, by: list[str], size: int) -> DataFrame:
-    """Rows (id, v) gathered by pivot and ring into blocks of about ``size``, however many share a ring."""
-    counts = rows.groupBy(*by).count()
-    parts = F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / size)).alias("part")
-    members = F.sort_array(F.collect_list(F.struct("id", "v")))
-    # There are at most PIVOTS x (RINGS + 1) counts.  Sent to all, they leave the rows free to go by part.
-    spread = rows.join(F.broadcast(counts), by).select(*by, "id", "v", "distance", parts)
-    return spread.groupBy(*by, "part").agg(
-        F.min("distance").alias("inner"), F.max("distance").alias("outer"), members.alias("m")).select(
-        *by, "part", "inner", "outer", F.col("m.id").alias("ids"), F.flatten("m.v").alias("values"))
-
-
 def _best(pairs: DataFrame, k: int) -> DataFrame:
-    """The k best members of a block for each query of a group."""
+    """The k best members of a block for each query of a group; square is the query's product with itself."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for asked, q, ids, v in zip(batch["q_ids"], batch["q_values"], batch["ids"], batch["values"]):
-                scores = np.reshape(q, (len(asked), -1)) @ np.reshape(v, (len(ids), -1)).T
+            for group, asked, q, ids, v in zip(batch["group"], batch["q_ids"], batch["q_values"], batch["ids"], batch["values"]):
+                wanted = np.reshape(q, (len(asked), -1))
+                scores = wanted @ np.reshape(v, (len(ids), -1)).T
                 scores[asked[:, None] == ids[None, :]] = -np.inf
                 # Members come in ascending order of id, which a stable sort keeps among equals.
                 order = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-                found = np.take_along_axis(scores, order, axis=1).ravel()
+                found, each = np.take_along_axis(scores, order, axis=1).ravel(), order.shape[1]
                 real = found > -np.inf
-                yield pd.DataFrame({"query_id": np.repeat(asked, order.shape[1])[real], "vec_id": ids[order.ravel()][real],
-                                    "score": found[real].astype(np.int64)})
+                yield pd.DataFrame({"group": group, "query_id": np.repeat(asked, each)[real], "vec_id": ids[order.ravel()][real],
+                                    "score": found[real].astype(np.int64),
+                                    "square": np.repeat((wanted ** 2).sum(axis=1), each)[real]})
 
-    return pairs.select("q_ids", "q_values", "ids", "values").mapInPandas(compare, "query_id long, vec_id long, score long")
+    return pairs.select("group", "q_ids", "q_values", "ids", "values").mapInPandas(
+        compare, "group long, query_id long, vec_id long, score long, square double")
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
 def top_inner_products(vectors: DataFrame, queries: Column, key: str = "vec_id", vector: str = "embedding", k: int = 10,
@@ -102,11 +94,13 @@ def top_inner_products(vectors: DataFrame, queries: Column, key: str = "vec_id",
     ensure_checkpoint_dir(spark)
     rows = vectors.where(F.col(key).isNotNull() & usable(F.col(vector))).select(
         F.col(key).cast("long").alias("id"), whole_numbers(F.col(vector)).alias("v"), queries.alias("asked"))
-    widths = rows.groupBy(F.size("v").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    rows = rows.where(F.size("v") == (widths["width"] if widths else 0))
     squares = F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x)
-    length2 = float(rows.agg(F.max(squares)).first()[0] or 0)
-    chosen = rows.orderBy(F.xxhash64("id", F.lit("pivot")), "id").limit(PIVOTS).select("v").collect()
+    widths = rows.groupBy(F.size("v").alias("width")).agg(F.count("*").alias("n"), F.max(squares).alias("length2"))
+    width, n, length2 = widths.orderBy(F.desc("n"), "width").first() or (0, 0, 0.0)
+    rows = rows.where(F.size("v") == width)
+    # More pivots for larger tables, so that rings stay narrow; 16 times as many at most.
+    number = min(max(PIVOTS, math.isqrt(n) // 64), 16 * PIVOTS)
+    chosen = rows.orderBy(F.xxhash64("id", F.lit("pivot")), "id").limit(number).select("v").collect()
     pivots = np.array([r[0] for r in chosen]) if chosen else np.zeros((1, 1))
 
     @F.pandas_udf("pivot int, distance double")
@@ -114,42 +108,53 @@ def top_inner_products(vectors: DataFrame, queries: Column, key: str = "vec_id",
         distances = _to_pivots(_stacked(v), pivots, length2, True) if len(v) else np.zeros((0, 1))
         return pd.DataFrame({"pivot": distances.argmin(axis=1), "distance": distances.min(axis=1)})
 
-    @F.pandas_udf("array<struct<pivot: int, low: double, high: double>>")
-    def reach(ids: pd.Series, values: pd.Series) -> pd.Series:
+    step = max(length2, 1.0) ** 0.5 * 2 / RINGS
+    index = rows.withColumn("p", placed("v")).select(
+        "id", "v", "asked", "p.pivot", "p.distance", F.floor(F.col("p.distance") / step).alias("ring")).checkpoint()
+    # One row for each ring of each pivot, however large the table is.
+    rings = index.groupBy("pivot", "ring").agg(
+        F.min("distance").alias("inner"), F.max("distance").alias("outer"), F.count("*").alias("members"),
+        F.ceil(F.count("*") / size).alias("parts"), F.ceil(F.count_if("asked") / (size // 4)).alias("q_parts")).collect()
+    pivot, inner, outer, members, parts = (
+        np.array([r[name] for r in rings]) for name in ("pivot", "inner", "outer", "members", "parts"))
+
+    @F.pandas_udf("array<struct<ring: long, parts: long, bound: double, first: boolean>>")
+    def annuli(ids: pd.Series, values: pd.Series) -> pd.Series:
+        """All rings by how near they can come to a group of queries; the first ones hold enough members to begin with."""
         out = []
         for own, flat in zip(ids, values):
             d = _to_pivots(np.reshape(flat, (len(own), -1)), pivots, length2, False)
-            out.append([{"pivot": p, "low": d[:, p].min(), "high": d[:, p].max()} for p in range(len(pivots))])
+            bound = np.maximum(np.maximum(d.min(axis=0)[pivot] - outer, inner - d.max(axis=0)[pivot]), 0)
+            order = np.argsort(bound, kind="stable")
+            first = np.cumsum(members[order]) - members[order] <= 4 * k
+            out.append([{"ring": r, "parts": parts[r], "bound": bound[r], "first": f} for r, f in zip(order, first)])
         return pd.Series(out)
 
-    step = max(length2, 1.0) ** 0.5 * 2 / RINGS
-    index = rows.withColumn("p", placed("v")).select(
-        "id", "v", "asked", "p.pivot", "p.distance", F.floor(F.col("p.distance") / step).alias("ring")).checkpoint()
-    blocks = _blocks(index, ["pivot", "ring"], size).withColumn("block", F.struct("pivot", "ring", "part")).checkpoint()
-    groups = _blocks(index.where("asked"), ["pivot", "ring"], size // 4).select(
-        F.struct("pivot", "ring", "part").alias("group"), F.col("ids").alias("q_ids"), F.col("values").alias("q_values"))
-    groups = groups.checkpoint()
-
-    # How near each ring can come to each group of queries.
-    bound = F.greatest(F.col("low") - F.col("outer"), F.col("inner") - F.col("high"), F.lit(0.0)).alias("bound")
-    near = groups.select("group", F.inline(reach("q_ids", "q_values"))).join(
-        blocks.select("pivot", "block", "inner", "outer", F.size("ids").alias("members")), "pivot")
-    order = Window.partitionBy("group").orderBy("bound", "block")
-    near = near.select("group", "block", "members", bound)
-    sooner = F.sum("members").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    near = near.withColumn("first", F.coalesce(sooner, F.lit(0)) <= 4 * k).checkpoint()
+    def block(ring: str, part: str) -> Column:
+        return (F.col(ring) * 2 ** 32 + F.col(part)).alias("block")
+
+    # Rings are cut by hash into blocks of about ``size`` members, however many share a ring, and their queries into groups.
+    numbered = spark.createDataFrame([(r["pivot"], r["ring"], i, r["parts"], r["q_parts"]) for i, r in enumerate(rings)],
+                                     "pivot int, ring long, number long, parts long, q_parts long")
+    uses = F.when(F.col("asked"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    spread = index.join(F.broadcast(numbered), ["pivot", "ring"]).select("*", F.explode(uses).alias("query"))
+    spread = spread.withColumn("part", F.pmod(F.xxhash64("id"), F.when(F.col("query"), F.col("q_parts")).otherwise(F.col("parts"))))
+    gathered = spread.groupBy("query", block("number", "part")).agg(F.sort_array(F.collect_set(F.struct("id", "v"))).alias("m"))
+    gathered = gathered.select("query", "block", F.col("m.id").alias("ids"), F.flatten("m.v").alias("values")).checkpoint()
+    blocks = gathered.where("not query").drop("query")
+    groups = gathered.where("query").select(F.col("block").alias("group"), F.col("ids").alias("q_ids"),
+                                            F.col("values").alias("q_values"), annuli("ids", "values").alias("annuli")).checkpoint()
 
     def searched(pairs: DataFrame) -> DataFrame:
-        return _best(pairs.join(groups, "group").join(blocks.select("block", "ids", "values"), "block"), k)
+        return _best(pairs.select("group", "q_ids", "q_values", block("ring", "part")).join(blocks, "block"), k)
 
-    begun = _ranked(searched(near.where("first").select("group", "block")), k).drop("rank").checkpoint()
+    near = groups.select("group", "q_ids", "q_values", F.inline("annuli")).where("first").withColumn("part", F.lit(0))
+    begun = _ranked(searched(near), k).checkpoint()
     # The distance of each query's kth result so far; a ring beyond it holds nothing better.
-    kth = begun.groupBy("query_id").agg(F.min("score").alias("score"), F.count("*").alias("n"))
-    asked = groups.select("group", F.explode("q_ids").alias("query_id")).join(
-        index.where("asked").select(F.col("id").alias("query_id"), squares.alias("square")), "query_id").join(
-        kth, "query_id", "left")
-    far = F.when(F.col("n") >= k, F.sqrt(F.greatest(F.col("square") + length2 - 2 * F.col("score"), F.lit(0.0))))
-    far = F.coalesce(far, F.lit(float("inf")))
-    limits = asked.groupBy("group").agg(F.max(far).alias("limit"))
-    rest = near.where("not first").join(limits, "group").where(F.col("bound") <= F.col("limit") * (1 + ROOM) + ROOM)
-    return _ranked(begun.unionByName(searched(rest.select("group", "block"))), k).select("query_id", "rank", "vec_id", "score")
+    far = F.sqrt(F.greatest(F.col("square") + length2 - 2 * F.col("score"), F.lit(0.0)))
+    limits = begun.where(F.col("rank") == k).groupBy("group").agg(F.max(far).alias("limit"), F.count("*").alias("full"))
+    limit = F.when(F.col("full") == F.size("q_ids"), F.col("limit") * (1 + ROOM) + ROOM).otherwise(float("inf"))
+    rest = groups.join(limits, "group", "left").select("group", "q_ids", "q_values", limit.alias("limit"), F.inline("annuli"))
+    rest = rest.where("bound <= limit").select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    rest = rest.where("not first or part > 0")
+    return _ranked(begun.drop("rank").unionByName(searched(rest)), k).select("query_id", "rank", "vec_id", "score")

@@ -328,3 +328,17 @@ def test_search_matches_brute_force(spark):
         best = [int(i) for i in np.lexsort((np.arange(len(rows)), -scores)) if i != q][:7]
         expected += [(q, n + 1, i, int(scores[i])) for n, i in enumerate(best)]
     assert sorted(tuple(r) for r in found) == expected
+
+
+def test_search_where_half_of_the_vectors_are_equal(spark):
+    rng = np.random.default_rng(3)
+    whole = np.concatenate([np.full((200, 5), 2), rng.integers(-3, 4, (200, 5))])
+    rows = [(i, v.astype(float).tolist()) for i, v in enumerate(whole)]
+    # Repeated rows count once.
+    table = spark.createDataFrame(rows + rows[150:250], "vec_id long, embedding array<double>")
+    found = vector_search.top_inner_products(table, F.col("vec_id") % 7 == 0, k=5, size=16).collect()
+    expected = []
+    for q in range(0, len(rows), 7):
+        best = sorted((-int(whole[i] @ whole[q]) * 1024 ** 2, i) for i in range(len(rows)) if i != q)[:5]
+        expected += [(q, n + 1, i, -score) for n, (score, i) in enumerate(best)]
+    assert sorted(tuple(r) for r in found) == expected
