@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import col_of
+from .text import UNICODE_WHITESPACE, blank_to_null, col_of, strip_unicode
 
 
 def status_label(c: Column | str = "overall_status") -> Column:
@@ -21,3 +21,8 @@ def type_label(c: Column | str = "study_type") -> Column:
 def condition_text(c: Column | str = "condition") -> Column:
     """Lower-cased condition text, NULL as ''."""
     return F.lower(F.coalesce(col_of(c), F.lit("")))
+
+
+def code_label(c: Column | str) -> Column:
+    """An upper-case code with '_' for inner whitespace: ' Not yet  recruiting' is 'NOT_YET_RECRUITING'; blank is NULL."""
+    return blank_to_null(F.upper(F.regexp_replace(strip_unicode(c), f"[{UNICODE_WHITESPACE}]+", "_")))

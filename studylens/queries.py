@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .config import new_work_dir
-from .operators import (approx, conditions, countries, filters, history, impute, marts, panels,
-                        quality, saved_views, upsert)
+from .operators import (approx, conditions, countries, cube, document_shape, filters, history, impute, marts, panels,
+                        quality, saved_views, typed, upsert)
 from .operators.joins import join_small, written_once
-from .plans import documents, explorer, ingest, load, models, refresh
+from .plans import documents, explorer, ingest, load, models, rebuild, refresh
 from .schemas import LOADED_AT, STUDY_COLUMNS
 from .sources import pages as pg
 from .sources import csv_files, durable, jdbc, tables, warehouse
@@ -46,6 +46,13 @@ def _t(spark: SparkSession, data_dir: str, as_of: _dt.datetime | None = None) ->
     return upsert.study_table(tables.study_loads(spark, data_dir), as_of)
 
 
+def _published(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as the named table ``name`` beside the marts."""
+    root = new_work_dir(df.sparkSession, name)
+    warehouse.ensure_namespace(df.sparkSession, warehouse.MARTS_NAMESPACE, f"{root}/{warehouse.MARTS_NAMESPACE}")
+    return warehouse.publish_table(df, warehouse.MARTS_NAMESPACE, name, root)
+
+
 def _report_filter(**kw) -> filters.FilterSpec:
     return filters.FilterSpec(start=kw.pop("start", REPORT_START), end=kw.pop("end", REPORT_END), **kw)
 
@@ -363,6 +370,11 @@ def sponsor_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.sponsor_portfolio(tables.study_pages(spark, data_dir), tables.ingest_runs(spark, data_dir))
 
 
+def document_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the landed study documents, by JSON type, and the runs that have it."""
+    return document_shape.document_shape_profile(tables.study_pages(spark, data_dir))
+
+
 def page_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.page_run_summary(tables.study_pages(spark, data_dir), tables.ingest_runs(spark, data_dir))
 
@@ -383,6 +395,18 @@ def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return res.table
 
 
+def rebuild_study_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the study table from the whole landing history, and tell what differs from the one that ingest made."""
+    return rebuild.rebuild_study_table(
+        ingest_batch(spark, data_dir), tables.study_loads(spark, data_dir), tables.study_pages(spark, data_dir),
+        tables.ingest_runs(spark, data_dir), new_work_dir(spark, "rebuild"))
+
+
+def clean_study_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the ingested study table with types and one spelling for each code and country."""
+    return _published(typed.clean_study_table(ingest_batch(spark, data_dir)), "clean_study_table")
+
+
 def nightly_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Bring the durable study table and all models up to date with what has landed; all rows of the marts.
 
@@ -410,6 +434,11 @@ def explore_view_panels(spark: SparkSession, data_dir: str, spec: filters.Filter
     return explorer.panel_rows(explorer.default_view(t, _report_filter()) if spec is None else explorer.explore(t, spec))
 
 
+def explorer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the explorer's counts for every choice of month, status, study type and country."""
+    return _published(cube.explorer_cube(_t(spark, data_dir)), "explorer_cube")
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.not_null_report(_t(spark, data_dir))
 
