@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,29 +80,34 @@ def _profiles(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
 
 
 def train(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
-          per_language: int = 400, ridge: float = 0.02) -> LanguageModel:
-    """Fit the bit classifiers on about ``per_language`` documents of each language.
+          per_language: int = 400, most: int = 4000, ridge: float = 0.02) -> LanguageModel:
+    """Fit the bit classifiers on about ``per_language`` documents of each language, and about ``most`` in all.
 
     The sample is chosen by a hash of ``key``, so reruns agree.  Rows without a
-    language or text are left out.
+    language or text are left out.  What reaches the driver, a profile of 32 kB for
+    each document, depends neither on the lengths of texts nor on the number of languages.
     """
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     sizes = {r[0]: r[1] for r in known.groupBy(lang).count().collect()}
     if not sizes:
         return LanguageModel([], np.zeros((0, 1)), np.zeros((BUCKETS, 1)), np.zeros(1), np.ones(1))
-    share = F.create_map(*[F.lit(x) for l, n in sizes.items() for x in (l, min(1.0, per_language / n))])
+    each = min(per_language, most / len(sizes))
+    share = F.create_map(*[F.lit(x) for l, n in sizes.items() for x in (l, min(1.0, each / n))])
     drawn = F.pmod(F.xxhash64(F.col(key), F.lit("language sample")), F.lit(1 << 30)) / float(1 << 30)
     profile = F.pandas_udf(_profiles, "binary")
-    rows = known.where(drawn < share[F.col(lang)]).select(F.col(lang), profile(F.col(text))).collect()
+    sample = known.where(drawn < share[F.col(lang)]).select(F.col(lang).alias("lang"), profile(F.col(text)).alias("profile")).toArrow()
     languages = sorted(sizes)
     codes = codewords(len(languages))
-    if not rows:
+    if not sample.num_rows:
         return LanguageModel(languages, codes, np.zeros((BUCKETS, codes.shape[1])), np.zeros(codes.shape[1]),
                              np.ones(codes.shape[1]))
-    rows.sort(key=lambda r: (r[0], bytes(r[1])))
-    x = np.array([np.frombuffer(r[1], np.float32) for r in rows])
-    which = np.array([languages.index(r[0]) for r in rows])
-    del rows
+    order = pc.sort_indices(sample, [("lang", "ascending"), ("profile", "ascending")]).to_pylist()
+    x = np.empty((len(order), BUCKETS), np.float32)
+    for row, i in zip(x, order):
+        row[:] = np.frombuffer(sample["profile"][i].as_buffer(), np.float32)
+    names = sample["lang"].to_pylist()
+    which = np.array([languages.index(names[i]) for i in order])
+    del sample
     return _fit(x, which, languages, codes, ridge)
 
 

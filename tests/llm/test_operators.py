@@ -342,3 +342,13 @@ def test_search_where_half_of_the_vectors_are_equal(spark):
         best = sorted((-int(whole[i] @ whole[q]) * 1024 ** 2, i) for i in range(len(rows)) if i != q)[:5]
         expected += [(q, n + 1, i, -score) for n, (score, i) in enumerate(best)]
     assert sorted(tuple(r) for r in found) == expected
+
+
+def test_language_sample_does_not_grow_with_the_number_of_languages(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(language_id, "_fit", lambda x, *rest: seen.append(len(x)))
+    for count in (5, 60):
+        rows = spark.range(6000).select(F.col("id").alias("doc_id"), F.concat(F.lit("l"), F.col("id") % count).alias("lang"),
+                                        F.concat(F.lit("some words "), "id").alias("text"))
+        language_id.train(rows, per_language=100, most=500)
+    assert all(400 < n < 600 for n in seen)
