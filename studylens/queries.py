@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .config import new_work_dir
-from .operators import (approx, conditions, countries, cube, document_shape, filters, history, impute, marts, panels,
-                        quality, saved_views, typed, upsert)
+from .operators import (alternatives, approx, conditions, countries, cube, document_shape, filters, history, impute,
+                        marts, panels, quality, saved_views, typed, upsert)
 from .operators.joins import join_small, written_once
 from .plans import documents, explorer, ingest, load, models, rebuild, refresh
 from .schemas import LOADED_AT, STUDY_COLUMNS
@@ -407,6 +407,11 @@ def clean_study_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(typed.clean_study_table(ingest_batch(spark, data_dir)), "clean_study_table")
 
 
+def alternative_studies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten recruiting studies nearest to each stopped one in condition and country."""
+    return alternatives.alternative_studies(ingest_batch(spark, data_dir))
+
+
 def nightly_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Bring the durable study table and all models up to date with what has landed; all rows of the marts.
 
