@@ -26,8 +26,6 @@ BUCKETS = 1 << 17
 WIDTHS = (1, 2, 3)
 FILTERS, SIZE = 4, 5
 AT_ONCE = 1 << 14
-# How often a bucket counts as seen in each class before any text is read.
-PRIOR = 1.0
 
 
 def buckets(word: str) -> tuple[int, int, int]:
@@ -47,7 +45,7 @@ def places(text: str | None, rows: WordRows) -> np.ndarray:
 
 @dataclass
 class Network:
-    """``embeddings`` has a row per bucket; its first number is how much oftener toxic texts have the bucket."""
+    """``embeddings`` has a row for each bucket, ``filters`` a kernel for each width."""
     embeddings: np.ndarray
     filters: list[np.ndarray]    # for each width: width x SIZE x FILTERS
     bias: np.ndarray             # widths x FILTERS
@@ -73,53 +71,60 @@ class Network:
         return float((np.maximum(best, 0) * self.out).sum() + self.base)
 
 
-def _evidence(seen: np.ndarray, toxic: np.ndarray, rate: float) -> np.ndarray:
-    """The log of how much oftener toxic texts have each bucket than others; 0 if it was never seen."""
-    return (np.log((toxic + PRIOR * rate) / rate) - np.log((seen - toxic + PRIOR * (1 - rate)) / (1 - rate))).astype(np.float32)
+def _pooled(found: np.ndarray, sharpness: float) -> tuple[np.ndarray, np.ndarray]:
+    """A soft maximum of each filter's responses, between their mean and the strongest, and each one's share in it."""
+    top = found.max(axis=0)
+    share = np.exp(sharpness * (found - top))
+    total = share.sum(axis=0)
+    return top + np.log(total / len(found)) / sharpness, share / total
 
 
-def fit(texts: list[np.ndarray], labels: np.ndarray, rounds: int = 8, rate: float = 0.05, seed: int = 5) -> Network:
-    """Train on texts given as buckets.  A text's own words are left out of the evidence it is trained with."""
+def fit(texts: list[np.ndarray], labels: np.ndarray, rounds: int = 8, rate: float = 0.1, kept: float = 0.6,
+        sharpness: tuple[float, float] = (0.3, 10.0), seed: int = 5) -> Network:
+    """Train embeddings, filters and the logistic layer on texts given as buckets, from random starts.
+
+    The first rounds learn from all words of a text nearly alike, later ones more and more
+    from the strongest responses, which alone count in the end.  Each time a text is seen
+    with a random part of its buckets, so that no single one is learned by heart.
+    """
     rng, share_toxic = np.random.default_rng(seed), float(np.clip(labels.mean(), 0.01, 0.99))
-    seen, toxic = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    for ids, label in zip(texts, labels):
-        own = np.unique(ids)
-        seen[own] += 1
-        toxic[own] += label
-    seen[0] = toxic[0] = 0
-    net = Network(rng.normal(0, 0.05, (BUCKETS, SIZE)).astype(np.float32),
-                  [rng.normal(0, 0.1, (w, SIZE, FILTERS)).astype(np.float32) for w in WIDTHS],
-                  np.zeros((len(WIDTHS), FILTERS)), np.full((len(WIDTHS), FILTERS), 0.2), -1.0)
+    net = Network(rng.normal(0, 0.01, (BUCKETS, SIZE)).astype(np.float32),
+                  [(rng.normal(0, 0.5, (w, SIZE, FILTERS)) / w).astype(np.float32) for w in WIDTHS],
+                  np.full((len(WIDTHS), FILTERS), 0.1), np.full((len(WIDTHS), FILTERS), 0.5), -1.0)
     net.embeddings[0] = 0
-    for kernel in net.filters:
-        kernel[:, 0, :] += 0.3 / len(kernel)
     weight = np.where(labels == 1, 0.5 / share_toxic, 0.5 / (1 - share_toxic))
-    for turn in range(rounds):
-        step = rate / (1 + turn)
+    for turn, sharp in enumerate(np.geomspace(*sharpness, rounds)):
+        slower = 1 - turn / rounds
+        step = rate * slower
         for t in rng.permutation(len(texts)):
-            ids = texts[t]
-            words = net.embeddings[ids]
-            inside = ids > 0
-            words[..., 0] = _evidence(seen[ids] - inside, toxic[ids] - inside * labels[t], share_toxic)
-            words = words.sum(axis=1)
-            best, where = net.responses(words)
+            ids = np.where(rng.random(texts[t].shape) < kept, texts[t], 0)
+            words = net.embeddings[ids].sum(axis=1)
+            best, shares = zip(*(_pooled(sum(words[k:k + len(words) - width + 1] @ kernel[k] for k in range(width)), sharp)
+                                 for width, kernel in zip(WIDTHS, net.filters)))
+            best = np.array(best) + net.bias
             pooled = np.maximum(best, 0)
             error = weight[t] * (1 / (1 + np.exp(-np.clip((pooled * net.out).sum() + net.base, -30, 30))) - labels[t])
             back = error * net.out * (best > 0)
-            net.out -= step * error * pooled / (1 + np.abs(pooled))
+            net.out -= step * error * pooled / (1 + pooled)
             net.base -= step * error
             net.bias -= step * back
-            for i, kernel in enumerate(net.filters):
-                for f in np.flatnonzero(back[i]):
-                    at = slice(where[i, f], where[i, f] + len(kernel))
-                    change = step * back[i, f] * kernel[:, 1:, f]
-                    kernel[:, :, f] -= step * back[i, f] * words[at] / (1 + np.abs(words[at]).max())
-                    np.subtract.at(net.embeddings[:, 1:], ids[at], change[:, None, :])
+            change = np.zeros_like(words)
+            for kernel, part, own in zip(net.filters, shares, back):
+                pull = (part * own).astype(np.float32)
+                for k in range(len(kernel)):
+                    change[k:k + len(pull)] += pull @ kernel[k].T
+                    kernel[k] -= step * (words[k:k + len(pull)].T @ pull)
+            np.subtract.at(net.embeddings, ids, slower * change[:, None, :])
             net.embeddings[0] = 0
-    net.embeddings[:, 0] = _evidence(seen, toxic, share_toxic)
     return net
 
 
+def _places(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    rows = word_rows()
+    for series in texts:
+        yield pd.Series([places(text, rows).tobytes() for text in series])
+
+
 def cutoff(logits: np.ndarray, labels: np.ndarray) -> float:
     """The middle of the gap between neighbouring logits that tells the classes apart best."""
     if not 0 < labels.sum() < len(labels):
@@ -139,12 +144,13 @@ class ToxicityModel:
 
 
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
-          label: str = "toxic", per_class: int = 1500, longest: int = 100_000) -> ToxicityModel:
+          label: str = "toxic", per_class: int = 1500, longest: int = 20_000) -> ToxicityModel:
     """Train on at most ``per_class`` labelled documents of each class, chosen by a hash of ``key``.
 
     Documents of over ``longest`` characters and rows without key, text or label are not
     trained on.  A third of the sample sets the cut-offs; a language with few documents
-    there keeps close to the common one.
+    there keeps close to the common one.  The driver gets the buckets of the sample's
+    words, 12 bytes a word, and no texts.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     order = F.xxhash64(key, F.lit("toxicity sample"))
@@ -154,10 +160,11 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     sample = docs.where(F.length(text) <= longest).select(key, F.col(text).alias("text"), F.col(lang).alias("lang"))
     sample = sample.join(F.broadcast(chosen), key).checkpoint()
     languages = language_id.train(sample, key=key)
-    guessed = sample.select(key, "text", "label", language_id.language(languages, F.col("text")).alias("guess"))
-    found = sorted((r["guess"]["lang"], r["label"], r[key], r["text"]) for r in guessed.collect())
-    rows = word_rows()
-    texts, toxic = [places(r[3], rows) for r in found], np.array([r[1] for r in found], np.int64)
+    guess, words = language_id.language(languages, F.col("text")), F.pandas_udf(_places, "binary")(F.col("text"))
+    found = sample.select(guess.alias("guess"), "label", F.col(key).alias("key"), words.alias("words")).collect()
+    found = sorted((r["guess"]["lang"], r["label"], r["key"], bytes(r["words"])) for r in found)
+    texts = [np.frombuffer(r[3], np.int32).reshape(-1, 3) for r in found]
+    toxic = np.array([r[1] for r in found], np.int64)
     checked = np.arange(len(found)) % 3 == 0
     network = fit([t for t, c in zip(texts, checked) if not c], toxic[~checked]) if len(found) > 2 else fit(
         [np.zeros((3, 3), np.int32)], np.zeros(1, np.int64))
