@@ -52,9 +52,10 @@ def store_new_pages(spark: SparkSession, landing: str, state_root: str, checkpoi
     def add(batch: DataFrame, _: int) -> None:
         ingest.parsed_rows(batch).write.mode("append").parquet(_store(state_root))
 
-    (page_stream(spark, landing, files_per_trigger).writeStream
-     .foreachBatch(add).option("checkpointLocation", checkpoint)
-     .trigger(availableNow=True).start().awaitTermination())
+    with pg.few_pages_at_once(spark):
+        (page_stream(spark, landing, files_per_trigger).writeStream
+         .foreachBatch(add).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start().awaitTermination())
 
 
 def _store(state_root: str) -> str:
