@@ -17,6 +17,7 @@ from ..functions import documents as doc
 from ..functions.dates import parse_full_date
 from ..functions.labels import status_label
 from ..schemas import STUDY_LOADS, STUDY_PAGES
+from ..sources.pages import few_pages_at_once
 from ..sources.tables import read_if_there
 
 
@@ -134,6 +135,7 @@ def page_landing_monitor(spark: SparkSession, landing: str, root: str,
     per_run = pages.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_pages"), F.count_if("bad").alias("n_bad"),
         F.min("landed_at").alias("first_landed_at"))
-    run_to_end(per_run, "update", log_updates(f"{root}/runs"), f"{root}/cp_runs")
+    with few_pages_at_once(spark):
+        run_to_end(per_run, "update", log_updates(f"{root}/runs"), f"{root}/cp_runs")
     return newest_updates(spark, f"{root}/runs",
                           "run_id bigint, n_pages bigint, n_bad bigint, first_landed_at timestamp", ["run_id"])
