@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -111,6 +112,30 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "d
     return _fit(x, which, languages, codes, ridge)
 
 
+def train_on_all(docs: DataFrame, text: str = "text", lang: str = "lang", at_once: int = 500, ridge: float = 0.02) -> LanguageModel:
+    """Fit the bit classifiers on every document that has a language and a text.
+
+    The model is the mean of fits on ``at_once`` documents each, so the rows of a
+    partition should be in random order.
+    """
+    known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(text, lang)
+    languages = sorted(r[0] for r in known.select(lang).distinct().collect())
+    if not languages:
+        return LanguageModel([], np.zeros((0, 1)), np.zeros((BUCKETS, 1)), np.zeros(1), np.ones(1))
+    codes, number = codewords(len(languages)), {name: i for i, name in enumerate(languages)}
+
+    def fits(rows: Iterator) -> Iterator[list]:
+        letters, total = letter_table(), [0, 0.0, 0.0, 0.0]
+        while block := [(number[name], ngram_counts(text, letters)) for text, name in islice(rows, at_once)]:
+            x = np.array([counts / max(1, counts.sum()) for _, counts in block], np.float32)
+            part = _fit(x, np.array([i for i, _ in block]), languages, codes, ridge)
+            total = [a + len(block) * b for a, b in zip(total, (1, part.weights.astype(float), part.bias, part.trust))]
+        yield total
+
+    count, weights, bias, trust = known.rdd.mapPartitions(fits).treeReduce(lambda a, b: [x + y for x, y in zip(a, b)])
+    return LanguageModel(languages, codes, (weights / count).astype(np.float32), bias / count, trust / count)
+
+
 def _fit(x: np.ndarray, which: np.ndarray, languages: list[str], codes: np.ndarray, ridge: float) -> LanguageModel:
     """Least squares with a penalty, every language weighing the same.  ``x`` is changed in place to save memory."""
     even = np.sqrt(len(which) / (len(languages) * np.bincount(which, minlength=len(languages))[which]))

@@ -2,30 +2,35 @@
 
 Words become sums of hashed embeddings.  Filters over one, two and three words in a
 row respond to them, the strongest response of each filter in the whole text counts,
-and a logistic layer turns these into a score.  The network is trained in numpy on a
-bounded sample.  Its cut-off is set for each language, which is told from the text.
+and a logistic layer turns these into a score.  Every labelled document is learned from:
+in each round the tasks train copies of the network on their documents, and the mean of
+the copies starts the next.  Its cut-off is set for each language, which is told from the text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from operator import add
 from string import punctuation
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studylens.config import ensure_checkpoint_dir
 from studylens.llm import language_id
 from studylens.llm.words import WordRows, made_once, share
+from studylens.operators.joins import join_small, written_once
 
 BUCKETS = 1 << 17
 WIDTHS = (1, 2, 3)
 FILTERS, SIZE = 4, 5
 AT_ONCE = 1 << 14
+# About so many documents train each copy of the network.
+DOCUMENTS_A_COPY = 4000
 
 
 def buckets(word: str) -> tuple[int, int, int]:
@@ -79,43 +84,88 @@ def _pooled(found: np.ndarray, sharpness: float) -> tuple[np.ndarray, np.ndarray
     return top + np.log(total / len(found)) / sharpness, share / total
 
 
-def fit(texts: list[np.ndarray], labels: np.ndarray, rounds: int = 8, rate: float = 0.1, kept: float = 0.6,
-        sharpness: tuple[float, float] = (0.3, 10.0), seed: int = 5) -> Network:
-    """Train embeddings, filters and the logistic layer on texts given as buckets, from random starts.
-
-    The first rounds learn from all words of a text nearly alike, later ones more and more
-    from the strongest responses, which alone count in the end.  Each time a text is seen
-    with a random part of its buckets, so that no single one is learned by heart.
-    """
-    rng, share_toxic = np.random.default_rng(seed), float(np.clip(labels.mean(), 0.01, 0.99))
+def untrained(seed: int = 5) -> Network:
+    """A network with random embeddings and filters."""
+    rng = np.random.default_rng(seed)
     net = Network(rng.normal(0, 0.01, (BUCKETS, SIZE)).astype(np.float32),
                   [(rng.normal(0, 0.5, (w, SIZE, FILTERS)) / w).astype(np.float32) for w in WIDTHS],
                   np.full((len(WIDTHS), FILTERS), 0.1), np.full((len(WIDTHS), FILTERS), 0.5), -1.0)
     net.embeddings[0] = 0
-    weight = np.where(labels == 1, 0.5 / share_toxic, 0.5 / (1 - share_toxic))
+    return net
+
+
+def telling_piece(net: Network, ids: np.ndarray) -> np.ndarray:
+    """The piece of a very long text that the network finds most toxic; other texts as they are."""
+    longest = AT_ONCE + max(WIDTHS) - 1
+    if len(ids) <= longest:
+        return ids
+    return max((ids[start:start + longest] for start in range(0, len(ids) - max(WIDTHS) + 1, AT_ONCE)), key=net.logit)
+
+
+def learn(net: Network, examples: Iterable[tuple[np.ndarray, int]], share_toxic: float, sharp: float, slower: float,
+          rng: np.random.Generator, rate: float = 0.1, kept: float = 0.6) -> tuple[np.ndarray, int]:
+    """Train a network in place on texts given as buckets; in how many texts each bucket was, and how many there were.
+
+    Each time a text is seen with a random part of its buckets, so that no single one is
+    learned by heart.
+    """
+    step, seen, count = rate * slower, np.zeros(BUCKETS), 0
+    for whole, label in examples:
+        ids = telling_piece(net, whole)
+        ids = np.where(rng.random(ids.shape) < kept, ids, 0)
+        seen[ids] += 1
+        count += 1
+        words = net.embeddings[ids].sum(axis=1)
+        best, shares = zip(*(_pooled(sum(words[k:k + len(words) - width + 1] @ kernel[k] for k in range(width)), sharp)
+                             for width, kernel in zip(WIDTHS, net.filters)))
+        best = np.array(best) + net.bias
+        pooled = np.maximum(best, 0)
+        weight = 0.5 / share_toxic if label else 0.5 / (1 - share_toxic)
+        error = weight * (1 / (1 + np.exp(-np.clip((pooled * net.out).sum() + net.base, -30, 30))) - label)
+        back = error * net.out * (best > 0)
+        net.out -= step * error * pooled / (1 + pooled)
+        net.base -= step * error
+        net.bias -= step * back
+        change = np.zeros_like(words)
+        for kernel, part, own in zip(net.filters, shares, back):
+            pull = (part * own).astype(np.float32)
+            for k in range(len(kernel)):
+                change[k:k + len(pull)] += pull @ kernel[k].T
+                kernel[k] -= step * (words[k:k + len(pull)].T @ pull)
+        np.subtract.at(net.embeddings, ids, slower * change[:, None, :])
+        net.embeddings[0] = 0
+    return seen, count
+
+
+def fit(examples: RDD, share_toxic: float, rounds: int = 8, sharpness: tuple[float, float] = (0.3, 10.0),
+        seed: int = 5) -> Network:
+    """Train embeddings, filters and the logistic layer on all (buckets as bytes, label), from random starts.
+
+    The first rounds learn from all words of a text nearly alike, later ones more and more
+    from the strongest responses, which alone count in the end.  Each task trains a copy.
+    In the mean of the copies an embedding counts by the texts that had it, so a word
+    that only one task has met keeps what was learned there.
+    """
+    net = untrained(seed)
+    if examples.isEmpty():
+        return net
     for turn, sharp in enumerate(np.geomspace(*sharpness, rounds)):
-        slower = 1 - turn / rounds
-        step = rate * slower
-        for t in rng.permutation(len(texts)):
-            ids = np.where(rng.random(texts[t].shape) < kept, texts[t], 0)
-            words = net.embeddings[ids].sum(axis=1)
-            best, shares = zip(*(_pooled(sum(words[k:k + len(words) - width + 1] @ kernel[k] for k in range(width)), sharp)
-                                 for width, kernel in zip(WIDTHS, net.filters)))
-            best = np.array(best) + net.bias
-            pooled = np.maximum(best, 0)
-            error = weight[t] * (1 / (1 + np.exp(-np.clip((pooled * net.out).sum() + net.base, -30, 30))) - labels[t])
-            back = error * net.out * (best > 0)
-            net.out -= step * error * pooled / (1 + pooled)
-            net.base -= step * error
-            net.bias -= step * back
-            change = np.zeros_like(words)
-            for kernel, part, own in zip(net.filters, shares, back):
-                pull = (part * own).astype(np.float32)
-                for k in range(len(kernel)):
-                    change[k:k + len(pull)] += pull @ kernel[k].T
-                    kernel[k] -= step * (words[k:k + len(pull)].T @ pull)
-            np.subtract.at(net.embeddings, ids, slower * change[:, None, :])
-            net.embeddings[0] = 0
+        before = examples.context.broadcast(net)
+
+        def train_copy(part: int, rows: Iterator, turn=turn, sharp=sharp, before=before) -> Iterator[list]:
+            old = before.value
+            own = Network(old.embeddings.copy(), [k.copy() for k in old.filters], old.bias.copy(), old.out.copy(), old.base)
+            texts = ((np.frombuffer(words, np.int32).reshape(-1, 3), label) for words, label in rows)
+            seen, count = learn(own, texts, share_toxic, sharp, 1 - turn / rounds, np.random.default_rng([seed, turn, part]))
+            yield [count, seen, (own.embeddings - old.embeddings) * seen[:, None],
+                   *[count * np.asarray(x, np.float64) for x in (*own.filters, own.bias, own.out, own.base)]]
+
+        count, seen, moved, *rest = examples.mapPartitionsWithIndex(train_copy).treeReduce(
+            lambda a, b: [x + y for x, y in zip(a, b)])
+        before.unpersist()
+        *filters, bias, out, base = (x / count for x in rest)
+        net = Network((net.embeddings + moved / np.maximum(seen, 1)[:, None]).astype(np.float32),
+                      [k.astype(np.float32) for k in filters], bias, out, float(base))
     return net
 
 
@@ -125,17 +175,39 @@ def _places(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series([places(text, rows).tobytes() for text in series])
 
 
-def cutoff(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The middle of the gap between neighbouring logits that tells the classes apart best."""
-    if not 0 < labels.sum() < len(labels):
+def cutoff(logits: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> float:
+    """The middle of the gap between neighbouring logits that tells the classes apart best.
+
+    ``clean`` and ``toxic`` count the documents at each of the ascending logits.
+    """
+    if not clean.sum() or not toxic.sum():
         return 0.0
-    order = np.argsort(logits, kind="stable")
-    logits, labels = logits[order], labels[order]
-    right = np.cumsum(1 - labels) / (1 - labels).sum() + 1 - np.cumsum(labels) / labels.sum()
+    right = np.cumsum(clean) / clean.sum() + 1 - np.cumsum(toxic) / toxic.sum()
     best = int(np.argmax(right))
     return float((logits[best] + logits[min(best + 1, len(logits) - 1)]) / 2)
 
 
+def cutoffs(counts: dict[tuple[str, int, int], int]) -> dict[str, float]:
+    """The cut-off of each language and, as '', the common one, from documents by language, label and logit in hundredths.
+
+    A language with few documents of a class keeps close to the common cut-off.
+    """
+    def table(name: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        own = [(logit, label, n) for (lang, label, logit), n in counts.items() if name in (None, lang)]
+        levels, place = np.unique([x[0] for x in own], return_inverse=True)
+        labels, numbers = np.array([x[1] for x in own], int), np.array([x[2] for x in own], float)
+        return levels / 100, *(np.bincount(place[labels == c], numbers[labels == c], len(levels)) for c in (0, 1))
+
+    if not counts:
+        return {"": 0.0}
+    found = {"": cutoff(*table(None))}
+    for name in sorted({lang for lang, _, _ in counts}):
+        levels, clean, toxic = table(name)
+        trust = min(clean.sum(), toxic.sum())
+        found[name] = float((trust * cutoff(levels, clean, toxic) + 20 * found[""]) / (trust + 20))
+    return found
+
+
 @dataclass
 class ToxicityModel:
     network: Network
@@ -144,38 +216,35 @@ class ToxicityModel:
 
 
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
-          label: str = "toxic", per_class: int = 1500, longest: int = 20_000) -> ToxicityModel:
-    """Train on at most ``per_class`` labelled documents of each class, chosen by a hash of ``key``.
+          label: str = "toxic") -> ToxicityModel:
+    """Train on all labelled documents: two thirds train the network, the others set the cut-offs.
 
-    Documents of over ``longest`` characters and rows without key, text or label are not
-    trained on.  A third of the sample sets the cut-offs; a language with few documents
-    there keeps close to the common one.  The driver gets the buckets of the sample's
-    words, 12 bytes a word, and no texts.
+    Rows without key, text or label are not trained on.  The driver gets networks and
+    counts, whose sizes don't depend on the number of documents, and no texts.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    order = F.xxhash64(key, F.lit("toxicity sample"))
-    rated = labels.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(label).alias("label"))
-    chosen = [rated.where(F.col("label") == c).orderBy(order, key).limit(per_class) for c in (0, 1)]
-    chosen = chosen[0].unionByName(chosen[1])
-    sample = docs.where(F.length(text) <= longest).select(key, F.col(text).alias("text"), F.col(lang).alias("lang"))
-    sample = sample.join(F.broadcast(chosen), key).checkpoint()
-    languages = language_id.train(sample, key=key)
-    guess, words = language_id.language(languages, F.col("text")), F.pandas_udf(_places, "binary")(F.col("text"))
-    found = sample.select(guess.alias("guess"), "label", F.col(key).alias("key"), words.alias("words")).collect()
-    found = sorted((r["guess"]["lang"], r["label"], r["key"], bytes(r["words"])) for r in found)
-    texts = [np.frombuffer(r[3], np.int32).reshape(-1, 3) for r in found]
-    toxic = np.array([r[1] for r in found], np.int64)
-    checked = np.arange(len(found)) % 3 == 0
-    network = fit([t for t, c in zip(texts, checked) if not c], toxic[~checked]) if len(found) > 2 else fit(
-        [np.zeros((3, 3), np.int32)], np.zeros(1, np.int64))
-    logits = np.array([network.logit(t) for t, c in zip(texts, checked) if c])
-    names, toxic = np.array([r[0] for r in found])[checked], toxic[checked]
-    common, cutoffs = cutoff(logits, toxic), {}
-    for name in sorted(set(names)):
-        own = names == name
-        trust = min(toxic[own].sum(), (1 - toxic[own]).sum())
-        cutoffs[str(name)] = (trust * cutoff(logits[own], toxic[own]) + 20 * common) / (trust + 20)
-    return ToxicityModel(network, languages, {"": common} | cutoffs)
+    rated = written_once(labels.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(label).cast("int").alias("label"))
+                         .where("label in (0, 1)"))
+    sizes = {r["label"]: r["count"] for r in rated.groupBy("label").count().collect()}
+    total = sum(sizes.values())
+    known = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
+    # Dealt and ordered by a hash, so that every task gets documents of all kinds and reruns agree.
+    order = F.xxhash64("key", F.lit("toxicity"))
+    dealt = written_once(join_small(known, rated.withColumnRenamed(key, "key"), "key", rows=total)
+                         .select("text", "lang", "label", order.alias("order"))
+                         .repartition(total // DOCUMENTS_A_COPY + 1, "order").sortWithinPartitions("order", "text"))
+    languages = language_id.train_on_all(dealt)
+    checked = F.pmod("order", F.lit(3)) == 0
+    examples = written_once(dealt.where(~checked).select(F.pandas_udf(_places, "binary")("text").alias("words"), "label"))
+    network = fit(examples.rdd, float(np.clip(sizes.get(1, 0) / max(1, total), 0.01, 0.99)))
+    shared = docs.sparkSession.sparkContext.broadcast((network, languages))
+
+    def judge(rows: Iterator) -> Iterator[tuple[tuple[str, int, int], int]]:
+        (net, model), letters, words = shared.value, language_id.letter_table(), word_rows()
+        for text, label in rows:
+            yield (language_id.guess(model, text, letters)[0], label, round(100 * net.logit(places(text, words)))), 1
+
+    counts = dealt.where(checked).select("text", "label").rdd.mapPartitions(judge).reduceByKey(add).collectAsMap()
+    return ToxicityModel(network, languages, cutoffs(counts))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:

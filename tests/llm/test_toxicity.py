@@ -39,3 +39,15 @@ def test_network_beats_counting_on_held_out_documents(spark):
     trained = ranked_right(rows.score, rows.toxic)
     assert trained > 0.9
     assert trained > ranked_right(rows.text.map(counted), rows.toxic)
+
+
+def test_long_documents_are_learned_from(spark):
+    # Made up for the test: nonsense words, one of which stands for an insult and is in long documents only.
+    words = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in "lmnrst"]
+    rows = [(i, " ".join([words[(i * k) % 149] for k in range(3, 15)] + (["zuxxo", " " * 20_000] if i % 3 == 0 else [])), "en", int(i % 3 == 0))
+            for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.train(docs, docs.select("doc_id", "toxic"))
+    probes = spark.createDataFrame([(1, f"{words[5]} {words[70]} zuxxo {words[9]}"), (2, f"{words[5]} {words[70]} {words[9]}")], "doc_id long, text string")
+    score = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(probes, model).collect()}
+    assert score[1] >= 0.5 > score[2]
