@@ -13,7 +13,6 @@ from itertools import islice
 
 import numpy as np
 import pandas as pd
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,36 +79,47 @@ def _profiles(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series([(c / max(1, c.sum())).astype(np.float32).tobytes() for c in counts])
 
 
+def draw(known: DataFrame, sizes: dict[str, int], text: str, lang: str, key: str, per_language: int, most: int) -> DataFrame:
+    """The lang and n-gram profile of about ``per_language`` documents of each language, and about ``most`` in all."""
+    each = min(per_language, most / len(sizes))
+    share = F.create_map(*[F.lit(x) for l, n in sizes.items() for x in (l, min(1.0, each / n))])
+    drawn = F.pmod(F.xxhash64(F.col(key), F.lit("language sample")), F.lit(1 << 30)) / float(1 << 30)
+    profile = F.pandas_udf(_profiles, "binary")
+    return known.where(drawn < share[F.col(lang)]).select(F.col(lang).alias("lang"), profile(F.col(text)).alias("profile"))
+
+
 def train(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
           per_language: int = 400, most: int = 4000, ridge: float = 0.02) -> LanguageModel:
     """Fit the bit classifiers on about ``per_language`` documents of each language, and about ``most`` in all.
 
     The sample is chosen by a hash of ``key``, so reruns agree.  Rows without a
-    language or text are left out.  What reaches the driver, a profile of 32 kB for
-    each document, depends neither on the lengths of texts nor on the number of languages.
+    language or text are left out.  One task fits the model on the sample's profiles of
+    32 kB each, whose number depends neither on the size of the table nor on the number
+    of languages; the driver gets the model alone.
     """
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     sizes = {r[0]: r[1] for r in known.groupBy(lang).count().collect()}
     if not sizes:
         return LanguageModel([], np.zeros((0, 1)), np.zeros((BUCKETS, 1)), np.zeros(1), np.ones(1))
-    each = min(per_language, most / len(sizes))
-    share = F.create_map(*[F.lit(x) for l, n in sizes.items() for x in (l, min(1.0, each / n))])
-    drawn = F.pmod(F.xxhash64(F.col(key), F.lit("language sample")), F.lit(1 << 30)) / float(1 << 30)
-    profile = F.pandas_udf(_profiles, "binary")
-    sample = known.where(drawn < share[F.col(lang)]).select(F.col(lang).alias("lang"), profile(F.col(text)).alias("profile")).toArrow()
     languages = sorted(sizes)
-    codes = codewords(len(languages))
-    if not sample.num_rows:
-        return LanguageModel(languages, codes, np.zeros((BUCKETS, codes.shape[1])), np.zeros(codes.shape[1]),
-                             np.ones(codes.shape[1]))
-    order = pc.sort_indices(sample, [("lang", "ascending"), ("profile", "ascending")]).to_pylist()
-    x = np.empty((len(order), BUCKETS), np.float32)
-    for row, i in zip(x, order):
-        row[:] = np.frombuffer(sample["profile"][i].as_buffer(), np.float32)
-    names = sample["lang"].to_pylist()
-    which = np.array([languages.index(names[i]) for i in order])
-    del sample
-    return _fit(x, which, languages, codes, ridge)
+    codes, number = codewords(len(languages)), {name: i for i, name in enumerate(languages)}
+
+    def fit(rows: Iterator) -> Iterator[LanguageModel]:
+        which = []
+
+        def profiles() -> Iterator[np.ndarray]:
+            for name, profile in rows:
+                which.append(number[name])
+                yield np.frombuffer(profile, np.float32)
+
+        x = np.fromiter(profiles(), np.dtype((np.float32, BUCKETS)))
+        if which:
+            yield _fit(x, np.array(which), languages, codes, ridge)
+
+    sample = draw(known, sizes, text, lang, key, per_language, most)
+    found = sample.repartition(1).sortWithinPartitions("lang", "profile").rdd.mapPartitions(fit).collect()
+    return found[0] if found else LanguageModel(languages, codes, np.zeros((BUCKETS, codes.shape[1])),
+                                                np.zeros(codes.shape[1]), np.ones(codes.shape[1]))
 
 
 def train_on_all(docs: DataFrame, text: str = "text", lang: str = "lang", at_once: int = 500, ridge: float = 0.02) -> LanguageModel:

@@ -345,10 +345,31 @@ def test_search_where_half_of_the_vectors_are_equal(spark):
 
 
 def test_language_sample_does_not_grow_with_the_number_of_languages(spark, monkeypatch):
-    seen = []
-    monkeypatch.setattr(language_id, "_fit", lambda x, *rest: seen.append(len(x)))
+    seen, draw = [], language_id.draw
+
+    def counted(*args):
+        sample = draw(*args)
+        seen.append(sample.count())
+        return sample
+
+    monkeypatch.setattr(language_id, "draw", counted)
     for count in (5, 60):
         rows = spark.range(6000).select(F.col("id").alias("doc_id"), F.concat(F.lit("l"), F.col("id") % count).alias("lang"),
                                         F.concat(F.lit("some words "), "id").alias("text"))
         language_id.train(rows, per_language=100, most=500)
-    assert all(400 < n < 600 for n in seen)
+    assert len(seen) == 2 and all(400 < n < 600 for n in seen)
+
+
+def test_language_model_is_fitted_outside_the_driver(spark, monkeypatch):
+    rows = spark.createDataFrame([(i, "en" if i % 2 else "de", "the cat and the dog" if i % 2 else "der hund und die katze")
+                                  for i in range(40)], "doc_id long, lang string, text string")
+    driver, fit = os.getpid(), language_id._fit
+
+    def fit_elsewhere(*args):
+        assert os.getpid() != driver
+        return fit(*args)
+
+    monkeypatch.setattr(language_id, "_fit", fit_elsewhere)
+    model = language_id.train(rows)
+    found = language_id.predict_languages(rows, model).join(rows, "doc_id")
+    assert found.where("lang_pred = lang").count() == 40
