@@ -8,7 +8,7 @@ least against all predicted bits wins, so a few wrong bits do no harm.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import islice
 
 import numpy as np
@@ -50,10 +50,11 @@ def ngram_counts(text: str, letters: np.ndarray) -> np.ndarray:
         two = one[:-1] * np.uint32(0x9E3779B1) + one[1:] * np.uint32(0x85EBCA77)
         three = two[:-1] * np.uint32(0xC2B2AE3D) + one[2:] * np.uint32(0x27D4EB2F)
         word = one > 0
-        found = (one[:SLICE][word[:SLICE]], two[:SLICE][(word[:-1] | word[1:])[:SLICE]] ^ np.uint32(1),
-                 three[:SLICE][word[1:-1][:SLICE]] ^ np.uint32(2))
-        mixed = np.concatenate(found) * np.uint32(0x2C1B3C6D)
-        counts += np.bincount(mixed >> np.uint32(32 - BITS), minlength=BUCKETS)
+        kept = np.concatenate((word[:SLICE], (word[:-1] | word[1:])[:SLICE], word[1:-1][:SLICE]))
+        found = np.concatenate((one[:SLICE], two[:SLICE] ^ np.uint32(1), three[:SLICE] ^ np.uint32(2)))
+        # Pieces that don't count go to a bucket of their own, which is faster than picking out the others.
+        places = np.where(kept, found * np.uint32(0x2C1B3C6D) >> np.uint32(32 - BITS), np.uint32(BUCKETS))
+        counts += np.bincount(places.astype(np.int64), minlength=BUCKETS + 1)[:BUCKETS]
     return counts
 
 
@@ -176,6 +177,11 @@ def decode(model: LanguageModel, margins: np.ndarray, closest: float = 0.02) ->
     return model.languages[best[0]], float(share[best[0]]), bool(len(best) > 1 and share[best[0]] - share[best[1]] < closest)
 
 
+def ready(model: LanguageModel) -> LanguageModel:
+    """The model for many guesses: its weights have the type of the products, so no text converts them anew."""
+    return replace(model, weights=model.weights.astype(np.float64))
+
+
 def guess(model: LanguageModel, text: str | None, letters: np.ndarray) -> tuple[str, float, bool]:
     """Language, score and ambiguity of one text."""
     counts = ngram_counts(text, letters) if text and model.languages else np.zeros(1)
@@ -192,9 +198,9 @@ def language(model: LanguageModel, text: Column) -> Column:
     two nearest codewords are about equally near.
     """
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        letters = letter_table()
+        letters, own = letter_table(), ready(model)
         for series in texts:
-            out = [guess(model, text, letters) for text in series]
+            out = [guess(own, text, letters) for text in series]
             yield pd.DataFrame(out, columns=["lang", "score", "ambiguous"])
 
     return F.pandas_udf(predict, RESULT)(text)

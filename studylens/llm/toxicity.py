@@ -28,15 +28,20 @@ from studylens.operators.joins import join_small, written_once
 BUCKETS = 1 << 17
 WIDTHS = (1, 2, 3)
 FILTERS, SIZE = 4, 5
+# The part of a window that each filter reaches.
+REACHED = np.repeat([np.arange(max(WIDTHS) * SIZE) < width * SIZE for width in WIDTHS], FILTERS, axis=0)
 AT_ONCE = 1 << 14
 # About so many documents train each copy of the network.
 DOCUMENTS_A_COPY = 4000
+# The tasks add up the copies' embeddings in so many parts.
+PARTS = 8
 
 
 def buckets(word: str) -> tuple[int, int, int]:
     """Where a word's embeddings are: its own and those of its first four and five letters.  0 is padding."""
     letters = word.lower().strip(punctuation).encode("utf-8", "replace")
-    return tuple(crc32(letters[:n] + mark) % (BUCKETS - 1) + 1 for n, mark in ((None, b""), (4, b"*"), (5, b"+")))
+    return (crc32(letters) % (BUCKETS - 1) + 1, crc32(letters[:4] + b"*") % (BUCKETS - 1) + 1,
+            crc32(letters[:5] + b"+") % (BUCKETS - 1) + 1)
 
 
 def word_rows(_: object = None) -> WordRows:
@@ -50,46 +55,44 @@ def places(text: str | None, rows: WordRows) -> np.ndarray:
 
 @dataclass
 class Network:
-    """``embeddings`` has a row for each bucket, ``filters`` a kernel for each width."""
+    """``embeddings`` has a row for each bucket; ``filters`` one for each filter, over so many words as the widest spans."""
     embeddings: np.ndarray
-    filters: list[np.ndarray]    # for each width: width x SIZE x FILTERS
-    bias: np.ndarray             # widths x FILTERS
-    out: np.ndarray              # widths x FILTERS
+    filters: np.ndarray    # zero where a filter doesn't reach
+    bias: np.ndarray
+    out: np.ndarray
     base: float
 
-    def responses(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The strongest response of each filter and where it is."""
-        best, where = np.zeros((len(WIDTHS), FILTERS)), np.zeros((len(WIDTHS), FILTERS), int)
-        for i, (width, kernel) in enumerate(zip(WIDTHS, self.filters)):
-            n = len(words) - width + 1
-            found = sum(words[k:k + n] @ kernel[k] for k in range(width))
-            where[i] = found.argmax(axis=0)
-            best[i] = found[where[i], range(FILTERS)]
-        return best + self.bias, where
+    def windows(self, ids: np.ndarray) -> np.ndarray:
+        """The embeddings of each word and those after it, as far as the widest filter spans."""
+        words = sum(self.embeddings.take(column, axis=0) for column in ids.T)
+        count = len(words) - max(WIDTHS) + 1
+        return np.concatenate([words[k:k + count] for k in range(max(WIDTHS))], axis=1)
 
     def logit(self, ids: np.ndarray) -> float:
         """Reads long texts in pieces that overlap by the widest filter."""
-        best = np.full((len(WIDTHS), FILTERS), -np.inf)
+        best = np.full(len(self.filters), -np.inf)
         for start in range(0, max(1, len(ids) - max(WIDTHS) + 1), AT_ONCE):
             piece = ids[start:start + AT_ONCE + max(WIDTHS) - 1]
-            best = np.maximum(best, self.responses(self.embeddings[piece].sum(axis=1))[0])
-        return float((np.maximum(best, 0) * self.out).sum() + self.base)
+            best = np.maximum(best, (self.filters @ self.windows(piece).T).max(axis=1))
+        return float(np.maximum(best + self.bias, 0) @ self.out + self.base)
 
 
 def _pooled(found: np.ndarray, sharpness: float) -> tuple[np.ndarray, np.ndarray]:
     """A soft maximum of each filter's responses, between their mean and the strongest, and each one's share in it."""
-    top = found.max(axis=0)
-    share = np.exp(sharpness * (found - top))
-    total = share.sum(axis=0)
-    return top + np.log(total / len(found)) / sharpness, share / total
+    top = found.max(axis=1)
+    share = np.exp(np.float32(sharpness) * (found - top[:, None]))
+    total = share.sum(axis=1)
+    return top + np.log(total / np.isfinite(found).sum(axis=1)) / sharpness, share / total[:, None]
 
 
 def untrained(seed: int = 5) -> Network:
     """A network with random embeddings and filters."""
     rng = np.random.default_rng(seed)
-    net = Network(rng.normal(0, 0.01, (BUCKETS, SIZE)).astype(np.float32),
-                  [(rng.normal(0, 0.5, (w, SIZE, FILTERS)) / w).astype(np.float32) for w in WIDTHS],
-                  np.full((len(WIDTHS), FILTERS), 0.1), np.full((len(WIDTHS), FILTERS), 0.5), -1.0)
+    net = Network(rng.normal(0, 0.01, (BUCKETS, SIZE)).astype(np.float32), np.zeros(REACHED.shape, np.float32),
+                  np.full(len(REACHED), 0.1), np.full(len(REACHED), 0.5), -1.0)
+    for i, width in enumerate(WIDTHS):
+        start = rng.normal(0, 0.5, (width * SIZE, FILTERS)) / width
+        net.filters[i * FILTERS:(i + 1) * FILTERS, :width * SIZE] = start.T
     net.embeddings[0] = 0
     return net
 
@@ -109,31 +112,38 @@ def learn(net: Network, examples: Iterable[tuple[np.ndarray, int]], share_toxic:
     Each time a text is seen with a random part of its buckets, so that no single one is
     learned by heart.
     """
-    step, seen, count = rate * slower, np.zeros(BUCKETS), 0
+    step, seen, count = rate * slower, np.zeros(BUCKETS, np.float32), 0
+    numbers, column = net.embeddings.reshape(-1), np.arange(SIZE)
     for whole, label in examples:
         ids = telling_piece(net, whole)
         ids = np.where(rng.random(ids.shape) < kept, ids, 0)
-        seen[ids] += 1
+        places = np.flatnonzero(ids)
+        used = ids.reshape(-1)[places]
+        seen[used] += 1
         count += 1
-        words = net.embeddings[ids].sum(axis=1)
-        best, shares = zip(*(_pooled(sum(words[k:k + len(words) - width + 1] @ kernel[k] for k in range(width)), sharp)
-                             for width, kernel in zip(WIDTHS, net.filters)))
-        best = np.array(best) + net.bias
+        windows = net.windows(np.concatenate([ids, np.zeros((max(WIDTHS) - 1, ids.shape[1]), ids.dtype)]))
+        found = net.filters @ windows.T
+        for i, width in enumerate(WIDTHS):
+            # A filter stops where it would reach beyond the text.
+            found[i * FILTERS:(i + 1) * FILTERS, len(ids) - width + 1:] = -np.inf
+        best, shares = _pooled(found, sharp)
+        best = best + net.bias
         pooled = np.maximum(best, 0)
         weight = 0.5 / share_toxic if label else 0.5 / (1 - share_toxic)
-        error = weight * (1 / (1 + np.exp(-np.clip((pooled * net.out).sum() + net.base, -30, 30))) - label)
+        error = weight * (1 / (1 + np.exp(-np.clip(pooled @ net.out + net.base, -30, 30))) - label)
         back = error * net.out * (best > 0)
         net.out -= step * error * pooled / (1 + pooled)
         net.base -= step * error
         net.bias -= step * back
-        change = np.zeros_like(words)
-        for kernel, part, own in zip(net.filters, shares, back):
-            pull = (part * own).astype(np.float32)
-            for k in range(len(kernel)):
-                change[k:k + len(pull)] += pull @ kernel[k].T
-                kernel[k] -= step * (words[k:k + len(pull)].T @ pull)
-        np.subtract.at(net.embeddings, ids, slower * change[:, None, :])
-        net.embeddings[0] = 0
+        pull = shares * back.astype(np.float32)[:, None]
+        spread = pull.T @ net.filters
+        net.filters -= step * (pull @ windows) * REACHED
+        change = np.zeros((len(ids) + max(WIDTHS) - 1, SIZE), np.float32)
+        for k in range(max(WIDTHS)):
+            change[k:k + len(spread)] += spread[:, k * SIZE:(k + 1) * SIZE]
+        # One flat index is several times faster here than rows.
+        np.subtract.at(numbers, (used[:, None] * SIZE + column).reshape(-1),
+                       (slower * change).take(places // ids.shape[1], axis=0).reshape(-1))
     return seen, count
 
 
@@ -154,18 +164,22 @@ def fit(examples: RDD, share_toxic: float, rounds: int = 8, sharpness: tuple[flo
 
         def train_copy(part: int, rows: Iterator, turn=turn, sharp=sharp, before=before) -> Iterator[list]:
             old = before.value
-            own = Network(old.embeddings.copy(), [k.copy() for k in old.filters], old.bias.copy(), old.out.copy(), old.base)
+            own = Network(old.embeddings.copy(), old.filters.copy(), old.bias.copy(), old.out.copy(), old.base)
             texts = ((np.frombuffer(words, np.int32).reshape(-1, 3), label) for words, label in rows)
             seen, count = learn(own, texts, share_toxic, sharp, 1 - turn / rounds, np.random.default_rng([seed, turn, part]))
-            yield [count, seen, (own.embeddings - old.embeddings) * seen[:, None],
-                   *[count * np.asarray(x, np.float64) for x in (*own.filters, own.bias, own.out, own.base)]]
+            yield -1, [count, *(count * np.asarray(x, np.float64) for x in (own.filters, own.bias, own.out, own.base))]
+            moved = (own.embeddings - old.embeddings) * seen[:, None]
+            yield from enumerate(map(list, zip(np.split(seen, PARTS), np.split(moved, PARTS))))
 
-        count, seen, moved, *rest = examples.mapPartitionsWithIndex(train_copy).treeReduce(
-            lambda a, b: [x + y for x, y in zip(a, b)])
+        # Summed in parts by the tasks, so the driver gets one network however many copies there are.
+        sums = examples.mapPartitionsWithIndex(train_copy).reduceByKey(
+            lambda a, b: [np.add(x, y, dtype=np.float64) for x, y in zip(a, b)], PARTS).collectAsMap()
         before.unpersist()
-        *filters, bias, out, base = (x / count for x in rest)
+        count, *rest = sums.pop(-1)
+        filters, bias, out, base = (x / count for x in rest)
+        seen, moved = (np.concatenate(x) for x in zip(*(sums[i] for i in range(PARTS))))
         net = Network((net.embeddings + moved / np.maximum(seen, 1)[:, None]).astype(np.float32),
-                      [k.astype(np.float32) for k in filters], bias, out, float(base))
+                      filters.astype(np.float32), bias, out, float(base))
     return net
 
 
@@ -229,9 +243,10 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     known = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     # Dealt and ordered by a hash, so that every task gets documents of all kinds and reruns agree.
     order = F.xxhash64("key", F.lit("toxicity"))
+    copies = total // DOCUMENTS_A_COPY + 1
     dealt = written_once(join_small(known, rated.withColumnRenamed(key, "key"), "key", rows=total)
                          .select("text", "lang", "label", order.alias("order"))
-                         .repartition(total // DOCUMENTS_A_COPY + 1, "order").sortWithinPartitions("order", "text"))
+                         .repartition(copies, "order").sortWithinPartitions("order", "text")).coalesce(copies)
     languages = language_id.train_on_all(dealt)
     checked = F.pmod("order", F.lit(3)) == 0
     examples = written_once(dealt.where(~checked).select(F.pandas_udf(_places, "binary")("text").alias("words"), "label"))
@@ -240,8 +255,9 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
 
     def judge(rows: Iterator) -> Iterator[tuple[tuple[str, int, int], int]]:
         (net, model), letters, words = shared.value, language_id.letter_table(), word_rows()
+        known_languages = language_id.ready(model)
         for text, label in rows:
-            yield (language_id.guess(model, text, letters)[0], label, round(100 * net.logit(places(text, words)))), 1
+            yield (language_id.guess(known_languages, text, letters)[0], label, round(100 * net.logit(places(text, words)))), 1
 
     counts = dealt.where(checked).select("text", "label").rdd.mapPartitions(judge).reduceByKey(add).collectAsMap()
     return ToxicityModel(network, languages, cutoffs(counts))
@@ -259,10 +275,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", t
 
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         rows, net, letters = made_once(shared, word_rows), Network(*network.value), language_id.letter_table()
+        known_languages = language_id.ready(model.languages)
         for series in texts:
             out = []
             for text in series:
-                lang = language_id.guess(model.languages, text, letters)[0]
+                lang = language_id.guess(known_languages, text, letters)[0]
                 logit = net.logit(places(text, rows)) - model.cutoffs.get(lang, model.cutoffs[""])
                 out.append((lang, 1 / (1 + np.exp(-np.clip(logit, -30, 30)))))
             yield pd.DataFrame(out, columns=["lang", "score"])

@@ -1,9 +1,11 @@
 """The trained network against a count of words, on labelled documents that neither has learned from."""
 
 import os
+import tracemalloc
 from collections import Counter
 from math import log
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -51,3 +53,44 @@ def test_long_documents_are_learned_from(spark):
     probes = spark.createDataFrame([(1, f"{words[5]} {words[70]} zuxxo {words[9]}"), (2, f"{words[5]} {words[70]} {words[9]}")], "doc_id long, text string")
     score = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(probes, model).collect()}
     assert score[1] >= 0.5 > score[2]
+
+
+def test_driver_memory_does_not_grow_with_the_copies(spark):
+    ids = np.arange(1, 31, dtype=np.int32).reshape(-1, 3).tobytes()
+
+    def most(copies):
+        examples = spark.sparkContext.parallelize([(ids, i % 2) for i in range(copies)], copies)
+        tracemalloc.start()
+        toxicity.fit(examples, 0.5, rounds=1)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return peak
+
+    most(2)
+    assert most(64) < 1.2 * most(4)
+
+
+def test_one_step_follows_the_slope_of_the_loss():
+    net, rng = toxicity.untrained(), np.random.default_rng(3)
+    ids = np.concatenate([rng.integers(1, 30, (12, 3)), np.zeros((3, 3), int)]).astype(np.int32)
+    net.embeddings[1:30] = rng.normal(0, 0.3, (29, toxicity.SIZE))
+
+    def loss():
+        words = net.embeddings[ids].sum(axis=1)
+        kernels = np.split(net.filters, len(toxicity.WIDTHS))
+        best = np.concatenate([
+            toxicity._pooled(kernel[:, :width * toxicity.SIZE] @ np.array([words[i:i + width].ravel() for i in range(len(ids) - width + 1)]).T, 2.0)[0]
+            for width, kernel in zip(toxicity.WIDTHS, kernels)])
+        return np.log1p(np.exp(np.maximum(best + net.bias, 0) @ net.out + net.base))
+
+    before = loss()
+    slopes = {}
+    for place in [(i, j) for i in range(1, 30, 4) for j in range(toxicity.SIZE)]:
+        net.embeddings[place] += 0.01
+        slopes[place] = (loss() - before) / 0.01
+        net.embeddings[place] -= 0.01
+    old = net.embeddings.copy()
+    toxicity.learn(net, [(ids, 0)], 0.5, 2.0, 1.0, rng, rate=0.0, kept=1.0)
+    moved = old - net.embeddings
+    assert max(abs(moved[place] - slope) for place, slope in slopes.items()) < 0.02
+    assert max(map(abs, slopes.values())) > 0.1
