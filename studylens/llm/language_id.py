@@ -46,15 +46,15 @@ def ngram_counts(text: str, letters: np.ndarray) -> np.ndarray:
     counts, lowered = np.zeros(BUCKETS, np.int64), f" {text.lower()} "
     for start in range(0, len(lowered), SLICE):
         part = lowered[start:start + SLICE + 2].encode("utf-32-le", "surrogatepass")
-        one = letters[np.frombuffer(part, np.uint32)]
+        one = letters.take(np.frombuffer(part, np.int32))
         two = one[:-1] * np.uint32(0x9E3779B1) + one[1:] * np.uint32(0x85EBCA77)
         three = two[:-1] * np.uint32(0xC2B2AE3D) + one[2:] * np.uint32(0x27D4EB2F)
         word = one > 0
-        kept = np.concatenate((word[:SLICE], (word[:-1] | word[1:])[:SLICE], word[1:-1][:SLICE]))
+        left_out = ~np.concatenate((word[:SLICE], (word[:-1] | word[1:])[:SLICE], word[1:-1][:SLICE]))
         found = np.concatenate((one[:SLICE], two[:SLICE] ^ np.uint32(1), three[:SLICE] ^ np.uint32(2)))
-        # Pieces that don't count go to a bucket of their own, which is faster than picking out the others.
-        places = np.where(kept, found * np.uint32(0x2C1B3C6D) >> np.uint32(32 - BITS), np.uint32(BUCKETS))
-        counts += np.bincount(places.astype(np.int64), minlength=BUCKETS + 1)[:BUCKETS]
+        # Pieces that don't count go to buckets of their own, which is faster than picking out the others.
+        places = found * np.uint32(0x2C1B3C6D) >> np.uint32(32 - BITS) | left_out * np.uint32(BUCKETS)
+        counts += np.bincount(places.astype(np.int64), minlength=2 * BUCKETS)[:BUCKETS]
     return counts
 
 
@@ -190,6 +190,17 @@ def guess(model: LanguageModel, text: str | None, letters: np.ndarray) -> tuple[
     return decode(model, counts / counts.sum() @ model.weights + model.bias)
 
 
+def nearest(model: LanguageModel, texts: list[str], letters: np.ndarray) -> list[str]:
+    """The languages of a few texts at once, as :func:`guess` tells them."""
+    if not model.languages:
+        return [UNKNOWN] * len(texts)
+    counts = np.array([ngram_counts(text, letters) for text in texts], np.float64)
+    totals = counts.sum(axis=1)
+    margins = counts / np.maximum(totals, 1)[:, None] @ model.weights + model.bias
+    loss = (np.maximum(0, 1 - model.codes * margins[:, None]) * model.trust).sum(axis=2)
+    return [model.languages[i] if total else UNKNOWN for i, total in zip(loss.argmin(axis=1), totals)]
+
+
 def language(model: LanguageModel, text: Column) -> Column:
     """A struct column (lang, score, ambiguous) predicted from the whole text.
 

@@ -11,18 +11,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from operator import add
 from string import punctuation
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark import RDD
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import RDD, SparkContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studylens.llm import language_id
-from studylens.llm.words import WordRows, made_once, share
 from studylens.operators.joins import join_small, written_once
 
 BUCKETS = 1 << 17
@@ -31,26 +31,72 @@ FILTERS, SIZE = 4, 5
 # The part of a window that each filter reaches.
 REACHED = np.repeat([np.arange(max(WIDTHS) * SIZE) < width * SIZE for width in WIDTHS], FILTERS, axis=0)
 AT_ONCE = 1 << 14
+WORDS_AT_ONCE = 1 << 16
+# Words of more bytes than this are summed one by one.
+LONG_WORD = 64
+CRC_TABLE = np.array([crc32(bytes([255 ^ i])) ^ 0xFF000000 for i in range(256)], np.uint32)
 # About so many documents train each copy of the network.
 DOCUMENTS_A_COPY = 4000
 # The tasks add up the copies' embeddings in so many parts.
 PARTS = 8
 
 
-def buckets(word: str) -> tuple[int, int, int]:
-    """Where a word's embeddings are: its own and those of its first four and five letters.  0 is padding."""
-    letters = word.lower().strip(punctuation).encode("utf-8", "replace")
-    return (crc32(letters) % (BUCKETS - 1) + 1, crc32(letters[:4] + b"*") % (BUCKETS - 1) + 1,
-            crc32(letters[:5] + b"+") % (BUCKETS - 1) + 1)
+def _crc_step(state: np.ndarray, byte: np.ndarray) -> np.ndarray:
+    return CRC_TABLE[(state ^ byte) & np.uint32(255)] ^ (state >> np.uint32(8))
 
 
-def word_rows(_: object = None) -> WordRows:
-    return WordRows(buckets, 3, np.int32)
+def buckets(words: pa.Array) -> np.ndarray:
+    """Where the embeddings of lower-case words are: each one's own and those of its first four and five letters.  0 is padding.
+
+    The buckets are CRC-32 sums, worked out for all words at once, byte by byte.
+    """
+    words = pc.ascii_trim(words, characters=punctuation)
+    starts = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64)
+    letters = np.frombuffer(words.buffers()[2] or b"", np.uint8)
+    sizes = np.diff(starts)
+    # The longest words come first, so that those with a further byte are always the first ones.
+    steps = np.minimum(sizes, LONG_WORD + 1).astype(np.uint8)
+    order = np.argsort(steps, kind="stable")[::-1]
+    longer = len(words) - np.cumsum(np.bincount(steps, minlength=LONG_WORD + 2))
+    starts, sizes = starts[order], sizes[order]
+    state, beginnings = np.full(len(words), 0xFFFFFFFF, np.uint32), {4: b"*", 5: b"+"}
+    sums = [state]
+    for k in range(LONG_WORD):
+        if k in beginnings:
+            sums.append(_crc_step(state, np.uint32(ord(beginnings[k]))))
+        state[:longer[k]] = _crc_step(state[:longer[k]], letters[starts[:longer[k]] + k])
+        if not longer[k] and k >= max(beginnings):
+            break
+    for i in range(longer[LONG_WORD]):
+        state[i] = ~np.uint32(crc32(letters[starts[i]:starts[i] + sizes[i]]))
+    found = np.empty((len(words), len(sums)), np.int32)
+    for column, total in enumerate(sums):
+        found[order, column] = ~total % np.uint32(BUCKETS - 1) + 1
+    return found
+
+
+def few_at_once(texts: Iterable[str | None], most: int = 64, characters: int = 1 << 19) -> Iterator[list[str]]:
+    """The texts in groups of bounded size; null texts are empty."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text or "")
+        size += len(group[-1])
+        if len(group) == most or size >= characters:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
 
 
-def places(text: str | None, rows: WordRows) -> np.ndarray:
-    """The buckets of all words of a text, padded so that the widest filter fits."""
-    return np.concatenate([*rows.pieces((text or "").split()), np.zeros((max(WIDTHS), 3), np.int32)])
+def places(texts: list[str]) -> Iterator[np.ndarray]:
+    """For each text the buckets of all its words, padded so that the widest filter fits."""
+    lowered = (text.lower().strip().encode("utf-8", "replace") for text in texts)
+    split = pc.utf8_split_whitespace(pa.array([text or None for text in lowered], pa.string()))
+    words, start = split.flatten(), 0
+    found = np.concatenate([np.zeros((0, 3), np.int32), *(buckets(words.slice(i, WORDS_AT_ONCE)) for i in range(0, len(words), WORDS_AT_ONCE))])
+    for size in pc.fill_null(pc.list_value_length(split), 0).to_pylist():
+        yield np.concatenate([found[start:start + size], np.zeros((max(WIDTHS), 3), np.int32)])
+        start += size
 
 
 @dataclass
@@ -64,9 +110,13 @@ class Network:
 
     def windows(self, ids: np.ndarray) -> np.ndarray:
         """The embeddings of each word and those after it, as far as the widest filter spans."""
-        words = sum(self.embeddings.take(column, axis=0) for column in ids.T)
-        count = len(words) - max(WIDTHS) + 1
-        return np.concatenate([words[k:k + count] for k in range(max(WIDTHS))], axis=1)
+        first, *others = ids.T.astype(np.int64)
+        words = self.embeddings.take(first, axis=0)
+        for column in others:
+            words += self.embeddings.take(column, axis=0)
+        # The rows follow each other in memory, so a window is a longer row from the same start.
+        shape = len(words) - max(WIDTHS) + 1, max(WIDTHS) * SIZE
+        return np.ascontiguousarray(np.lib.stride_tricks.as_strided(words, shape, words.strides))
 
     def logit(self, ids: np.ndarray) -> float:
         """Reads long texts in pieces that overlap by the widest filter."""
@@ -77,12 +127,20 @@ class Network:
         return float(np.maximum(best + self.bias, 0) @ self.out + self.base)
 
 
-def _pooled(found: np.ndarray, sharpness: float) -> tuple[np.ndarray, np.ndarray]:
-    """A soft maximum of each filter's responses, between their mean and the strongest, and each one's share in it."""
+def _pooled(found: np.ndarray, sharpness: float, count: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """A soft maximum of each filter's responses, between their mean and the strongest, and each one's share in it.
+
+    ``count`` says how many responses each filter has, if not all.  The shares take the place of ``found``.
+    """
     top = found.max(axis=1)
-    share = np.exp(np.float32(sharpness) * (found - top[:, None]))
+    found -= top[:, None]
+    found *= found.dtype.type(sharpness)
+    # No number of responses this weak adds up to anything, and sums with still smaller numbers are many times slower.
+    np.maximum(found, -50, out=found)
+    share = np.exp(found, out=found)
     total = share.sum(axis=1)
-    return top + np.log(total / np.isfinite(found).sum(axis=1)) / sharpness, share / total[:, None]
+    share /= total[:, None]
+    return top + np.log(total / (found.shape[1] if count is None else count)) / sharpness, share
 
 
 def untrained(seed: int = 5) -> Network:
@@ -113,37 +171,40 @@ def learn(net: Network, examples: Iterable[tuple[np.ndarray, int]], share_toxic:
     learned by heart.
     """
     step, seen, count = rate * slower, np.zeros(BUCKETS, np.float32), 0
-    numbers, column = net.embeddings.reshape(-1), np.arange(SIZE)
+    columns, beyond = [net.embeddings.reshape(-1)[k:] for k in range(SIZE)], np.repeat(WIDTHS, FILTERS) - 1
     for whole, label in examples:
         ids = telling_piece(net, whole)
-        ids = np.where(rng.random(ids.shape) < kept, ids, 0)
-        places = np.flatnonzero(ids)
-        used = ids.reshape(-1)[places]
+        padded = np.zeros((len(ids) + max(WIDTHS) - 1, ids.shape[1]), ids.dtype)
+        np.multiply(ids, rng.random(ids.shape) < kept, out=padded[:len(ids)])
+        places = np.flatnonzero(padded)
+        used = padded.reshape(-1).take(places).astype(np.int64)
         seen[used] += 1
         count += 1
-        windows = net.windows(np.concatenate([ids, np.zeros((max(WIDTHS) - 1, ids.shape[1]), ids.dtype)]))
+        windows = net.windows(padded)
         found = net.filters @ windows.T
         for i, width in enumerate(WIDTHS):
             # A filter stops where it would reach beyond the text.
             found[i * FILTERS:(i + 1) * FILTERS, len(ids) - width + 1:] = -np.inf
-        best, shares = _pooled(found, sharp)
+        best, pull = _pooled(found, sharp, len(ids) - beyond)
         best = best + net.bias
         pooled = np.maximum(best, 0)
         weight = 0.5 / share_toxic if label else 0.5 / (1 - share_toxic)
-        error = weight * (1 / (1 + np.exp(-np.clip(pooled @ net.out + net.base, -30, 30))) - label)
+        error = weight * (1 / (1 + np.exp(-min(30.0, max(-30.0, pooled @ net.out + net.base)))) - label)
         back = error * net.out * (best > 0)
         net.out -= step * error * pooled / (1 + pooled)
         net.base -= step * error
         net.bias -= step * back
-        pull = shares * back.astype(np.float32)[:, None]
+        pull *= back.astype(np.float32)[:, None]
         spread = pull.T @ net.filters
         net.filters -= step * (pull @ windows) * REACHED
-        change = np.zeros((len(ids) + max(WIDTHS) - 1, SIZE), np.float32)
+        change = np.zeros((len(padded), SIZE), np.float32)
         for k in range(max(WIDTHS)):
             change[k:k + len(spread)] += spread[:, k * SIZE:(k + 1) * SIZE]
-        # One flat index is several times faster here than rows.
-        np.subtract.at(numbers, (used[:, None] * SIZE + column).reshape(-1),
-                       (slower * change).take(places // ids.shape[1], axis=0).reshape(-1))
+        change *= np.float32(slower)
+        # Flat indices, a column at a time, are several times faster here than rows.
+        used *= SIZE
+        for column, moved in zip(columns, change.T.take(places // ids.shape[1], axis=1)):
+            np.subtract.at(column, used, moved)
     return seen, count
 
 
@@ -184,9 +245,23 @@ def fit(examples: RDD, share_toxic: float, rounds: int = 8, sharpness: tuple[flo
 
 
 def _places(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    rows = word_rows()
     for series in texts:
-        yield pd.Series([places(text, rows).tobytes() for text in series])
+        yield pd.Series([words.tobytes() for group in few_at_once(series) for words in places(group)])
+
+
+def judged(text: Column, network: Network, languages: language_id.LanguageModel, context: SparkContext) -> Column:
+    """A struct column (lang, logit): the language as told from the text, and how toxic the network finds it."""
+    shared = context.broadcast((network, languages))
+
+    def judge(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        (net, model), letters = shared.value, language_id.letter_table()
+        known_languages = language_id.ready(model)
+        for series in texts:
+            out = [found for group in few_at_once(series)
+                   for found in zip(language_id.nearest(known_languages, group, letters), map(net.logit, places(group)))]
+            yield pd.DataFrame(out, columns=["lang", "logit"])
+
+    return F.pandas_udf(judge, "lang string, logit double")(text)
 
 
 def cutoff(logits: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> float:
@@ -251,15 +326,9 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     checked = F.pmod("order", F.lit(3)) == 0
     examples = written_once(dealt.where(~checked).select(F.pandas_udf(_places, "binary")("text").alias("words"), "label"))
     network = fit(examples.rdd, float(np.clip(sizes.get(1, 0) / max(1, total), 0.01, 0.99)))
-    shared = docs.sparkSession.sparkContext.broadcast((network, languages))
-
-    def judge(rows: Iterator) -> Iterator[tuple[tuple[str, int, int], int]]:
-        (net, model), letters, words = shared.value, language_id.letter_table(), word_rows()
-        known_languages = language_id.ready(model)
-        for text, label in rows:
-            yield (language_id.guess(known_languages, text, letters)[0], label, round(100 * net.logit(places(text, words)))), 1
-
-    counts = dealt.where(checked).select("text", "label").rdd.mapPartitions(judge).reduceByKey(add).collectAsMap()
+    found = dealt.where(checked).select("label", judged(F.col("text"), network, languages, docs.sparkSession.sparkContext).alias("found"))
+    levels = found.groupBy("found.lang", "label", F.rint(100 * F.col("found.logit")).cast("long").alias("logit")).count()
+    counts = {(r["lang"], r["label"], r["logit"]): r["count"] for r in levels.collect()}
     return ToxicityModel(network, languages, cutoffs(counts))
 
 
@@ -269,20 +338,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", t
     Null and empty texts are scored as texts without words.  Repeated rows stay, and
     no other column plays a part.
     """
-    shared = share(docs.sparkSession.sparkContext, None)
-    network = docs.sparkSession.sparkContext.broadcast(
-        (model.network.embeddings, model.network.filters, model.network.bias, model.network.out, model.network.base))
-
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        rows, net, letters = made_once(shared, word_rows), Network(*network.value), language_id.letter_table()
-        known_languages = language_id.ready(model.languages)
-        for series in texts:
-            out = []
-            for text in series:
-                lang = language_id.guess(known_languages, text, letters)[0]
-                logit = net.logit(places(text, rows)) - model.cutoffs.get(lang, model.cutoffs[""])
-                out.append((lang, 1 / (1 + np.exp(-np.clip(logit, -30, 30)))))
-            yield pd.DataFrame(out, columns=["lang", "score"])
-
-    found = F.pandas_udf(score, "lang string, score double")(F.col(text))
-    return docs.select(F.col(key), found.alias("found")).select(key, "found.lang", "found.score")
+    found = judged(F.col(text), model.network, model.languages, docs.sparkSession.sparkContext)
+    own = F.create_map(*[F.lit(x) for pair in model.cutoffs.items() for x in pair])
+    logit = F.col("found.logit") - F.coalesce(own[F.col("found.lang")], F.lit(model.cutoffs[""]))
+    score = 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), logit))))
+    return docs.select(F.col(key), found.alias("found")).select(key, "found.lang", score.alias("score"))

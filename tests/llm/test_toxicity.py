@@ -4,6 +4,8 @@ import os
 import tracemalloc
 from collections import Counter
 from math import log
+from string import punctuation
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -94,3 +96,24 @@ def test_one_step_follows_the_slope_of_the_loss():
     moved = old - net.embeddings
     assert max(abs(moved[place] - slope) for place, slope in slopes.items()) < 0.02
     assert max(map(abs, slopes.values())) > 0.1
+
+
+def test_weak_responses_make_no_subnormal_numbers():
+    # Sums with them are many times slower.
+    shares = toxicity._pooled(np.array([[0, -5, -20, -np.inf]], np.float32), 5.0, np.array([3]))[1]
+    assert shares.min() >= np.finfo(np.float32).tiny
+    assert np.allclose(shares, [[1, 0, 0, 0]], atol=1e-10)
+
+
+def test_words_are_summed_as_one_by_one():
+    # Made up for the test: blanks of many kinds, and words around the lengths that are treated apart.
+    texts = [None, "", " \n", "--- Abc, (ABCD) abcde! abcdef", "\u0391\u03a3 \u0130x\x1cy\x85z\u3000w ", "x" * 64 + " " + "y" * 65, "\u65e5\u672c" * 99]
+
+    def bucket(letters):
+        return crc32(letters) % (toxicity.BUCKETS - 1) + 1
+
+    found = [words for group in toxicity.few_at_once(texts, 3) for words in toxicity.places(group)]
+    for text, rows in zip(texts, found, strict=True):
+        words = [word.lower().strip(punctuation).encode() for word in (text or "").split()]
+        expected = [[bucket(w), bucket(w[:4] + b"*"), bucket(w[:5] + b"+")] for w in words]
+        assert rows.tolist() == expected + [[0, 0, 0]] * max(toxicity.WIDTHS)
